@@ -186,6 +186,9 @@ def count_holes(xs: np.ndarray, ys: np.ndarray) -> int:
 
 
 def patch_outlines_fn(grid: GridSpec, tolerance: float):
+    # Plain floats, so the function ships to executors without the package.
+    lon0, lat0, step = float(grid.lon0), float(grid.lat0), float(grid.step)
+
     def outline(pdf: pd.DataFrame) -> pd.DataFrame:
         xs = pdf["x"].to_numpy(dtype=np.int64)
         ys = pdf["y"].to_numpy(dtype=np.int64)
@@ -194,7 +197,7 @@ def patch_outlines_fn(grid: GridSpec, tolerance: float):
         geo = []
         for r in rings:
             r = _drop_collinear(r)
-            ll = [[grid.lon0 + grid.step * cx, grid.lat0 - grid.step * cy] for cx, cy in r]
+            ll = [[lon0 + step * cx, lat0 - step * cy] for cx, cy in r]
             simp = simplify_ring(ll, tolerance)[:-1]
             geo.append(simp if len(simp) >= 3 else ll)
         return pd.DataFrame(

@@ -38,7 +38,9 @@ def preprocess_scenes(spark: SparkSession, data_dir: str, write: bool = True) ->
     out = raster.preprocess(t.pixels, t.scenes, t.cloud_prob)
     if write:
         path = output_path(spark, "masked_pixels")
-        out.write.partitionBy("date").parquet(path)
+        # Rebalance on date: each task writes few date folders, and AQE
+        # splits a date that holds more rows than one task should write.
+        out.hint("rebalance", "date").write.partitionBy("date").parquet(path)
         out = spark.read.parquet(path).select(*out.columns)
     return out
 

@@ -58,25 +58,26 @@ def simplify_zones(spark: SparkSession, data_dir: str, tolerance: float = 0.001)
     return zones.select(F.col("zone_id").cast("bigint").alias("zone_id"), "geom", n.alias("n_vertices"))
 
 
-def zone_geojson_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write zones as GeoJSON (one collection and one file per zone) and read them back."""
-    t = Tables(spark, data_dir)
-    props = F.struct(
-        F.col("zone_id"), F.col("name"), F.col("region"), F.col("area_ha")
-    )
-    feats = t.zones.select(
-        F.col("zone_id"), geojson.feature_json(props, F.col("geom")).alias("feature")
-    )
-    # A non-polygon feature that readers must skip.
-    point = spark.range(1).select(
-        F.lit(None).cast("bigint").alias("zone_id"),
-        F.lit('{"type":"Feature","properties":{"name":"marker"},"geometry":{"type":"Point","coordinates":[26.4,39.9]}}').alias("feature"),
-    )
-    all_feats = feats.unionByName(point)
+def zone_features(zones: DataFrame) -> DataFrame:
+    """``zone_id, feature``: each zone as a GeoJSON Feature string."""
+    props = F.struct(F.col("zone_id"), F.col("name"), F.col("region"), F.col("area_ha"))
+    return zones.select(F.col("zone_id"), geojson.feature_json(props, F.col("geom")).alias("feature"))
+
+
+def zone_geojson_roundtrip(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """Write zone features as GeoJSON (one collection and one file per zone) and read them back.
+
+    ``features`` holds ``zone_id, feature`` rows (see ``zone_features``);
+    features of other geometry types are written but skipped on reading.
+    Returns one row per zone read back with its vertex, ring and polygon
+    counts as stored.
+    """
     base = output_path(spark, "zones_geojson")
-    geojson.write_feature_collections(all_feats.withColumn("collection", F.lit("all")), "collection", f"{base}/collection")
+    geojson.write_feature_collections(features.withColumn("collection", F.lit("all")), "collection", f"{base}/collection")
     geojson.write_feature_collections(
-        feats.withColumn("slug", F.col("zone_id").cast("string")), "slug", f"{base}/per_zone"
+        features.where(F.col("zone_id").isNotNull()).withColumn("slug", F.col("zone_id").cast("string")),
+        "slug",
+        f"{base}/per_zone",
     )
     back = geojson.read_features(spark, f"{base}/collection")
     p = F.col("properties")
