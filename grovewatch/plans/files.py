@@ -66,8 +66,10 @@ def csv_with_preamble(spark: SparkSession, data_dir: str, province_id: int = 1)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV files with a header line."""
-    df.write.option("header", True).csv(path)
+    """CSV files with a header line; text is written exactly, leading and trailing blanks kept."""
+    df.write.option("header", True).option("ignoreLeadingWhiteSpace", False).option(
+        "ignoreTrailingWhiteSpace", False
+    ).csv(path)
 
 
 def read_production_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -76,7 +78,13 @@ def read_production_csv(spark: SparkSession, path: str) -> DataFrame:
     Without a ``production_tonnes`` column, the first column whose name
     contains ``production`` is used. Province text is kept as written.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     cols = raw.columns
     if "production_tonnes" in cols:
         prod = "production_tonnes"

@@ -1,0 +1,5 @@
+SELECT CAST(id AS BIGINT) AS id,
+  CASE WHEN area_ha IS NULL THEN 'N/A' ELSE format('{:,.2f}', CAST(area_ha AS DOUBLE)) END AS area_text,
+  CASE WHEN olive_tree_count IS NULL THEN 'N/A' ELSE format('{:,}', CAST(olive_tree_count AS BIGINT)) END AS trees_text,
+  CASE WHEN quality_score IS NULL THEN 'N/A' ELSE CAST(CAST(quality_score AS BIGINT) AS VARCHAR) || '/100' END AS score_text
+FROM zone_registry
