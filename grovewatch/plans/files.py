@@ -306,10 +306,9 @@ def read_kml_parcels(spark: SparkSession, path: str) -> DataFrame:
 def parcels_geojson(parcels: DataFrame, path: str) -> None:
     """Parcels as one FeatureCollection with name and class properties."""
     feats = parcels.select(
-        F.lit("parcels").alias("collection"),
         geojson.feature_json(F.struct("parcel_id", "name", "class"), F.array(F.array("ring"))).alias("feature"),
     )
-    geojson.write_feature_collections(feats, "collection", path)
+    geojson.write_feature_collection(feats, path)
 
 
 def kml_parcels_job(spark: SparkSession, kml_path: str) -> DataFrame:

@@ -73,7 +73,7 @@ def zone_geojson_roundtrip(spark: SparkSession, features: DataFrame) -> DataFram
     counts as stored.
     """
     base = output_path(spark, "zones_geojson")
-    geojson.write_feature_collections(features.withColumn("collection", F.lit("all")), "collection", f"{base}/collection")
+    geojson.write_feature_collection(features, f"{base}/collection")
     geojson.write_feature_collections(
         features.where(F.col("zone_id").isNotNull()).withColumn("slug", F.col("zone_id").cast("string")),
         "slug",

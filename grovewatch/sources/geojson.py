@@ -11,10 +11,17 @@ per-file concatenation groups rows, one group per output file.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-partition writer runs in Arrow batches on the executors; it is
+# shipped by value so executors need only pandas installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GEOM = "array<array<array<array<double>>>>"
 POLY = "array<array<array<double>>>"
 
@@ -35,8 +42,39 @@ def feature_json(props: Column, geom: Column) -> Column:
     )
 
 
+def _collection_per_partition(batches):
+    import pandas as pd
+
+    parts = [b["feature"] for b in batches]
+    if not parts:
+        return
+    feats = pd.concat(parts)
+    if len(feats):
+        body = ",".join(feats.sort_values().tolist())
+        yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[' + body + "]}"]})
+
+
+def write_feature_collection(features: DataFrame, path: str, max_features: int = 50000) -> None:
+    """Features (column ``feature``) as FeatureCollection files of at most ``max_features`` each.
+
+    Each partition becomes one complete FeatureCollection, written by its
+    own task, so no task ever holds more than ``max_features`` features;
+    a set that fits in one part gives a single file. Readers take the
+    folder as one collection.
+    """
+    n = features.count()
+    parts = max(1, -(-n // max_features))
+    spread = features.select("feature").repartition(parts)
+    spread.mapInPandas(_collection_per_partition, "value string").write.text(path)
+
+
 def write_feature_collections(features: DataFrame, file_key: str, path: str) -> None:
-    """One FeatureCollection text file per value of ``file_key`` (column ``feature``)."""
+    """One FeatureCollection text file per value of ``file_key`` (column ``feature``).
+
+    Every file's features meet in one group, so use this for keys whose
+    groups are bounded (one zone, one tile); use ``write_feature_collection``
+    for a large set.
+    """
     grouped = features.groupBy(file_key).agg(
         F.concat(
             F.lit('{"type":"FeatureCollection","features":['),
@@ -108,10 +146,9 @@ def write_patch_outlines(labelled: DataFrame, path: str) -> None:
 
     out = patch_outlines(labelled)
     feats = out.select(
-        F.lit("patches").alias("collection"),
         feature_json(
             F.struct("patch_id", "n_cells", "n_holes"),
             F.array(F.transform("geometry", lambda r: F.concat(r, F.slice(r, 1, 1)))),
         ).alias("feature"),
     )
-    write_feature_collections(feats, "collection", path)
+    write_feature_collection(feats, path)
