@@ -146,13 +146,18 @@ def iso(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
-def series_documents(series_long: DataFrame, seasons: DataFrame, zones: DataFrame) -> DataFrame:
+def series_documents(
+    series_long: DataFrame, seasons: DataFrame, zones: DataFrame, stats: DataFrame | None = None
+) -> DataFrame:
     """One nested document per zone: ``slug, value`` with the document as JSON text.
 
     ``series_long``: ``province_id, index_name, date, value, value_smoothed``;
     ``seasons``: ``province_id, index_name, year`` and the season record;
-    ``zones``: ``province_id, province_name``. Each zone's series becomes
-    one array, sorted by date; a document holds one zone only.
+    ``zones``: ``province_id, province_name``; optional ``stats``:
+    ``province_id, index_name`` and stat columns, stored per index. Each
+    zone's series becomes one array, sorted by date (a zone's series spans
+    days, so its size is bounded by the period, not by the pixel data); a
+    document holds one zone only.
     """
     ts = series_long.groupBy("province_id", "index_name").agg(
         F.sort_array(F.collect_list(F.struct(iso(F.col("date")).alias("date"), "value", "value_smoothed"))).alias(
@@ -173,10 +178,17 @@ def series_documents(series_long: DataFrame, seasons: DataFrame, zones: DataFram
         F.map_from_entries(F.collect_list(F.struct(F.col("year").cast("string"), rec))).alias("phenology_by_year")
     )
     per_index = ts.join(ph, ["province_id", "index_name"], "full_outer")
+    parts = ["time_series", "phenology_by_year"]
+    if stats is not None:
+        stat_cols = [c for c in stats.columns if c not in ("province_id", "index_name")]
+        per_index = per_index.join(
+            stats.select("province_id", "index_name", F.struct(*stat_cols).alias("stats")),
+            ["province_id", "index_name"],
+            "left",
+        )
+        parts.append("stats")
     docs = per_index.groupBy("province_id").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct("index_name", F.struct("time_series", "phenology_by_year")))
-        ).alias("indices")
+        F.map_from_entries(F.collect_list(F.struct("index_name", F.struct(*parts)))).alias("indices")
     )
     docs = docs.join(zones, "province_id")
     return docs.select(

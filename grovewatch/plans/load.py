@@ -139,7 +139,7 @@ def upsert_series(store: DataFrame, new_long: DataFrame, as_of: str = AS_OF) ->
 def production_series_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production-run daily values keyed by register id: smoothed, else raw."""
     t = Tables(spark, data_dir)
-    sm = series.season_zone_series(spark, data_dir)
+    sm = series.season_zone_series(spark, data_dir, write=False)
     ids = zone_ids(t.zones, t.zone_registry)
     return sm.join(ids, "zone_id").select(
         "province_id", "date", "index_name", F.coalesce("value_smoothed", "value").alias("value")

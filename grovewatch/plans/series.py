@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from grovewatch.functions.spectral import INDEX_FUNCTIONS
 from grovewatch.operators import geometry, imagery, series
+from grovewatch.plans import files
+from grovewatch.session import cut_lineage, output_path
 from grovewatch.sources.tables import Tables
 
 PRODUCTION_INDICES = ("NDVI", "NDRE", "EVI")
@@ -163,19 +165,62 @@ def season_zone_series(
     end: str = "2024-10-31",
     max_cloud: float = 30,
     indices: Sequence[str] = PRODUCTION_INDICES,
+    min_points: int = 10,
+    years: Sequence[int] = tuple(range(2019, 2025)),
+    write: bool = True,
 ) -> DataFrame:
-    """Production run: daily gap-filled and smoothed series per zone and index."""
-    raw = raw_zone_points(spark, data_dir, indices, start, end, max_cloud, 10, True)
-    sm = series.fill_and_smooth(raw.select("zone_id", "index_name", "date", "value"),
-                                ["zone_id", "index_name"])
-    return sm.select("zone_id", "index_name", "date", "value", "value_smoothed")
+    """Production run: daily gap-filled and smoothed series per zone and index.
+
+    With ``write`` the run also stores, under the shared output folder, the
+    yearly season records (1 April to 31 October, 20 rows at least), the
+    series stats per zone and index, one JSON document per zone (series,
+    seasons and stats) and a status row per zone (processed or skipped,
+    with counts). The scene-level zonal means, the only pixel-scale result,
+    are computed once and checkpointed for all of these outputs.
+    """
+    raw = raw_zone_points(spark, data_dir, indices, start, end, max_cloud, 0, True)
+    keys = ["zone_id", "index_name"]
+    if write:
+        raw = cut_lineage(raw)
+    gated = series.min_obs_gate(raw, keys, min_points)
+    sm = series.fill_and_smooth(gated.select(*keys, "date", "value"), keys).select(
+        "zone_id", "index_name", "date", "value", "value_smoothed"
+    )
+    if not write:
+        return sm
+    sm = cut_lineage(sm)
+    records = series.phenology_by_year(sm, keys, years)
+    stats = series.series_stats(gated, sm, keys)
+    zones = Tables(spark, data_dir).zones.select(
+        F.col("zone_id").cast("bigint").alias("zone_id"), F.col("name").alias("province_name")
+    )
+    counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_raw"))
+    status = zones.join(counts, "zone_id", "left").groupBy("zone_id", "province_name").agg(
+        F.coalesce(F.sum("n_raw"), F.lit(0)).cast("bigint").alias("n_raw_points"),
+        F.count_if(F.col("n_raw") >= min_points).alias("n_indices_processed"),
+    )
+    status = status.withColumn(
+        "status", F.when(F.col("n_indices_processed") > 0, "processed").otherwise("skipped")
+    )
+    base = output_path(spark, "season_zone_run")
+    records.write.parquet(f"{base}/seasons")
+    stats.write.parquet(f"{base}/stats")
+    status.write.parquet(f"{base}/status")
+    docs = files.series_documents(
+        sm.withColumnRenamed("zone_id", "province_id"),
+        records.withColumnRenamed("zone_id", "province_id"),
+        zones.withColumnRenamed("zone_id", "province_id"),
+        stats.withColumnRenamed("zone_id", "province_id"),
+    )
+    docs.write.partitionBy("slug").text(f"{base}/documents")
+    return sm
 
 
 def season_zone_records(
     spark: SparkSession, data_dir: str, years: Sequence[int] = tuple(range(2019, 2025))
 ) -> DataFrame:
     """Yearly season records of the production run's smoothed series."""
-    sm = season_zone_series(spark, data_dir)
+    sm = season_zone_series(spark, data_dir, write=False)
     return series.phenology_by_year(sm, ["zone_id", "index_name"], years)
 
 
