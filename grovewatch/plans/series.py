@@ -176,7 +176,8 @@ def season_zone_series(
     series stats per zone and index, one JSON document per zone (series,
     seasons and stats) and a status row per zone (processed or skipped,
     with counts). The scene-level zonal means, the only pixel-scale result,
-    are computed once and checkpointed for all of these outputs.
+    are computed once and checkpointed for all of these outputs; the daily
+    series built from them is persisted.
     """
     raw = raw_zone_points(spark, data_dir, indices, start, end, max_cloud, 0, True)
     keys = ["zone_id", "index_name"]
@@ -188,7 +189,8 @@ def season_zone_series(
     )
     if not write:
         return sm
-    sm = cut_lineage(sm)
+    # Cheap to rebuild from the checkpointed zonal means, so kept in memory only.
+    sm = sm.persist()
     records = series.phenology_by_year(sm, keys, years)
     stats = series.series_stats(gated, sm, keys)
     zones = Tables(spark, data_dir).zones.select(
