@@ -197,6 +197,42 @@ def series_documents(
     )
 
 
+def season_documents(series_long: DataFrame, records: DataFrame, zones: DataFrame) -> DataFrame:
+    """One document per zone with each index's daily series and its whole-series season record.
+
+    ``series_long``: ``province_id, index_name, date, value, value_smoothed``;
+    ``records``: ``province_id, index_name`` and the season record;
+    ``zones``: ``province_id, province_name``. Returns ``slug, value``.
+    """
+    ts = series_long.groupBy("province_id", "index_name").agg(
+        F.sort_array(F.collect_list(F.struct(iso(F.col("date")).alias("date"), "value", "value_smoothed"))).alias(
+            "time_series"
+        )
+    )
+    rec = records.select(
+        "province_id",
+        "index_name",
+        F.struct(
+            iso(F.col("greenup_date")).alias("greenup_date"),
+            iso(F.col("peak_date")).alias("peak_date"),
+            F.col("peak_value").cast("double").alias("peak_value"),
+            iso(F.col("senescence_date")).alias("senescence_date"),
+            F.col("season_length_days").cast("int").alias("season_length_days"),
+            F.col("integral_auc").cast("double").alias("integral_auc"),
+            F.col("min_value").cast("double").alias("min_value"),
+            F.col("max_value").cast("double").alias("max_value"),
+        ).alias("phenology"),
+    )
+    per_index = ts.join(rec, ["province_id", "index_name"], "left")
+    docs = per_index.groupBy("province_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("index_name", F.struct("time_series", "phenology")))).alias("indices")
+    ).join(zones, "province_id")
+    return docs.select(
+        text.zone_slug(F.col("province_name")).alias("slug"),
+        F.to_json(F.struct(F.col("province_name").alias("province"), "province_id", "indices")).alias("value"),
+    )
+
+
 def read_series_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(series, seasons)`` flattened from every document under ``path``.
 

@@ -234,12 +234,32 @@ def season_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_stats(raw, sm, ["zone_id", "index_name"])
 
 
-def zone_index_series(spark: SparkSession, data_dir: str, max_cloud: float = 20) -> DataFrame:
-    """Library run: one whole-series season record per zone and index."""
+def zone_index_series(spark: SparkSession, data_dir: str, max_cloud: float = 20, write: bool = True) -> DataFrame:
+    """Library run: one whole-series season record per zone and index.
+
+    With ``write`` it also stores the daily series with the raw daily value
+    joined by date, and one JSON document per zone (series and season per
+    index), under the shared output folder.
+    """
     raw = raw_zone_points(spark, data_dir, LIBRARY_INDICES, None, None, max_cloud, 5, False)
-    sm = series.fill_and_smooth(raw.select("zone_id", "index_name", "date", "value"),
-                                ["zone_id", "index_name"])
-    return series.phenology(sm, ["zone_id", "index_name"])
+    keys = ["zone_id", "index_name"]
+    if write:
+        raw = cut_lineage(raw)
+    sm = series.fill_and_smooth(raw.select(*keys, "date", "value"), keys)
+    records = series.phenology(sm, keys)
+    if not write:
+        return records
+    sm = sm.persist()
+    raw_daily = raw.groupBy(*keys, "date").agg(F.avg("value").alias("value_raw"))
+    base = output_path(spark, "zone_index_run")
+    sm.join(raw_daily, [*keys, "date"], "left").write.parquet(f"{base}/daily")
+    zones = Tables(spark, data_dir).zones.select(
+        F.col("zone_id").cast("bigint").alias("province_id"), F.col("name").alias("province_name")
+    )
+    files.season_documents(
+        sm.withColumnRenamed("zone_id", "province_id"), records.withColumnRenamed("zone_id", "province_id"), zones
+    ).write.partitionBy("slug").text(f"{base}/documents")
+    return records
 
 
 def zone_index_daily(spark: SparkSession, data_dir: str, max_cloud: float = 20) -> DataFrame:
