@@ -46,6 +46,35 @@ def _snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+# --- schema evolution ----------------------------------------------------------
+
+# Density and quality columns of the zone register, with their types.
+REGISTER_METRIC_COLUMNS = (
+    ("olive_area_ha", "decimal(12,2)"),
+    ("olive_tree_count", "int"),
+    ("tree_count_confidence", "string"),
+    ("olive_coverage_pct", "decimal(5,2)"),
+    ("density_last_updated", "date"),
+    ("quality_score", "int"),
+    ("quality_grade", "string"),
+    ("quality_badge", "string"),
+    ("quality_last_updated", "date"),
+)
+
+
+def add_missing_columns(df: DataFrame, columns=REGISTER_METRIC_COLUMNS) -> DataFrame:
+    """Append each ``(name, type)`` column that ``df`` lacks as typed NULLs; existing columns stay as they are."""
+    have = set(df.columns)
+    extra = [F.lit(None).cast(t).alias(n) for n, t in columns if n not in have]
+    return df.select("*", *extra) if extra else df
+
+
+def schema_evolve(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
+    """The zone register with every density and quality column present, written as a new snapshot."""
+    out = add_missing_columns(Tables(spark, data_dir).zone_registry)
+    return _snapshot(spark, out, "zone_registry") if write else out
+
+
 # --- zone register ----------------------------------------------------------
 
 
@@ -236,7 +265,7 @@ def zone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DENSITY_COLUMNS = ("olive_area_ha", "olive_tree_count", "tree_count_confidence")
-QUALITY_COLUMNS = ("quality_score", "quality_grade")
+QUALITY_COLUMNS = ("quality_score", "quality_grade", "quality_badge")
 
 
 def update_zone_metrics(
@@ -254,6 +283,7 @@ def update_zone_metrics(
         F.col("confidence").alias("_conf"),
         F.col("quality_score").alias("_score"),
         F.col("quality_grade").alias("_grade"),
+        (F.col("quality_badge") if "quality_badge" in card.columns else F.lit(None).cast("string")).alias("_badge"),
     ).where(F.col("name").isNotNull())
     out = registry.join(c, "name", "left")
     hit = F.coalesce(F.col("_hit"), F.lit(False))
@@ -268,16 +298,25 @@ def update_zone_metrics(
         "tree_count_confidence": "_conf",
         "quality_score": "_score",
         "quality_grade": "_grade",
+        "quality_badge": "_badge",
     }
-    replaced = {c: pick(c, sources[c]) for c in columns}
-    replaced["updated_at"] = F.when(hit, F.lit(as_of).cast("timestamp")).otherwise(F.col("updated_at")).alias("updated_at")
+    replaced = {c: pick(c, sources[c]) for c in columns if c in schema.fieldNames()}
+    stamp = F.lit(as_of).cast("timestamp")
+    replaced["updated_at"] = F.when(hit, stamp).otherwise(F.col("updated_at")).alias("updated_at")
+    for col, group in (("density_last_updated", DENSITY_COLUMNS), ("quality_last_updated", QUALITY_COLUMNS)):
+        if col in schema.fieldNames() and any(c in columns for c in group):
+            replaced[col] = F.when(hit, stamp.cast("date")).otherwise(F.col(col)).alias(col)
     return out.select(*[replaced.get(c, F.col(c)) for c in registry.columns])
 
 
 def zone_metrics_update(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
-    """The register after overwriting matched zones' density and quality columns."""
+    """The register after overwriting matched zones' density and quality columns.
+
+    Missing metric columns are added first, so the badge and the density
+    and quality update dates are stamped as well.
+    """
     t = Tables(spark, data_dir)
-    out = update_zone_metrics(t.zone_registry, zone_scorecard(spark, data_dir))
+    out = update_zone_metrics(add_missing_columns(t.zone_registry), zone_scorecard(spark, data_dir))
     return _snapshot(spark, out, "zone_registry") if write else out
 
 
@@ -295,8 +334,9 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     same tables.
     """
     t = Tables(spark, data_dir)
-    registered = register_zones(t.zones, t.zone_registry)
-    registry = registry_with(t.zone_registry, registered)
+    registry0 = add_missing_columns(t.zone_registry)
+    registered = register_zones(t.zones, registry0)
+    registry = registry_with(registry0, registered)
     known = registry.select(F.col("id").cast("bigint").alias("province_id"))
     store = t.series_store.withColumn("province_id", F.col("province_id").cast("bigint")).join(
         known, "province_id", "left_semi"
@@ -315,7 +355,7 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     card = quality.select(
         "name", *[F.lit(None).alias(c) for c in ("grove_ha", "tree_count", "confidence")],
-        "quality_score", "quality_grade",
+        "quality_score", "quality_grade", "quality_badge",
     )
     reg_out = update_zone_metrics(registry, card, columns=QUALITY_COLUMNS)
     written = {

@@ -1,0 +1,3 @@
+SELECT *, CAST(NULL AS DECIMAL(5,2)) AS olive_coverage_pct, CAST(NULL AS DATE) AS density_last_updated,
+  CAST(NULL AS VARCHAR) AS quality_badge, CAST(NULL AS DATE) AS quality_last_updated
+FROM zone_registry

@@ -234,3 +234,30 @@ def test_series_documents_round_trip(spark):
     s = back_seasons.first()
     assert s["year"] == 2024 and s["peak_date"] == dt.date(2024, 6, 1) and s["senescence_date"] is None
     assert back.first()["province_name"] == "Karıskar"
+
+
+def test_schema_evolution_adds_typed_columns_once(spark):
+    reg = spark.createDataFrame([(1, "Alpha", 5)], "id long, name string, quality_score int")
+    once = load.add_missing_columns(reg)
+    assert once.schema["olive_area_ha"].dataType.simpleString() == "decimal(12,2)"
+    assert once.schema["quality_last_updated"].dataType.simpleString() == "date"
+    assert once.first()["quality_score"] == 5
+    assert load.add_missing_columns(once).columns == once.columns
+
+
+def test_metric_update_stamps_matched_zones_only(spark):
+    reg = load.add_missing_columns(
+        spark.createDataFrame(
+            [(1, "Alpha", dt.datetime(2024, 1, 1)), (2, "Beta", dt.datetime(2024, 1, 1))],
+            "id long, name string, updated_at timestamp",
+        )
+    )
+    card = spark.createDataFrame(
+        [("Alpha", 12.5, 3400, "low", 88, "A-", "Excellent")],
+        "name string, grove_ha double, tree_count long, confidence string, quality_score int, quality_grade string, quality_badge string",
+    )
+    got = {r["name"]: r for r in load.update_zone_metrics(reg, card, as_of="2024-11-01 00:00:00").collect()}
+    a, b = got["Alpha"], got["Beta"]
+    assert float(a["olive_area_ha"]) == 12.5 and a["olive_tree_count"] == 3400 and a["quality_badge"] == "Excellent"
+    assert a["density_last_updated"] == dt.date(2024, 11, 1) and a["quality_last_updated"] == dt.date(2024, 11, 1)
+    assert b["olive_area_ha"] is None and b["updated_at"] == dt.datetime(2024, 1, 1)
