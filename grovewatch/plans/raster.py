@@ -111,8 +111,13 @@ def periodic_composites(
     start: str = "2023-04-01",
     end: str = "2023-10-31",
     n: int = 10,
+    write: bool = True,
 ) -> DataFrame:
-    """Cloud-masked median b4/b8 per N-day period anchored at ``start``, per cell."""
+    """Cloud-masked median b4/b8 per N-day period anchored at ``start``, per cell.
+
+    With ``write`` the composites are stored under the shared output folder
+    together with the list of periods that received no clear pixel.
+    """
     t = Tables(spark, data_dir)
     masked = raster.preprocess(t.pixels, t.scenes, t.cloud_prob, bands=["b4", "b8"])
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
@@ -122,7 +127,7 @@ def periodic_composites(
     comp = rows.groupBy("_k", "x", "y").agg(
         F.median(F.col("b4").cast("double")).alias("b4"), F.median(F.col("b8").cast("double")).alias("b8")
     )
-    return comp.select(
+    out = comp.select(
         F.date_add(s, F.col("_k") * n).alias("period_start"),
         F.least(F.date_add(s, (F.col("_k") + 1) * n), e).alias("period_end"),
         "x",
@@ -130,15 +135,26 @@ def periodic_composites(
         "b4",
         "b8",
     )
+    if write:
+        path = output_path(spark, "periodic_composites")
+        out.write.parquet(path)
+        out = spark.read.parquet(path)
+        periods_without_rows(spark, out, start, end, n).write.parquet(output_path(spark, "empty_periods"))
+    return out
+
+
+def periods_without_rows(spark: SparkSession, comp: DataFrame, start: str, end: str, n: int) -> DataFrame:
+    """Periods of ``[start, end)`` in steps of ``n`` days that hold no composite row."""
+    spine = spark.range(1).select(F.explode(period_spine(start, end, n)).alias("p")).select("p.*")
+    return spine.join(comp.select("period_start").distinct(), "period_start", "left_anti")
 
 
 def empty_periods(
     spark: SparkSession, data_dir: str, start: str = "2023-04-01", end: str = "2023-10-31", n: int = 10
 ) -> DataFrame:
     """Periods of the periodic composites that received no clear pixel."""
-    comp = periodic_composites(spark, data_dir, start, end, n)
-    spine = spark.range(1).select(F.explode(period_spine(start, end, n)).alias("p")).select("p.*")
-    return spine.join(comp.select("period_start").distinct(), "period_start", "left_anti")
+    comp = periodic_composites(spark, data_dir, start, end, n, write=False)
+    return periods_without_rows(spark, comp, start, end, n)
 
 
 def rescale(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

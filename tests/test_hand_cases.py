@@ -157,3 +157,12 @@ def test_quality_score_worked_example(spark):
     assert r["badge"] == "Exceptional"
     assert r["cv"] == pytest.approx(0.022158, abs=1e-6)
     assert not math.isnan(r["cv"])
+
+
+def test_period_spine_cuts_the_last_period(spark):
+    from grovewatch.plans.raster import period_spine
+
+    rows = spark.range(1).select(F.explode(period_spine("2023-04-01", "2023-04-25", 10)).alias("p")).select("p.*").collect()
+    assert [(r[0].day, r[1].day) for r in rows] == [(1, 11), (11, 21), (21, 25)]
+    empty = spark.range(1).select(F.size(period_spine("2023-04-25", "2023-04-01", 10))).first()[0]
+    assert empty == 0
