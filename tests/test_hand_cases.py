@@ -166,3 +166,71 @@ def test_period_spine_cuts_the_last_period(spark):
     assert [(r[0].day, r[1].day) for r in rows] == [(1, 11), (11, 21), (21, 25)]
     empty = spark.range(1).select(F.size(period_spine("2023-04-25", "2023-04-01", 10))).first()[0]
     assert empty == 0
+
+
+@pytest.mark.parametrize(
+    "azimuth,expected",
+    [
+        (180.0, {(5, 5), (5, 4), (5, 3), (5, 2)}),
+        (0.0, {(5, 5), (5, 6), (5, 7), (5, 8)}),
+        (90.0, {(5, 5), (4, 5), (3, 5), (2, 5)}),
+        (270.0, {(5, 5), (6, 5), (7, 5), (8, 5)}),
+    ],
+)
+def test_shadow_falls_away_from_the_sun(spark, azimuth, expected):
+    from grovewatch.operators.raster import shadow_cells
+
+    scenes = spark.createDataFrame(
+        [("S1", "L2A", azimuth, 1.0, 26.35, 39.88, 26.37, 39.9)],
+        "scene_id string, product string, sun_azimuth double, sun_zenith double, "
+        "lon_min double, lat_min double, lon_max double, lat_max double",
+    )
+    cloud = spark.createDataFrame([("S1", 5, 5, 90)], "scene_id string, x int, y int, probability int")
+    dark = [("S1", x, y, 1000) for x in range(20) for y in range(20)]
+    pixels = spark.createDataFrame(dark, "scene_id string, x int, y int, b8 int")
+    got = {(r["x"], r["y"]) for r in shadow_cells(scenes, cloud, pixels).collect()}
+    assert got == expected
+
+
+def test_clear_flag_threshold(spark):
+    from grovewatch.operators.raster import preprocess
+
+    scenes = spark.createDataFrame(
+        [("S1", "L2A", 10.0, None, None, 26.35, 39.88, 26.37, 39.9)],
+        "scene_id string, product string, cloud_pct double, sun_azimuth double, sun_zenith double, "
+        "lon_min double, lat_min double, lon_max double, lat_max double",
+    )
+    bands = ", ".join(f"{b} int" for b in ("b2", "b3", "b4", "b5", "b6", "b7", "b8", "b8a", "b11", "b12"))
+    pixels = spark.createDataFrame(
+        [("S1", D0, 1, 1, *([3000] * 10)), ("S1", D0, 2, 1, *([3000] * 10))],
+        f"scene_id string, date date, x int, y int, {bands}",
+    )
+    cloud = spark.createDataFrame([("S1", 1, 1, 39), ("S1", 2, 1, 40)], "scene_id string, x int, y int, probability int")
+    got = {r["x"]: (r["clear"], r["b8"]) for r in preprocess(pixels, scenes, cloud).collect()}
+    assert got == {1: (True, 3000), 2: (False, None)}
+
+
+def _history(spark):
+    vals = [0.5, 0.5, 0.6, 0.7, 0.7, 0.41]
+    rows = [(1, D0 + dt.timedelta(days=i), v) for i, v in enumerate(vals)]
+    return spark.createDataFrame(rows, "province_id long, date date, value double")
+
+
+def test_dashboard_health_example(spark):
+    from grovewatch.operators.health import series_health
+
+    r = series_health(_history(spark)).first()
+    assert r["baseline_mean"] == pytest.approx(0.6)
+    assert r["baseline_std"] == pytest.approx(0.089443, abs=1e-6)
+    assert r["z_score"] == pytest.approx(-2.1243, abs=1e-4)
+    assert r["status"] == "warning"
+
+
+def test_view_health_example(spark):
+    from grovewatch.operators.health import current_health
+
+    zones = spark.createDataFrame([(1, "Alpha")], "province_id long, province_name string")
+    as_of = (D0 + dt.timedelta(days=5)).isoformat()
+    r = current_health(_history(spark), zones, as_of).first()
+    assert r["z_score"] == pytest.approx(-1.3374, abs=1e-4)
+    assert r["health_status"] == "fair"
