@@ -175,9 +175,10 @@ def season_zone_series(
     yearly season records (1 April to 31 October, 20 rows at least), the
     series stats per zone and index, one JSON document per zone (series,
     seasons and stats) and a status row per zone (processed or skipped,
-    with counts). The scene-level zonal means, the only pixel-scale result,
-    are computed once and checkpointed for all of these outputs; the daily
-    series built from them is persisted.
+    with counts), and the daily series itself, which is returned. The
+    scene-level zonal means, the only pixel-scale result, are computed once
+    and checkpointed for all of these outputs; the daily series built from
+    them is cached only while the outputs are written.
     """
     raw = raw_zone_points(spark, data_dir, indices, start, end, max_cloud, 0, True)
     keys = ["zone_id", "index_name"]
@@ -215,7 +216,9 @@ def season_zone_series(
         stats.withColumnRenamed("zone_id", "province_id"),
     )
     docs.write.partitionBy("slug").text(f"{base}/documents")
-    return sm
+    sm.write.parquet(f"{base}/daily")
+    sm.unpersist()
+    return spark.read.parquet(f"{base}/daily")
 
 
 def season_zone_records(
@@ -259,7 +262,9 @@ def zone_index_series(spark: SparkSession, data_dir: str, max_cloud: float = 20,
     files.season_documents(
         sm.withColumnRenamed("zone_id", "province_id"), records.withColumnRenamed("zone_id", "province_id"), zones
     ).write.partitionBy("slug").text(f"{base}/documents")
-    return records
+    records.write.parquet(f"{base}/seasons")
+    sm.unpersist()
+    return spark.read.parquet(f"{base}/seasons")
 
 
 def zone_index_daily(spark: SparkSession, data_dir: str, max_cloud: float = 20) -> DataFrame:
