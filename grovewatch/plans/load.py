@@ -330,8 +330,8 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     registered zones; carry the stored seasons with their day-of-year,
     minimum and maximum columns filled where they can be derived; write the
     latest quality score of each zone into the register. Returns the row
-    count of each table written. Rerunning on the same inputs writes the
-    same tables.
+    count and location of each table written. Rerunning on the same inputs
+    writes the same tables.
     """
     t = Tables(spark, data_dir)
     registry0 = add_missing_columns(t.zone_registry)
@@ -358,13 +358,15 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "quality_score", "quality_grade", "quality_badge",
     )
     reg_out = update_zone_metrics(registry, card, columns=QUALITY_COLUMNS)
-    written = {
-        "zone_registry": _snapshot(spark, reg_out, "load_zone_registry"),
-        "series_store": _snapshot(spark, store, "load_series_store"),
-        "phenology_store": _snapshot(spark, seasons, "load_phenology_store"),
-    }
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-             for name, df in written.items()]
+    written = {}
+    for name, df in (("zone_registry", reg_out), ("series_store", store), ("phenology_store", seasons)):
+        path = output_path(spark, f"load_{name}")
+        df.write.parquet(path)
+        written[name] = (path, spark.read.parquet(path))
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows", F.lit(path).alias("path"))
+        for name, (path, df) in written.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -261,3 +261,36 @@ def test_metric_update_stamps_matched_zones_only(spark):
     assert float(a["olive_area_ha"]) == 12.5 and a["olive_tree_count"] == 3400 and a["quality_badge"] == "Excellent"
     assert a["density_last_updated"] == dt.date(2024, 11, 1) and a["quality_last_updated"] == dt.date(2024, 11, 1)
     assert b["olive_area_ha"] is None and b["updated_at"] == dt.datetime(2024, 1, 1)
+
+
+def test_warehouse_load_reruns_to_the_same_tables(spark):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    first = {r["table_name"]: r for r in load.warehouse_load(spark, sf).collect()}
+    again = {r["table_name"]: r for r in load.warehouse_load(spark, sf).collect()}
+    assert set(first) == {"zone_registry", "series_store", "phenology_store"}
+    for name in first:
+        a = spark.read.parquet(first[name]["path"]).collect()
+        b = spark.read.parquet(again[name]["path"]).collect()
+        assert first[name]["n_rows"] == len(a) == len(b)
+        assert sorted(map(repr, a)) == sorted(map(repr, b))
+    seasons = spark.read.parquet(first["phenology_store"]["path"])
+    assert seasons.where(F.col("greenup_date").isNotNull() & F.col("greenup_doy").isNull()).count() == 0
+
+
+def test_yield_features_one_row_per_zone_year(spark):
+    from grovewatch.plans import yields
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = yields.yield_feature_table(spark, sf, write=False)
+    assert table.count() == table.select("province_id", "year").distinct().count()
+    assert {"NDVI_peak_value", "on_year_flag", "rainfall_mm", "region_code", "production_tonnes"} <= set(table.columns)
+    labels = yields.production_labels(
+        spark.createDataFrame(
+            # Made-up statistics: two sources for one year, one repeated row.
+            [(" Karıskar", 2020, 10.0, 5.0, 2.0, "coop_survey"), ("KARISKAR", 2020, 12.0, 6.0, 2.0, "stat_office"),
+             ("KARISKAR", 2020, 12.0, 6.0, 2.0, "stat_office")],
+            "province string, year int, production_tonnes double, area_harvested_ha double, "
+            "yield_tonnes_per_ha double, source string",
+        )
+    ).collect()
+    assert len(labels) == 1 and labels[0]["source"] == "stat_office" and labels[0]["production_tonnes"] == 12.0
