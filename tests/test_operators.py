@@ -294,3 +294,33 @@ def test_yield_features_one_row_per_zone_year(spark):
         )
     ).collect()
     assert len(labels) == 1 and labels[0]["source"] == "stat_office" and labels[0]["production_tonnes"] == 12.0
+
+
+def test_collection_stats_against_brute_force(spark, duck):
+    from grovewatch.plans import scenes
+    from grovewatch.plans.reference_sql import reference_sql
+
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sel = duck.execute(reference_sql("scene_scan")).fetchdf().sort_values(["ts", "scene_id"])
+    got = scenes.collection_stats(spark, sf).first()
+    assert got["n_scenes"] == len(sel)
+    assert got["first_ts"].replace(tzinfo=None) == sel["ts"].min().to_pydatetime().replace(tzinfo=None)
+    assert got["last_ts"].replace(tzinfo=None) == sel["ts"].max().to_pydatetime().replace(tzinfo=None)
+    assert [e["scene_id"] for e in got["entries"]] == sel["scene_id"].tolist()[:1000]
+
+
+def test_scorecard_has_one_row_per_zone_with_latest_quality(spark):
+    sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    card = load.zone_scorecard(spark, sf)
+    rows = card.collect()
+    assert len(rows) == len({r["zone_id"] for r in rows})
+    latest = {
+        r["province_id"]: r["y"]
+        for r in spark.read.parquet(f"{sf}/phenology_store.parquet").where("index_name = 'NDVI'")
+        .groupBy("province_id").agg(F.max("year").alias("y")).collect()
+    }
+    for r in rows:
+        if r["quality_year"] is not None:
+            assert r["quality_year"] == latest[r["zone_id"]]
+        if r["primary_metric"] == "tree_count":
+            assert r["confidence"] in ("medium", "high")
