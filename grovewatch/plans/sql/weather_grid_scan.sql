@@ -3,6 +3,6 @@ SELECT DISTINCT ON (time, latitude, longitude) time, latitude, longitude,
   CASE WHEN lower(CAST(temperature AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE temperature END AS temperature,
   CASE WHEN lower(CAST(precipitation AS VARCHAR)) LIKE '%nan%' THEN NULL ELSE precipitation END AS precipitation
 FROM weather_grid
-WHERE year(time) IN (2019, 2020, 2021, 2022, 2023, 2024)
-  AND hour(time) IN (0, 12) AND minute(time) = 0
+WHERE year(time AT TIME ZONE 'UTC') IN (2019, 2020, 2021, 2022, 2023, 2024)
+  AND hour(time AT TIME ZONE 'UTC') IN (0, 12) AND minute(time AT TIME ZONE 'UTC') = 0
   AND longitude BETWEEN 26.0 AND 29.5 AND latitude BETWEEN 36.5 AND 40.5

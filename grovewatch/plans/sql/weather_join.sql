@@ -17,7 +17,7 @@ w AS (
   FROM weather_grid
 ),
 d AS (
-  SELECT c.zone_id, CAST(w.time AS DATE) AS date,
+  SELECT c.zone_id, CAST(w.time AT TIME ZONE 'UTC' AS DATE) AS date,
     avg(w.temperature - 273.15) AS t, 1000 * sum(w.precipitation) AS pr
   FROM w JOIN cell c ON w.latitude = c.latitude AND w.longitude = c.longitude
   GROUP BY 1, 2
