@@ -234,3 +234,13 @@ def test_view_health_example(spark):
     r = current_health(_history(spark), zones, as_of).first()
     assert r["z_score"] == pytest.approx(-1.3374, abs=1e-4)
     assert r["health_status"] == "fair"
+
+
+def test_add_indices_skips_unknown_names_and_keeps_existing_columns(spark):
+    px = spark.createDataFrame([(500, 800, 600, 1200, 3000, 0.9)], "b2 int, b3 int, b4 int, b5 int, b8 int, ndvi double")
+    with pytest.warns(UserWarning):
+        out = spectral.add_indices(px, ["NDVI", "NDRE", "SAVI"])
+    r = out.first()
+    assert "savi" not in out.columns
+    assert r["ndvi"] == 0.9
+    assert r["ndre"] == pytest.approx(0.428571, abs=1e-6)
