@@ -20,6 +20,10 @@ from grovewatch.grid import DEFAULT_GRID, GridSpec
 from grovewatch.operators.geometry import bbox_overlap_pairs
 
 PRODUCTS = ("L2A", "L1C")
+# Largest scene list sent to every executor with the pixel scan (ids are
+# short strings, so this stays in the tens of megabytes); longer lists are
+# joined by shuffle instead.
+BROADCAST_SCENE_LIMIT = 500_000
 REDUCERS = ("mean", "median", "max")
 
 
@@ -69,8 +73,9 @@ def pixel_rows(
 ) -> DataFrame:
     """Pixel rows of the selected scenes with only ``columns``.
 
-    The scene list is a semi-join; ``start``/``end`` repeat the scene date
-    filter on the pixel scan so that partition and row-group pruning apply.
+    The scene list is a semi-join (broadcast behind a size check);
+    ``start``/``end`` repeat the scene date filter on the pixel scan so that
+    partition and row-group pruning apply.
     """
     cols = list(dict.fromkeys(["scene_id", "x", "y", *columns]))
     px = pixels
@@ -78,7 +83,22 @@ def pixel_rows(
         px = px.where(F.col("date") >= F.to_date(F.lit(start)))
     if end is not None:
         px = px.where(F.col("date") < F.to_date(F.lit(end)))
-    return px.select(*cols).join(scenes.select("scene_id"), "scene_id", "left_semi")
+    return px.select(*cols).join(scene_keys(scenes), "scene_id", "left_semi")
+
+
+def scene_keys(scenes: DataFrame) -> DataFrame:
+    """The selected scene ids, broadcast when their count is within ``BROADCAST_SCENE_LIMIT``.
+
+    The scene catalogue is tiny next to the pixel table, so counting the
+    selection is cheap, and a broadcast semi-join keeps the pixel scan from
+    being shuffled by scene before its own aggregation.
+    """
+    return bounded_broadcast(scenes.select("scene_id"), BROADCAST_SCENE_LIMIT)
+
+
+def bounded_broadcast(small: DataFrame, limit: int) -> DataFrame:
+    """``small`` marked for broadcast when it has at most ``limit`` rows, else unchanged (shuffle join)."""
+    return F.broadcast(small) if small.count() <= limit else small
 
 
 def index_bands(indices: Sequence[str]) -> list[str]:
@@ -124,7 +144,8 @@ def zonal_index_series(
     px = pixel_rows(pixels, scenes, ["date", *index_bands(names)], start, end)
     joined = px.join(zone_cells, ["x", "y"])
     if scene_zone is not None:
-        joined = joined.join(scene_zone, ["scene_id", "zone_id"], "left_semi")
+        pairs = bounded_broadcast(scene_zone.select("scene_id", "zone_id"), BROADCAST_SCENE_LIMIT)
+        joined = joined.join(pairs, ["scene_id", "zone_id"], "left_semi")
     # Repeated pixel rows count once.
     joined = joined.dropDuplicates(["zone_id", "scene_id", "x", "y"])
     with_idx = joined.select(

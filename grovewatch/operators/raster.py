@@ -100,7 +100,7 @@ def shadow_cells(
         cloud_prob.where(F.col("probability") > cloud_threshold)
         .select("scene_id", "x", "y")
         .dropDuplicates()
-        .join(geo, "scene_id")
+        .join(imagery.bounded_broadcast(geo, imagery.BROADCAST_SCENE_LIMIT), "scene_id")
     )
     # Largest k that keeps the covered cell inside the footprint on each axis
     # (two cells of slack for rounding; the exact test is the join with

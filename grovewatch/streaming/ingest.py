@@ -97,7 +97,7 @@ def composite_stream(
     dedupe_delay: str = "7 days",
 ) -> DataFrame:
     """The per-row stream feeding the upsert: ``zone_id, window_start, ndvi, ingested_at``."""
-    sel = imagery.select_scenes(scenes, "L2A", max_cloud=max_cloud).select("scene_id")
+    sel = imagery.scene_keys(imagery.select_scenes(scenes, "L2A", max_cloud=max_cloud))
     px = (
         pixels_stream.withWatermark("ingested_at", dedupe_delay)
         .dropDuplicates(["scene_id", "x", "y", "ingested_at"])
