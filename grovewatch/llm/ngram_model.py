@@ -82,9 +82,9 @@ class PairTrie:
     """Numbers of word pairs: contexts, pointers to their next words, next words, and one byte for each pair."""
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, numbers: np.ndarray):
-        """Pairs sorted by context, then by word (40 bits)."""
+        """Pairs of 40-bit numbers, sorted by context, then by word."""
         first = np.flatnonzero(np.diff(contexts, prepend=contexts[:1] ^ np.uint64(1))) if len(contexts) else np.empty(0, np.int64)
-        self.contexts = EliasFano(contexts[first], 1 << 64)
+        self.contexts = EliasFano(contexts[first], 1 << 40)
         self.pointers = EliasFano(first, len(contexts) + 1)
         # A next word is stored relative to its context, whose rank makes the whole level monotone.
         rank = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(contexts))))
@@ -108,6 +108,21 @@ def pair_number(marks: np.ndarray) -> np.ndarray:
     return np.where(marks > 0, 2.0 ** ((marks.astype(float) - 1) / STEPS), 0.0)
 
 
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted distinct values, and the place of each value among them in 32 bits."""
+    found, place = np.unique(values, return_inverse=True)
+    return found, place.astype(np.int32)
+
+
+def _packed(x: np.ndarray) -> bytes:
+    return np.ascontiguousarray(x).tobytes()
+
+
+def _halves(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """40-bit numbers as their upper 32 and lower 8 bits."""
+    return (x >> np.uint64(8)).astype(np.uint32), x.astype(np.uint8)
+
+
 class Block:
     """Distinct words and pairs of a block of texts, in the order of the shards that know them."""
 
@@ -119,13 +134,15 @@ class Block:
         inner = np.ones(len(tokens), bool)
         inner[ends - 1] = False
         tokens[inner] = hashes
-        self.words, self.word_of = np.unique(tokens, return_inverse=True)
-        before = np.empty(len(tokens), np.int64)
+        self.words, self.word_of = _distinct(tokens)
+        del tokens, inner, hashes
+        before = np.empty(len(self.word_of), np.int32)
         before[1:] = self.word_of[:-1]
         before[ends - self.sizes] = np.searchsorted(self.words, END)
         self.before = before
-        keys, self.pair_of = np.unique((before << 32) | self.word_of, return_inverse=True)
-        self.contexts, self.nexts = self.words[keys >> 32], self.words[keys & 0xFFFFFFFF] >> np.uint64(24)
+        keys, self.pair_of = _distinct((before.astype(np.int64) << 32) | self.word_of)
+        # 40 bits of each word are enough to tell the pairs of a shard apart.
+        self.contexts, self.nexts = (self.words[k] >> np.uint64(24) for k in (keys >> 32, keys & 0xFFFFFFFF))
         self.training = np.repeat(~table.column("held_out").to_numpy(), self.sizes)
         n = np.uint64(shards)
         self.word_order = self._dealt(mix(self.words) % n, shards)
@@ -137,30 +154,25 @@ class Block:
         return np.split(order, np.searchsorted(shard[order], np.arange(1, shards, dtype=np.uint64)))
 
 
-def _packed(x: np.ndarray) -> bytes:
-    return np.ascontiguousarray(x).tobytes()
-
-
 def _request(shards: int):
     def request(table: pa.Table) -> pa.Table:
         block = Block(table, shards)
         words = np.bincount(block.word_of, block.training, len(block.words)).astype(np.int32)
         pairs = np.bincount(block.pair_of, block.training, len(block.contexts)).astype(np.int32)
-        rows = {x: [] for x in ("shard", "words", "word_numbers", "contexts", "fans", "next_high", "next_low", "pair_numbers")}
+        rows = {x: [] for x in ("shard", "words", "word_numbers", "context_high", "context_low", "fans", "next_high", "next_low", "pair_numbers")}
         for shard, (w, p) in enumerate(zip(block.word_order, block.pair_order)):
             contexts, fans = np.unique(block.contexts[p], return_counts=True)
-            nexts = block.nexts[p]
-            values = (shard, block.words[w], words[w], contexts, fans.astype(np.int32), (nexts >> np.uint64(8)).astype(np.uint32), (nexts & np.uint64(255)).astype(np.uint8), pairs[p])
+            values = (shard, block.words[w], words[w], *_halves(contexts), fans.astype(np.int32), *_halves(block.nexts[p]), pairs[p])
             for column, x in zip(rows.values(), values):
                 column.append(x if isinstance(x, int) else _packed(x))
         own = pa.array([table.column("block")[0].as_py()] * shards, pa.int64())
-        types = [pa.int64(), *[pa.binary()] * 7]
+        types = [pa.int64(), *[pa.binary()] * 8]
         return pa.table([own, *[pa.array(v, t) for v, t in zip(rows.values(), types)]], names=["block", *rows])
 
     return request
 
 
-REQUEST = "block long, shard long, words binary, word_numbers binary, contexts binary, fans binary, next_high binary, next_low binary, pair_numbers binary"
+REQUEST = "block long, shard long, words binary, word_numbers binary, context_high binary, context_low binary, fans binary, next_high binary, next_low binary, pair_numbers binary"
 ANSWER = "block long, shard long, word_numbers binary, pair_marks binary, tokens long, distinct long, pairs_once long"
 
 
@@ -171,8 +183,8 @@ def _answer(table: pa.Table) -> pa.Table:
     every, place = np.unique(np.concatenate(words), return_inverse=True)
     total = np.bincount(place, np.concatenate(numbers), len(every)).astype(np.int64)
     own_words = np.split(total[place], np.cumsum([len(w) for w in words])[:-1])
-    contexts = [np.repeat(c, f) for c, f in zip(read("contexts", np.uint64), read("fans", np.int32))]
-    nexts = [(h.astype(np.uint64) << np.uint64(8)) | low for h, low in zip(read("next_high", np.uint32), read("next_low", np.uint8))]
+    whole = lambda name: [(h.astype(np.uint64) << np.uint64(8)) | low for h, low in zip(read(f"{name}_high", np.uint32), read(f"{name}_low", np.uint8))]
+    contexts, nexts = [np.repeat(c, f) for c, f in zip(whole("context"), read("fans", np.int32))], whole("next")
     seen = np.concatenate(read("pair_numbers", np.int32))
     c, w = np.concatenate(contexts)[seen > 0], np.concatenate(nexts)[seen > 0]
     order = np.lexsort((w, c))
@@ -210,7 +222,7 @@ def _score(shards: int):
     return score
 
 
-def text_scores(docs: DataFrame, held_out: Column, block_bytes: int = 16 << 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def text_scores(docs: DataFrame, held_out: Column, block_bytes: int = 8 << 20, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """log10 probabilities of whole texts: one row for each row of ``docs``.
 
     Tokens are words, lower-cased in A-Z and parted by white space, and one end
