@@ -35,7 +35,8 @@ class EliasFano:
     def __init__(self, values: np.ndarray, universe: int):
         values = values.astype(np.uint64)
         self.n = len(values)
-        self.low_bytes = max(0, (universe // max(self.n, 1)).bit_length() - 1) // 8
+        # Rounded up: the unary part then has no more zeros than there are values.
+        self.low_bytes = -(-max(0, (universe // max(self.n, 1)).bit_length() - 1) // 8)
         self.shift = np.uint64(8 * self.low_bytes)
         self.low = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : self.low_bytes])
         high = (values >> self.shift).astype(np.int64)
