@@ -3,7 +3,7 @@
 Bands arrive as integer digital numbers (reflectance x 10000). They are cast
 to double and divided by ``scale`` before the formula. The EVI and MSAVI2
 constants are meant for 0..1 reflectance; with the default ``scale=1`` they
-are applied to raw digital numbers, as the original pipeline does. A null
+are applied to raw digital numbers. A null
 band, a zero denominator or a negative square-root argument gives NULL,
 never NaN or an error.
 """

@@ -15,6 +15,11 @@ FOLD_FROM = "çğıöşüÇĞİÖŞÜ"
 FOLD_TO = "cgiosuCGIOSU"
 
 
+def simple_lower(name: Column) -> Column:
+    """Lower case letter by letter: capital I with a dot becomes a plain i, not two characters."""
+    return F.lower(F.translate(name, "İ", "i"))
+
+
 def zone_slug(name: Column) -> Column:
     """File slug of a zone name: Turkish i and g folded, then lower case."""
     return F.lower(F.translate(name, SLUG_FROM, SLUG_TO))

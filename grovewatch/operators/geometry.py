@@ -174,51 +174,26 @@ def bbox_overlap_pairs(
     )
 
 
-def _authalic_f(phi: Column) -> Column:
-    """a^2 * q(phi) / 2, whose derivative is the ellipsoid's area density."""
-    e2 = WGS84_F * (2 - WGS84_F)
-    e = math.sqrt(e2)
-    s = F.sin(phi)
-    q = F.lit(1 - e2) * (
-        s / (F.lit(1.0) - F.lit(e2) * s * s)
-        - F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s) / (F.lit(1.0) + F.lit(e) * s))
-    )
-    return F.lit(WGS84_A * WGS84_A / 2) * q
-
-
-# Five-point Gauss-Legendre nodes and weights on [0, 1].
-_GL_NODES = (
-    (0.5 - 0.5 * 0.9061798459386640, 0.5 * 0.2369268850561891),
-    (0.5 - 0.5 * 0.5384693101056831, 0.5 * 0.4786286704993665),
-    (0.5, 0.5 * 0.5688888888888889),
-    (0.5 + 0.5 * 0.5384693101056831, 0.5 * 0.4786286704993665),
-    (0.5 + 0.5 * 0.9061798459386640, 0.5 * 0.2369268850561891),
-)
+def _authalic_q(s: Column) -> Column:
+    """Twice the area between the equator and a latitude with sine ``s``, per radian of longitude and a^2."""
+    e = math.sqrt(WGS84_F * (2 - WGS84_F))
+    return F.lit(1 - e * e) * (s / (1 - e * e * s * s) - F.lit(1 / (2 * e)) * F.log((1 - e * s) / (1 + e * s)))
 
 
 def ring_areas_m2(zones: DataFrame, id_col: str = "zone_id", geom_col: str = "geom") -> DataFrame:
-    """Unsigned ellipsoidal area of every ring: ``zone_id, poly_idx, ring_idx, area_m2``.
+    """Unsigned area of every ring on the WGS84 ellipsoid: ``zone_id, poly_idx, ring_idx, area_m2``.
 
-    Green's theorem on the authalic mapping: the area is the loop integral of
-    F(phi) d(lambda), integrated exactly per edge (edges straight in lon/lat)
-    with Gauss-Legendre quadrature. F is taken relative to the ring's first
-    vertex to keep the terms small.
+    Edges are geodesics. Latitudes become authalic ones, which keep areas on a
+    sphere, and each edge adds the spherical excess between it and the equator.
     """
     edges = zone_edges(zones, id_col, geom_col)
-    rad = math.pi / 180
-    phi1, phi2 = F.col("lat1") * rad, F.col("lat2") * rad
-    dlam = (F.col("lon2") - F.col("lon1")) * rad
-    integral = None
-    for t, w in _GL_NODES:
-        term = F.lit(w) * _authalic_f(phi1 + (phi2 - phi1) * F.lit(t))
-        integral = term if integral is None else integral + term
-    first_phi = F.first(phi1).over(
-        Window.partitionBy("zone_id", "poly_idx", "ring_idx").orderBy("edge_idx")
-    )
-    edges = edges.withColumn("_f0", _authalic_f(first_phi))
-    per_edge = (integral - F.col("_f0")) * dlam
+    e = math.sqrt(WGS84_F * (2 - WGS84_F))
+    pole = (1 - e * e) * (1 / (1 - e * e) - math.log((1 - e) / (1 + e)) / (2 * e))
+    half = lambda lat: F.tan(F.asin(_authalic_q(F.sin(F.radians(lat))) / pole) / 2)
+    t1, t2 = half("lat1"), half("lat2")
+    excess = 2 * F.atan2(F.tan(F.radians(F.col("lon2") - F.col("lon1")) / 2) * (t1 + t2), 1 + t1 * t2)
     return edges.groupBy("zone_id", "poly_idx", "ring_idx").agg(
-        F.abs(F.sum(per_edge)).alias("area_m2")
+        (F.abs(F.sum(excess)) * F.lit(WGS84_A * WGS84_A * pole / 2)).alias("area_m2")
     )
 
 

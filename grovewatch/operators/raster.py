@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovewatch.functions.spectral import INDEX_FUNCTIONS
@@ -58,14 +60,52 @@ def binary_mask(
     return out.withColumn("mask", mask).drop("_on", "kept")
 
 
-def cloud_prob_join(pixels: DataFrame, scenes: DataFrame, cloud_prob: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cloud_prob_join(
+    pixels: DataFrame,
+    scenes: DataFrame,
+    cloud_prob: DataFrame,
+    columns: Sequence[str],
+    start: str | None = None,
+    end: str | None = None,
+) -> DataFrame:
     """Pixels of L2A scenes (cloud <= 60) with their cloud probability; others drop out."""
-    sel = imagery.select_scenes(scenes, "L2A", max_cloud=60, cloud_inclusive=True)
-    px = imagery.pixel_rows(pixels, sel, ["date", *columns]).dropDuplicates(["scene_id", "x", "y"])
-    cp = cloud_prob.select("scene_id", "x", "y", "probability").dropDuplicates(["scene_id", "x", "y"])
+    sel = imagery.select_scenes(scenes, "L2A", start, end, max_cloud=60, cloud_inclusive=True)
+    px = imagery.pixel_rows(pixels, sel, ["date", *columns], start, end).dropDuplicates(["scene_id", "x", "y"])
+    cp = between(cloud_prob, start, end).select("scene_id", "x", "y", "probability").dropDuplicates(["scene_id", "x", "y"])
     return px.join(cp, ["scene_id", "x", "y"])
 
 
+def between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
+    """Rows with ``start <= date < end``; either end may be open."""
+    if start is not None:
+        rows = rows.where(F.col("date") >= F.to_date(F.lit(start)))
+    return rows if end is None else rows.where(F.col("date") < F.to_date(F.lit(end)))
+
+
+def _shade(tile: int):
+    """Dark cells of one scene and tile that some cloud cell's shadow covers."""
+
+    def shade(dark: pd.DataFrame, clouds: pd.DataFrame) -> pd.DataFrame:
+        if dark.empty or clouds.empty:
+            return dark[["scene_id", "x", "y"]].iloc[:0]
+        steps = np.arange(int(clouds["d"].iloc[0]) + 1)
+        away = lambda v: (np.sign(v) * np.floor(np.abs(v) + 0.5)).astype(int)
+        dx, dy = -away(steps * clouds["sa"].iloc[0]), away(steps * clouds["ca"].iloc[0])
+        x0, y0 = int(dark["tx"].iloc[0]) * tile, int(dark["ty"].iloc[0]) * tile
+        # The tile with a margin as wide as the shadow is long.
+        m = int(max(np.abs(dx).max(), np.abs(dy).max()))
+        cloudy = np.zeros((tile + 2 * m, tile + 2 * m), bool)
+        cx, cy = clouds["x"].to_numpy() - x0 + m, clouds["y"].to_numpy() - y0 + m
+        near = (cx >= 0) & (cy >= 0) & (cx < len(cloudy)) & (cy < len(cloudy))
+        cloudy[cx[near], cy[near]] = True
+        covered = np.zeros((tile, tile), bool)
+        for i, j in set(zip(dx.tolist(), dy.tolist())):
+            covered |= cloudy[m - i : m - i + tile, m - j : m - j + tile]
+        return dark.loc[covered[dark["x"] - x0, dark["y"] - y0], ["scene_id", "x", "y"]]
+
+    return shade
+
+
 def shadow_cells(
     scenes: DataFrame,
     cloud_prob: DataFrame,
@@ -73,58 +113,40 @@ def shadow_cells(
     cloud_threshold: int = 50,
     dark_b8: int = 2000,
     cloud_height: float = 200.0,
-    grid: GridSpec = DEFAULT_GRID,
+    tile: int = 512,
 ) -> DataFrame:
     """``scene_id, x, y`` of dark cells down-sun of a cloud within the shadow length.
 
-    The projected length is ``d = round(h * tan(zenith))`` steps with the
-    zenith converted using 3.14159 as the original does. A cloud at (x, y)
-    covers ``(x - round(k sin az), y + round(k cos az))`` for ``k = 0..d``.
-    Steps that leave the scene footprint can never meet a pixel of the
-    scene, so each cloud cell only fans out to the steps that stay inside
-    it; the fan-out is bounded by the footprint, not by ``d``.
+    The projected length is ``d = round(h * tan(zenith))`` steps with 3.14159
+    for pi. A cloud at (x, y) covers ``(x - round(k sin az), y + round(k cos az))``
+    for ``k = 0..d``. Each cloud cell goes once to every tile that its shadow
+    may cross; inside a tile the shadow is the union of the cloud mask shifted
+    by each step. So rows grow with clouds and tiles, not with the length of
+    shadows, and no group exceeds one tile of one scene.
     """
     s = scenes.where(
         (F.col("product") == "L2A") & F.col("sun_azimuth").isNotNull() & F.col("sun_zenith").isNotNull()
     ).dropDuplicates(["scene_id"])
-    fp = imagery.footprint_cells(s, grid)
     geo = s.select(
         "scene_id",
-        F.round(F.lit(cloud_height) * F.tan(F.col("sun_zenith") * F.lit(3.14159) / F.lit(180.0)))
-        .cast("int")
-        .alias("d"),
+        F.round(F.lit(cloud_height) * F.tan(F.col("sun_zenith") * F.lit(3.14159) / F.lit(180.0))).cast("int").alias("d"),
         F.sin(F.radians("sun_azimuth")).alias("sa"),
         F.cos(F.radians("sun_azimuth")).alias("ca"),
-    ).join(fp, "scene_id")
-    clouds = (
-        cloud_prob.where(F.col("probability") > cloud_threshold)
-        .select("scene_id", "x", "y")
-        .dropDuplicates()
-        .join(imagery.bounded_broadcast(geo, imagery.BROADCAST_SCENE_LIMIT), "scene_id")
-    )
-    # Largest k that keeps the covered cell inside the footprint on each axis
-    # (two cells of slack for rounding; the exact test is the join with
-    # the scene's own dark pixels).
-    def k_limit(pos, lo, hi, comp, sign):
-        step = F.abs(comp)
-        room = F.when(comp * sign > 0, pos - lo).otherwise(hi - pos)
-        return F.when(step < 1e-9, F.col("d")).otherwise(F.floor((room + F.lit(2.0)) / step).cast("int"))
-
-    kmax = F.least(
-        F.col("d"),
-        k_limit(F.col("x"), F.col("x0"), F.col("x1"), F.col("sa"), 1),
-        k_limit(F.col("y"), F.col("y0"), F.col("y1"), F.col("ca"), -1),
-    )
-    steps = clouds.withColumn("_kmax", kmax).where(F.col("_kmax") >= 0)
-    covered = steps.select(
-        "scene_id", "x", "y", "sa", "ca", F.explode(F.sequence(F.lit(0), F.col("_kmax"))).alias("k")
-    ).select(
-        "scene_id",
-        (F.col("x") - F.round(F.col("k") * F.col("sa")).cast("int")).alias("x"),
-        (F.col("y") + F.round(F.col("k") * F.col("ca")).cast("int")).alias("y"),
-    ).dropDuplicates()
-    dark = pixels.where(F.col("b8") < dark_b8).select("scene_id", "x", "y").dropDuplicates()
-    return covered.join(dark, ["scene_id", "x", "y"], "left_semi")
+    ).where("d >= 0")
+    geo = imagery.bounded_broadcast(geo, imagery.BROADCAST_SCENE_LIMIT)
+    clouds = cloud_prob.where(F.col("probability") > cloud_threshold).select("scene_id", "x", "y").join(geo, "scene_id")
+
+    def tiles(at: Column, shift: Column) -> Column:
+        ends = F.floor(at / tile).cast("int"), F.floor((at + F.round(shift)) / tile).cast("int")
+        return F.sequence(F.least(*ends), F.greatest(*ends))
+
+    spread = clouds.withColumn("tx", F.explode(tiles(F.col("x"), -F.col("d") * F.col("sa"))))
+    spread = spread.withColumn("ty", F.explode(tiles(F.col("y"), F.col("d") * F.col("ca"))))
+    dark = pixels.where(F.col("b8") < dark_b8).select("scene_id", "x", "y")
+    dark = dark.withColumns({"tx": F.floor(F.col("x") / tile).cast("int"), "ty": F.floor(F.col("y") / tile).cast("int")})
+    key = ["scene_id", "tx", "ty"]
+    found = dark.groupBy(*key).cogroup(spread.groupBy(*key)).applyInPandas(_shade(tile), "scene_id string, x int, y int")
+    return found.dropDuplicates()
 
 
 def preprocess(
@@ -133,10 +155,15 @@ def preprocess(
     cloud_prob: DataFrame,
     clear_below: int = 40,
     bands: Sequence[str] = BANDS,
+    start: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
-    """Cloud- and shadow-masked L2A pixels: bands NULL where not clear."""
-    joined = cloud_prob_join(pixels, scenes, cloud_prob, list(bands))
-    sh = shadow_cells(scenes, cloud_prob, pixels).withColumn("_sh", F.lit(True))
+    """Cloud- and shadow-masked L2A pixels dated in ``[start, end)``: bands NULL where not clear."""
+    joined = cloud_prob_join(pixels, scenes, cloud_prob, list(bands), start, end)
+    # Only scenes that stay need their shadows.
+    sel = imagery.select_scenes(scenes, "L2A", start, end, max_cloud=60, cloud_inclusive=True)
+    dark = imagery.pixel_rows(pixels, sel, ["b8"], start, end)
+    sh = shadow_cells(sel, between(cloud_prob, start, end), dark).withColumn("_sh", F.lit(True))
     out = joined.join(sh, ["scene_id", "x", "y"], "left")
     shadow = F.coalesce(F.col("_sh"), F.lit(False))
     clear = (F.col("probability") < clear_below) & ~shadow

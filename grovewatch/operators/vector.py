@@ -40,11 +40,9 @@ def douglas_peucker(points: np.ndarray, tolerance: float) -> np.ndarray:
         a, b = points[i], points[j]
         seg = points[i + 1 : j]
         d = b - a
-        norm = np.hypot(d[0], d[1])
-        if norm == 0:
-            dist = np.hypot(seg[:, 0] - a[0], seg[:, 1] - a[1])
-        else:
-            dist = np.abs(d[0] * (seg[:, 1] - a[1]) - d[1] * (seg[:, 0] - a[0])) / norm
+        # Distance to the segment: a point beyond an end is measured to that end.
+        along = np.clip((seg - a) @ d / max(d @ d, np.finfo(float).tiny), 0, 1)
+        dist = np.hypot(*(seg - a - along[:, None] * d).T)
         k = int(np.argmax(dist))
         if dist[k] > tolerance:
             m = i + 1 + k
@@ -65,26 +63,20 @@ def ring_simplifier(tolerance: float):
 
 def _segments_cross(p: np.ndarray) -> bool:
     """True when a closed ring (first == last) has two non-adjacent edges that meet."""
-    segs = len(p) - 1
-    for i in range(segs):
-        a, b = p[i], p[i + 1]
-        for j in range(i + 2, segs):
-            if i == 0 and j == segs - 1:
-                continue
-            c, d = p[j], p[j + 1]
-            d1 = np.cross(b - a, c - a)
-            d2 = np.cross(b - a, d - a)
-            d3 = np.cross(d - c, a - c)
-            d4 = np.cross(d - c, b - c)
-            if (d1 * d2 < 0) and (d3 * d4 < 0):
-                return True
+    a, b = p[:-1], p[1:]
+    side = lambda o, u, v: (u[..., 0] - o[..., 0]) * (v[..., 1] - o[..., 1]) - (u[..., 1] - o[..., 1]) * (v[..., 0] - o[..., 0])
+    # Each edge against all later ones but its neighbour; an edge never crosses its neighbours.
+    for i in range(len(a) - 2):
+        c, d = a[i + 2 :], b[i + 2 :]
+        if np.any((side(a[i], b[i], c) * side(a[i], b[i], d) < 0) & (side(c, d, a[i]) * side(c, d, b[i]) < 0)):
+            return True
     return False
 
 
 def simplify_ring(ring, tolerance: float = 0.001):
-    """Closed ring simplified from and to its first vertex, or the closed original.
+    """Closed ring simplified from and to its first vertex, or the closed input.
 
-    The original is kept when the result has fewer than 4 points including
+    The input is kept when the result has fewer than 4 points including
     closure or crosses itself.
     """
     pts = np.asarray([[float(v[0]), float(v[1])] for v in ring], dtype=float)

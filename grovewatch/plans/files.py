@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from grovewatch.functions import text
+from grovewatch.functions.register import crop_columns
 from grovewatch.session import output_path
 from grovewatch.sources import csvfiles, geojson
 from grovewatch.sources.tables import Tables
@@ -22,20 +23,21 @@ SERIES_INDEX_COLUMNS = ("ndvi", "ndre", "evi", "gndvi", "msavi2")
 # --- report text --------------------------------------------------------------
 
 
-def report_text(registry: DataFrame) -> DataFrame:
-    """Display strings of register metrics: separators, fixed decimals, N/A for missing values."""
+def report_text(registry: DataFrame, trees: str) -> DataFrame:
+    """Display strings of register metrics: separators, fixed decimals, N/A for missing values; ``trees`` is the tree-count column."""
     score = F.concat(F.col("quality_score").cast("bigint").cast("string"), F.lit("/100"))
     return registry.select(
         F.col("id").cast("bigint").alias("id"),
         text.fixed_with_separators(F.col("area_ha").cast("double"), 2).alias("area_text"),
-        text.fixed_with_separators(F.col("olive_tree_count").cast("bigint"), 0).alias("trees_text"),
+        text.fixed_with_separators(F.col(trees).cast("bigint"), 0).alias("trees_text"),
         F.when(F.col("quality_score").isNull(), F.lit("N/A")).otherwise(score).alias("score_text"),
     )
 
 
 def report_format(spark: SparkSession, data_dir: str) -> DataFrame:
     """Display strings for every register row."""
-    return report_text(Tables(spark, data_dir).zone_registry)
+    registry = Tables(spark, data_dir).zone_registry
+    return report_text(registry, crop_columns(registry)[1])
 
 
 # --- CSV with a preamble ---------------------------------------------------------

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from grovewatch.functions.register import crop_columns
 from grovewatch.operators import health
 from grovewatch.plans import raster, series
 from grovewatch.session import output_path
@@ -48,12 +49,11 @@ def _snapshot(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 # --- schema evolution ----------------------------------------------------------
 
-# Density and quality columns of the zone register, with their types.
+# Density and quality columns that a zone register may lack, with their types.
+# Its columns for crop area and tree count are named after the crop.
 REGISTER_METRIC_COLUMNS = (
-    ("olive_area_ha", "decimal(12,2)"),
-    ("olive_tree_count", "int"),
     ("tree_count_confidence", "string"),
-    ("olive_coverage_pct", "decimal(5,2)"),
+    ("coverage_pct", "decimal(5,2)"),
     ("density_last_updated", "date"),
     ("quality_score", "int"),
     ("quality_grade", "string"),
@@ -264,7 +264,7 @@ def zone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DENSITY_COLUMNS = ("olive_area_ha", "olive_tree_count", "tree_count_confidence")
+DENSITY_COLUMNS = ("area", "trees", "tree_count_confidence")
 QUALITY_COLUMNS = ("quality_score", "quality_grade", "quality_badge")
 
 
@@ -274,7 +274,10 @@ def update_zone_metrics(
     as_of: str = AS_OF,
     columns: tuple[str, ...] = DENSITY_COLUMNS + QUALITY_COLUMNS,
 ) -> DataFrame:
-    """Overwrite metric ``columns`` of register rows matched by name; stamp ``updated_at``."""
+    """Overwrite metric ``columns`` of register rows matched by name; stamp ``updated_at``.
+
+    ``area`` and ``trees`` stand for the register's crop columns.
+    """
     c = card.select(
         "name",
         F.lit(True).alias("_hit"),
@@ -292,15 +295,16 @@ def update_zone_metrics(
     def pick(col: str, new: str) -> Column:
         return F.when(hit, F.col(new).cast(schema[col].dataType)).otherwise(F.col(col)).alias(col)
 
+    names = dict(zip(("area", "trees"), crop_columns(registry)))
     sources = {
-        "olive_area_ha": "_area",
-        "olive_tree_count": "_trees",
+        "area": "_area",
+        "trees": "_trees",
         "tree_count_confidence": "_conf",
         "quality_score": "_score",
         "quality_grade": "_grade",
         "quality_badge": "_badge",
     }
-    replaced = {c: pick(c, sources[c]) for c in columns if c in schema.fieldNames()}
+    replaced = {names.get(c, c): pick(names.get(c, c), sources[c]) for c in columns if names.get(c, c) in schema.fieldNames()}
     stamp = F.lit(as_of).cast("timestamp")
     replaced["updated_at"] = F.when(hit, stamp).otherwise(F.col("updated_at")).alias("updated_at")
     for col, group in (("density_last_updated", DENSITY_COLUMNS), ("quality_last_updated", QUALITY_COLUMNS)):

@@ -70,7 +70,9 @@ def preprocess_stats(spark: SparkSession, data_dir: str, write: bool = True) ->
         "clear_pixels_after",
     )
     if write:
-        out.coalesce(1).write.json(output_path(spark, "preprocess_stats"))
+        path = output_path(spark, "preprocess_stats")
+        out.coalesce(1).write.json(path)
+        out = spark.read.schema(out.schema).json(path)
     return out
 
 
@@ -119,9 +121,9 @@ def periodic_composites(
     together with the list of periods that received no clear pixel.
     """
     t = Tables(spark, data_dir)
-    masked = raster.preprocess(t.pixels, t.scenes, t.cloud_prob, bands=["b4", "b8"])
+    masked = raster.preprocess(t.pixels, t.scenes, t.cloud_prob, bands=["b4", "b8"], start=start, end=end)
     s, e = F.to_date(F.lit(start)), F.to_date(F.lit(end))
-    rows = masked.where(F.col("clear") & (F.col("date") >= s) & (F.col("date") < e))
+    rows = masked.where("clear")
     k = F.floor(F.datediff("date", s) / F.lit(n)).cast("int")
     rows = rows.withColumn("_k", k)
     comp = rows.groupBy("_k", "x", "y").agg(

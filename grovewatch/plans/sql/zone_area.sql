@@ -1,8 +1,10 @@
--- Area on the WGS84 ellipsoid (a = 6378137 m, f = 1/298.257223563): for each ring the loop
--- integral of (a^2/2) q(phi) d(lambda) along straight lon/lat edges (five-point Gauss-Legendre per edge),
--- outer rings minus holes.
-WITH poly AS (
-  SELECT zone_id, area_ha, unnest(geom) AS poly, generate_subscripts(geom, 1) AS pi FROM zones
+-- Area on the WGS84 ellipsoid (a = 6378137 m, f = 1/298.257223563) with geodesic edges: latitudes become
+-- authalic ones, and each edge adds the spherical excess between it and the equator; outer rings minus holes.
+WITH shape AS (SELECT 1 / 298.257223563 AS f),
+ell AS (SELECT sqrt(f * (2 - f)) AS e FROM shape),
+pole AS (SELECT e, (1 - e * e) * (1 / (1 - e * e) - ln((1 - e) / (1 + e)) / (2 * e)) AS qp FROM ell),
+poly AS (
+  SELECT zone_id, unnest(geom) AS poly, generate_subscripts(geom, 1) AS pi FROM zones
 ),
 ring AS (
   SELECT zone_id, pi, unnest(poly) AS ring, generate_subscripts(poly, 1) AS ri FROM poly
@@ -11,15 +13,25 @@ closed AS (
   SELECT zone_id, pi, ri, CASE WHEN ring[1] = ring[len(ring)] THEN ring ELSE list_append(ring, ring[1]) END AS r
   FROM ring
 ),
-idx AS (SELECT zone_id, pi, ri, r, unnest(range(1, len(r))) AS i FROM closed),
-edges AS (
-  SELECT zone_id, pi, ri, radians(r[i][2]) AS p1, radians(r[i + 1][2]) AS p2, radians(r[i + 1][1] - r[i][1]) AS dl
-  FROM idx
+vertex AS (SELECT zone_id, pi, ri, r, unnest(range(1, len(r) + 1)) AS i FROM closed),
+authalic AS (
+  SELECT zone_id, pi, ri, i, radians(r[i][1]) AS lam, sin(radians(r[i][2])) AS s, e, qp FROM vertex, pole
+),
+half AS (
+  SELECT zone_id, pi, ri, i, lam, qp,
+    tan(asin((1 - e * e) * (s / (1 - e * e * s * s) - ln((1 - e * s) / (1 + e * s)) / (2 * e)) / qp) / 2) AS t
+  FROM authalic
+),
+edge AS (
+  SELECT zone_id, pi, ri, qp, t, lead(t) OVER w AS t2, lead(lam) OVER w - lam AS dl
+  FROM half WINDOW w AS (PARTITION BY zone_id, pi, ri ORDER BY i)
 ),
 rings AS (
-  SELECT zone_id, pi, ri, abs(sum(dl * (1.18463442528094556e-01 * (2.03403157953845000e+13 * 9.93305620009858670e-01 * (sin((p1 + (p2 - p1) * 4.69100770306680181e-02)) / (1 - 6.69437999014131646e-03 * sin((p1 + (p2 - p1) * 4.69100770306680181e-02)) * sin((p1 + (p2 - p1) * 4.69100770306680181e-02))) - 6.11103574663486615e+00 * ln((1 - 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 4.69100770306680181e-02))) / (1 + 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 4.69100770306680181e-02)))))) + 2.39314335249683263e-01 * (2.03403157953845000e+13 * 9.93305620009858670e-01 * (sin((p1 + (p2 - p1) * 2.30765344947158446e-01)) / (1 - 6.69437999014131646e-03 * sin((p1 + (p2 - p1) * 2.30765344947158446e-01)) * sin((p1 + (p2 - p1) * 2.30765344947158446e-01))) - 6.11103574663486615e+00 * ln((1 - 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 2.30765344947158446e-01))) / (1 + 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 2.30765344947158446e-01)))))) + 2.84444444444444444e-01 * (2.03403157953845000e+13 * 9.93305620009858670e-01 * (sin((p1 + (p2 - p1) * 5.00000000000000000e-01)) / (1 - 6.69437999014131646e-03 * sin((p1 + (p2 - p1) * 5.00000000000000000e-01)) * sin((p1 + (p2 - p1) * 5.00000000000000000e-01))) - 6.11103574663486615e+00 * ln((1 - 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 5.00000000000000000e-01))) / (1 + 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 5.00000000000000000e-01)))))) + 2.39314335249683263e-01 * (2.03403157953845000e+13 * 9.93305620009858670e-01 * (sin((p1 + (p2 - p1) * 7.69234655052841498e-01)) / (1 - 6.69437999014131646e-03 * sin((p1 + (p2 - p1) * 7.69234655052841498e-01)) * sin((p1 + (p2 - p1) * 7.69234655052841498e-01))) - 6.11103574663486615e+00 * ln((1 - 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 7.69234655052841498e-01))) / (1 + 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 7.69234655052841498e-01)))))) + 1.18463442528094556e-01 * (2.03403157953845000e+13 * 9.93305620009858670e-01 * (sin((p1 + (p2 - p1) * 9.53089922969331926e-01)) / (1 - 6.69437999014131646e-03 * sin((p1 + (p2 - p1) * 9.53089922969331926e-01)) * sin((p1 + (p2 - p1) * 9.53089922969331926e-01))) - 6.11103574663486615e+00 * ln((1 - 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 9.53089922969331926e-01))) / (1 + 8.18191908426214864e-02 * sin((p1 + (p2 - p1) * 9.53089922969331926e-01))))))))) AS m2 FROM edges GROUP BY zone_id, pi, ri
+  SELECT zone_id, pi, ri,
+    abs(sum(2 * atan2(tan(dl / 2) * (t + t2), 1 + t * t2))) * 6378137.0 * 6378137.0 * any_value(qp) / 2 AS m2
+  FROM edge WHERE dl IS NOT NULL GROUP BY zone_id, pi, ri
 )
 SELECT CAST(z.zone_id AS BIGINT) AS zone_id,
-  (SELECT sum(CASE WHEN ri = 1 THEN m2 ELSE -m2 END) FROM rings WHERE rings.zone_id = z.zone_id) / 1.00000000000000000e+04 AS area_ha,
+  (SELECT sum(CASE WHEN ri = 1 THEN m2 ELSE -m2 END) FROM rings WHERE rings.zone_id = z.zone_id) / 10000 AS area_ha,
   z.area_ha AS published_area_ha
 FROM zones z

@@ -1,10 +1,9 @@
 """CSV files written and read with Spark.
 
 ``read_by_header`` reads many CSV files whose headers differ (extra,
-missing or reordered columns) and aligns their fields by column name: each
-file's header line is found once, joined back to the file's data lines by
-file path, and every data line becomes a ``map<name, text>``. Lines are
-parsed on the executors; no file passes through the driver.
+missing or reordered columns) and aligns their fields by column name: files
+with the same first line are read together, and every row becomes a
+``map<name, text>``. The driver sees header lines and file names only.
 
 ``write_with_preamble`` / ``read_with_preamble`` handle CSV files that
 start with ``# key: value`` lines.
@@ -13,33 +12,47 @@ start with ``# key: value`` lines.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-IDENT = r"^[A-Za-z_][A-Za-z0-9_ ]*$"
 
+def file_headers(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, header``: the first line of every file under ``path``.
 
-def read_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path, fields map<string,string>`` for every data line of the CSV files under ``path``.
-
-    A header line is a line whose fields are all identifiers; data lines of
-    simple (unquoted) CSV are split at commas. Empty fields become null.
+    Lines of a file's first block keep their order within a task, so the
+    smallest running number marks the first one.
     """
     lines = (
         spark.read.option("recursiveFileLookup", True)
         .text(path)
-        .select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
-        .where(F.length(F.trim("line")) > 0)
+        .where((F.col("_metadata.file_block_start") == 0) & (F.length(F.trim("value")) > 0))
+        .select(F.col("_metadata.file_path").alias("file_path"), "value", F.monotonically_increasing_id().alias("_n"))
     )
-    parts = F.split(F.col("line"), ",")
-    is_header = F.forall(parts, lambda p: F.trim(p).rlike(IDENT))
-    tagged = lines.withColumn("_h", is_header)
-    headers = tagged.where("_h").groupBy("file_path").agg(F.first("line").alias("header"))
-    data = tagged.where(~F.col("_h")).join(headers, "file_path")
-    names = F.transform(F.split("header", ","), lambda p: F.trim(p))
-    values = F.transform(F.split("line", ","), lambda p: F.when(F.trim(p) != "", p))
-    return data.select("file_path", F.map_from_arrays(names, values).alias("fields"))
+    return lines.groupBy("file_path").agg(F.min_by("value", "_n").alias("header"))
+
+
+def read_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, fields map<string,string>`` for every data row of the CSV files under ``path``.
+
+    Files are grouped by their first line and each group is read as CSV with
+    these columns, so names may hold any characters and values may be quoted.
+    Empty fields are null, missing trailing fields too. A file without rows
+    gives none.
+    """
+    layouts: dict[str, list[str]] = {}
+    for row in file_headers(spark, path).collect():
+        layouts.setdefault(row["header"], []).append(unquote(row["file_path"]))
+    parts = []
+    for files in layouts.values():
+        rows = spark.read.option("header", True).option("escape", '"').csv(sorted(files))
+        named = [x for c in rows.columns for x in (F.lit(c.strip()), F.col("`" + c.replace("`", "``") + "`"))]
+        parts.append(rows.select(F.col("_metadata.file_path").alias("file_path"), F.create_map(*named).alias("fields")))
+    if not parts:
+        return spark.createDataFrame([], "file_path string, fields map<string,string>")
+    return reduce(DataFrame.unionByName, parts)
 
 
 def typed_fields(fields: Column, columns: Mapping[str, str]) -> list[Column]:

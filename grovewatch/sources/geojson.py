@@ -5,8 +5,8 @@ one row per feature. ``coordinates`` nest differently for Polygon and
 MultiPolygon, so they are read as a JSON string and parsed by type with
 ``from_json``; other geometry types are skipped.
 
-Writing builds each Feature with ``to_json`` on the executors; only the
-per-file concatenation groups rows, one group per output file.
+Writing builds each Feature with ``to_json`` on the executors and streams
+them into one collection file.
 """
 
 from __future__ import annotations
@@ -42,30 +42,30 @@ def feature_json(props: Column, geom: Column) -> Column:
     )
 
 
-def _collection_per_partition(batches):
+def _collection_lines(batches):
+    """The lines of one FeatureCollection, a feature each; only one batch is held at a time."""
     import pandas as pd
 
-    parts = [b["feature"] for b in batches]
-    if not parts:
-        return
-    feats = pd.concat(parts)
-    if len(feats):
-        body = ",".join(feats.sort_values().tolist())
-        yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[' + body + "]}"]})
+    yield pd.DataFrame({"value": ['{"type":"FeatureCollection","features":[']})
+    before = ""
+    for batch in batches:
+        if len(batch):
+            lines = [before + batch["feature"].iloc[0], *("," + f for f in batch["feature"].iloc[1:])]
+            before = ","
+            yield pd.DataFrame({"value": lines})
+    yield pd.DataFrame({"value": ["]}"]})
 
 
-def write_feature_collection(features: DataFrame, path: str, max_features: int = 50000) -> None:
-    """Features (column ``feature``) as FeatureCollection files of at most ``max_features`` each.
+def write_feature_collection(features: DataFrame, path: str, files: int = 1) -> None:
+    """Features (column ``feature``) as one FeatureCollection file, or as ``files`` of them.
 
-    Each partition becomes one complete FeatureCollection, written by its
-    own task, so no task ever holds more than ``max_features`` features;
-    a set that fits in one part gives a single file. Readers take the
-    folder as one collection.
+    Features are sorted by the cluster and then streamed line by line into
+    the file, so the writing task holds one batch whatever the size. Readers
+    take a folder of several files as one collection.
     """
-    n = features.count()
-    parts = max(1, -(-n // max_features))
-    spread = features.select("feature").repartition(parts)
-    spread.mapInPandas(_collection_per_partition, "value string").write.text(path)
+    ordered = features.select("feature").orderBy("feature")
+    parts = ordered.coalesce(1) if files == 1 else ordered.repartition(files)
+    parts.mapInPandas(_collection_lines, "value string").write.text(path)
 
 
 def write_feature_collections(features: DataFrame, file_key: str, path: str) -> None:

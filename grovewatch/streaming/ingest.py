@@ -2,11 +2,10 @@
 
 New pixel files are read as a stream. Each micro-batch:
 
-1. drops rows already seen (identical deliveries share ``ingested_at``, so
-   de-duplication on ``scene_id, x, y, ingested_at`` under a watermark on
-   ``ingested_at`` holds exactly while files arrive in delivery order);
-2. keeps L2A scenes under the cloud limit and joins cells to zones (both
+1. keeps L2A scenes under the cloud limit and joins cells to zones (both
    static tables);
+2. drops pixels counted before: their keys are stored by acquisition date, and
+   a batch reads only the dates it touches, so a delivery may be late by any time;
 3. aggregates ``sum(ndvi)``, ``count`` and ``max(ingested_at)`` per zone and
    10-day window of the acquisition date;
 4. upserts those partial sums into the composite table.
@@ -65,14 +64,34 @@ def read_state(spark: SparkSession, table_path: str, before: int | None = None)
     return spark.read.parquet(f"{table_path}/v={v}")
 
 
+PIXEL_KEY = ["scene_id", "x", "y"]
+
+
+def new_pixels(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
+    """Rows of the batch, once each, whose pixel no earlier batch has counted; stores their keys."""
+    spark = batch.sparkSession
+    rows = batch.dropDuplicates(["zone_id", *PIXEL_KEY])
+    if _committed(spark, table_path, batch_id) is not None:
+        # At most one date for each day of the archive.
+        dates = [r[0] for r in batch.select("date").distinct().collect()]
+        seen = spark.read.schema("scene_id string, x int, y int, version bigint, date date").parquet(f"{table_path}/_seen")
+        seen = seen.where((F.col("version") < batch_id) & F.col("date").isin(dates))
+        rows = rows.join(seen.select(*PIXEL_KEY), PIXEL_KEY, "left_anti")
+    keys = rows.select(*PIXEL_KEY, "date").dropDuplicates(PIXEL_KEY)
+    # A replayed batch replaces its own keys.
+    keys.write.mode("overwrite").partitionBy("date").parquet(f"{table_path}/_seen/version={batch_id}")
+    return rows
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Add one micro-batch's partial sums to the composite table as version ``batch_id``.
 
-    The version is written first and committed after, so a reader never
+    Keys and version are written first and committed after, so a reader never
     sees a half-written version; a replayed batch rewrites the same one.
     """
     spark = batch.sparkSession
-    part = batch.groupBy("zone_id", "window_start").agg(
+    batch = batch.persist()
+    part = new_pixels(batch, batch_id, table_path).groupBy("zone_id", "window_start").agg(
         F.sum("ndvi").alias("b_sum"), F.count(F.lit(1)).alias("b_n"), F.max("ingested_at").alias("b_last")
     )
     old = read_state(spark, table_path, before=batch_id)
@@ -85,6 +104,7 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     )
     merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
     spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("append").parquet(f"{table_path}/_commits")
+    batch.unpersist()
 
 
 def composite_stream(
@@ -94,17 +114,16 @@ def composite_stream(
     max_cloud: float = 30,
     origin: str = "2019-01-01",
     days: int = 10,
-    dedupe_delay: str = "7 days",
 ) -> DataFrame:
-    """The per-row stream feeding the upsert: ``zone_id, window_start, ndvi, ingested_at``."""
+    """The per-row stream feeding the upsert: pixel key and date, ``zone_id, window_start, ndvi, ingested_at``."""
     sel = imagery.scene_keys(imagery.select_scenes(scenes, "L2A", max_cloud=max_cloud))
     px = (
-        pixels_stream.withWatermark("ingested_at", dedupe_delay)
-        .dropDuplicates(["scene_id", "x", "y", "ingested_at"])
-        .join(sel, "scene_id", "left_semi")
+        pixels_stream.join(sel, "scene_id", "left_semi")
         .join(zone_cells.select(F.col("zone_id").cast("bigint").alias("zone_id"), "x", "y"), ["x", "y"])
     )
     return px.select(
+        *PIXEL_KEY,
+        "date",
         "zone_id",
         window_start("date", origin, days).alias("window_start"),
         INDEX_FUNCTIONS["NDVI"](1.0).alias("ndvi"),
@@ -119,7 +138,7 @@ def run_ingest(
     zone_cells: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     days: int = 10,
 ) -> DataFrame:
     """Ingest every available delivery under ``source_path`` and stop; return the composites.

@@ -28,7 +28,7 @@ def test_nearest_axis_value_matches_brute_force(spark):
     axis = sorted({round(rnd.uniform(36.0, 41.0), 2) for _ in range(60)})
     # An irregular axis, plus points outside its range and exactly between two values.
     points = [rnd.uniform(35.0, 42.0) for _ in range(200)] + [(axis[3] + axis[4]) / 2]
-    grid = spark.createDataFrame([(v,) for v in axis], "latitude double")
+    grid = spark.createDataFrame([(axis,)], "latitude array<double>")
     pts = spark.createDataFrame(list(enumerate(points)), "zone_id long, lat double")
     got = {r["zone_id"]: r["nearest"] for r in weather._nearest_on_axis(pts, "zone_id", "lat", grid, "latitude").collect()}
     for i, p in enumerate(points):
@@ -79,7 +79,7 @@ def test_split_is_exact_per_label_and_fixed_by_seed(spark):
 
 
 def test_split_by_parcel_keeps_parcels_whole(spark):
-    rows = [("Olive" if p % 3 else "Bare", p, c, 0) for p in range(50) for c in range(4)]
+    rows = [("Orchard" if p % 3 else "Bare", p, c, 0) for p in range(50) for c in range(4)]
     df = spark.createDataFrame(rows, "label string, parcel_id long, x int, y int")
     flagged = landcover.stratified_flags(df, "label", ["parcel_id"], 0.2, 42)
     sides = flagged.groupBy("parcel_id").agg(F.count_distinct("is_test").alias("s"))
@@ -87,9 +87,9 @@ def test_split_by_parcel_keeps_parcels_whole(spark):
 
 
 def test_clean_label(spark):
-    df = spark.createDataFrame([(" oLIVE ",), (None,), ("URBAN",)], "c string")
+    df = spark.createDataFrame([(" oRCHARD ",), (None,), ("URBAN",)], "c string")
     got = [r[0] for r in df.select(landcover.clean_label(F.col("c"))).collect()]
-    assert got == ["Olive", "Unknown", "Urban"]
+    assert got == ["Orchard", "Unknown", "Urban"]
 
 
 # --- warehouse upserts --------------------------------------------------------------
@@ -197,7 +197,7 @@ def test_production_csv_finds_renamed_column(spark):
 def test_kml_reader_skips_short_rings_and_parses_props(spark):
     # A made-up survey file: a polygon with altitude, a two-vertex ring and a point.
     kml = """<?xml version="1.0" encoding="UTF-8"?><kml><Document>
-    <Placemark id="1"><name>P1</name><description>class=Olive, plot = A, x=a=b, junk, class= Vineyard </description>
+    <Placemark id="1"><name>P1</name><description>class=Orchard, plot = A, x=a=b, junk, class= Vineyard </description>
       <Polygon><outerBoundaryIs><LinearRing><coordinates>26.1,39.1,5 26.2,39.1,5 26.2,39.2,5 26.1,39.1,5</coordinates></LinearRing></outerBoundaryIs></Polygon></Placemark>
     <Placemark id="2"><Polygon><outerBoundaryIs><LinearRing><coordinates>26.1,39.1 26.2,39.1</coordinates></LinearRing></outerBoundaryIs></Polygon></Placemark>
     <Placemark id="3"><name>pt</name><Point><coordinates>26.1,39.1</coordinates></Point></Placemark>
@@ -239,7 +239,7 @@ def test_series_documents_round_trip(spark):
 def test_schema_evolution_adds_typed_columns_once(spark):
     reg = spark.createDataFrame([(1, "Alpha", 5)], "id long, name string, quality_score int")
     once = load.add_missing_columns(reg)
-    assert once.schema["olive_area_ha"].dataType.simpleString() == "decimal(12,2)"
+    assert once.schema["coverage_pct"].dataType.simpleString() == "decimal(5,2)"
     assert once.schema["quality_last_updated"].dataType.simpleString() == "date"
     assert once.first()["quality_score"] == 5
     assert load.add_missing_columns(once).columns == once.columns
@@ -248,8 +248,8 @@ def test_schema_evolution_adds_typed_columns_once(spark):
 def test_metric_update_stamps_matched_zones_only(spark):
     reg = load.add_missing_columns(
         spark.createDataFrame(
-            [(1, "Alpha", dt.datetime(2024, 1, 1)), (2, "Beta", dt.datetime(2024, 1, 1))],
-            "id long, name string, updated_at timestamp",
+            [(1, "Alpha", None, None, dt.datetime(2024, 1, 1)), (2, "Beta", None, None, dt.datetime(2024, 1, 1))],
+            "id long, name string, orchard_area_ha decimal(12,2), orchard_tree_count int, updated_at timestamp",
         )
     )
     card = spark.createDataFrame(
@@ -258,9 +258,9 @@ def test_metric_update_stamps_matched_zones_only(spark):
     )
     got = {r["name"]: r for r in load.update_zone_metrics(reg, card, as_of="2024-11-01 00:00:00").collect()}
     a, b = got["Alpha"], got["Beta"]
-    assert float(a["olive_area_ha"]) == 12.5 and a["olive_tree_count"] == 3400 and a["quality_badge"] == "Excellent"
+    assert float(a["orchard_area_ha"]) == 12.5 and a["orchard_tree_count"] == 3400 and a["quality_badge"] == "Excellent"
     assert a["density_last_updated"] == dt.date(2024, 11, 1) and a["quality_last_updated"] == dt.date(2024, 11, 1)
-    assert b["olive_area_ha"] is None and b["updated_at"] == dt.datetime(2024, 1, 1)
+    assert b["orchard_area_ha"] is None and b["updated_at"] == dt.datetime(2024, 1, 1)
 
 
 def test_warehouse_load_reruns_to_the_same_tables(spark):

@@ -28,11 +28,13 @@ def test_douglas_peucker_keeps_ends_and_stays_within_tolerance(pts, tol):
     idx = np.nonzero(keep)[0]
     for a, b in zip(idx[:-1], idx[1:]):
         for k in range(a + 1, b):
-            # Every dropped point lies within the tolerance of the line through its kept neighbours.
-            d = p[b] - p[a]
-            norm = np.hypot(*d)
-            dist = np.hypot(*(p[k] - p[a])) if norm == 0 else abs(d[0] * (p[k][1] - p[a][1]) - d[1] * (p[k][0] - p[a][0])) / norm
-            assert dist <= tol + 1e-9
+            # Every dropped point lies within the tolerance of the segment between its kept neighbours.
+            assert _dist_to_segment(p[k], p[a], p[b]) <= tol + 1e-9
+
+
+def test_a_spike_beyond_the_end_of_a_segment_stays():
+    spike = np.array([[0.0, 0.0], [1.5, 0.0], [1.0, 0.0]])
+    assert vector.douglas_peucker(spike, 0.001).all()
 
 
 def test_simplify_keeps_a_ring_that_would_collapse():
