@@ -10,8 +10,9 @@ never NaN or an error.
 
 from __future__ import annotations
 
+import ast
 import warnings
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,12 +67,30 @@ INDEX_FUNCTIONS: dict[str, Callable[[float], Column]] = {
 DEFAULT_INDICES = ("NDVI", "NDRE", "EVI", "GNDVI", "MSAVI2")
 
 
-def index_column(name: str, scale: float = 1.0) -> Column:
-    """A registered index by name, or a band formula such as ``"b8/b3 - 1"``."""
-    fn = INDEX_FUNCTIONS.get(name.upper())
-    if fn is not None:
-        return fn(scale)
-    return F.expr(name)
+BANDS = frozenset(["b2", "b3", "b4", "b5", "b6", "b7", "b8", "b8a", "b11", "b12"])
+
+
+def band_formula(formula: str, bands: Mapping[str, str]) -> Column:
+    """An expression such as ``"(NIR / GREEN) - 1"`` over bands as doubles.
+
+    A formula holds numbers, variables, + - * / and parentheses; ``bands``
+    names the band of each variable. Anything else is an error. A null band
+    or a zero denominator gives null.
+    """
+    steps = {ast.Add: lambda a, b: a + b, ast.Sub: lambda a, b: a - b, ast.Mult: lambda a, b: a * b, ast.Div: F.try_divide}
+
+    def column(node: ast.expr) -> Column:
+        if isinstance(node, ast.BinOp) and type(node.op) in steps:
+            return steps[type(node.op)](column(node.left), column(node.right))
+        if isinstance(node, ast.UnaryOp) and isinstance(node.op, ast.USub):
+            return -column(node.operand)
+        if isinstance(node, ast.Constant) and type(node.value) in (int, float):
+            return F.lit(float(node.value))
+        if isinstance(node, ast.Name) and bands.get(node.id) in BANDS:
+            return band(bands[node.id])
+        raise ValueError(f"{ast.unparse(node)!r} in {formula!r} is no number, known band or operation")
+
+    return column(ast.parse(formula.strip(), mode="eval").body)
 
 
 def add_indices(

@@ -28,13 +28,6 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 
 
-def first_ring_geom(geom: Column | str) -> Column:
-    """Geometry holding only the first ring of the first polygon, lon/lat only."""
-    geom = F.col(geom) if isinstance(geom, str) else geom
-    ring = F.transform(F.element_at(F.element_at(geom, 1), 1), lambda v: F.slice(v, 1, 2))
-    return F.array(F.array(ring))
-
-
 def zone_rings(zones: DataFrame, id_col: str = "zone_id", geom_col: str = "geom") -> DataFrame:
     """One row per ring: ``zone_id, poly_idx, ring_idx, ring``."""
     polys = zones.select(

@@ -10,9 +10,9 @@ exchange.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grovewatch.functions.spectral import INDEX_FUNCTIONS
@@ -130,18 +130,22 @@ def zonal_index_series(
     start: str | None = None,
     end: str | None = None,
     scale: float = 1.0,
+    formulas: Mapping[str, Column] | None = None,
+    formula_bands: Sequence[str] = (),
 ) -> DataFrame:
     """Per zone, scene and index: the reduction of the index over the zone's cells.
 
     Returns ``zone_id, scene_id, date, index_name, value``; only groups with
     at least one non-null value appear. All indices are reduced in a single
     aggregation and unpivoted afterwards, so the pixel table is read once.
-    ``scene_zone`` optionally restricts which scenes count for which zone.
+    ``scene_zone`` optionally restricts which scenes count for which zone;
+    ``formulas`` adds named expressions over ``formula_bands``.
     """
     if reducer not in REDUCERS:
         raise ValueError(f"unknown reducer {reducer!r}; expected one of {REDUCERS}")
-    names = [i.upper() for i in indices]
-    px = pixel_rows(pixels, scenes, ["date", *index_bands(names)], start, end)
+    values = {i.upper(): INDEX_FUNCTIONS[i.upper()](scale) for i in indices} | dict(formulas or {})
+    px = pixel_rows(pixels, scenes, ["date", *index_bands(indices), *formula_bands], start, end)
+    names = list(values)
     joined = px.join(zone_cells, ["x", "y"])
     if scene_zone is not None:
         pairs = bounded_broadcast(scene_zone.select("scene_id", "zone_id"), BROADCAST_SCENE_LIMIT)
@@ -149,7 +153,7 @@ def zonal_index_series(
     # Repeated pixel rows count once.
     joined = joined.dropDuplicates(["zone_id", "scene_id", "x", "y"])
     with_idx = joined.select(
-        "zone_id", "scene_id", "date", *[INDEX_FUNCTIONS[n](scale).alias(n) for n in names]
+        "zone_id", "scene_id", "date", *[v.alias(n) for n, v in values.items()]
     )
     agg = with_idx.groupBy("zone_id", "scene_id").agg(
         F.first("date").alias("date"), *[_reduce(n, reducer).alias(n) for n in names]

@@ -128,6 +128,7 @@ DOC = T.StructType(
     [
         T.StructField("province_id", T.LongType()),
         T.StructField("province_name", T.StringType()),
+        T.StructField("province", T.StringType()),
         T.StructField(
             "indices",
             T.MapType(
@@ -136,6 +137,7 @@ DOC = T.StructType(
                     [
                         T.StructField("time_series", T.ArrayType(POINT)),
                         T.StructField("phenology_by_year", T.MapType(T.StringType(), RECORD)),
+                        T.StructField("phenology", RECORD),
                     ]
                 ),
             ),
@@ -148,6 +150,20 @@ def iso(c: Column) -> Column:
     return F.date_format(c, "yyyy-MM-dd")
 
 
+def season_record() -> Column:
+    """The season columns as a document stores them: ISO dates and plain numbers."""
+    return F.struct(
+        iso(F.col("greenup_date")).alias("greenup_date"),
+        iso(F.col("peak_date")).alias("peak_date"),
+        F.col("peak_value").cast("double").alias("peak_value"),
+        iso(F.col("senescence_date")).alias("senescence_date"),
+        F.col("season_length_days").cast("int").alias("season_length_days"),
+        F.col("integral_auc").cast("double").alias("integral_auc"),
+        F.col("min_value").cast("double").alias("min_value"),
+        F.col("max_value").cast("double").alias("max_value"),
+    )
+
+
 def series_documents(
     series_long: DataFrame, seasons: DataFrame, zones: DataFrame, stats: DataFrame | None = None
 ) -> DataFrame:
@@ -166,18 +182,8 @@ def series_documents(
             "time_series"
         )
     )
-    rec = F.struct(
-        iso(F.col("greenup_date")).alias("greenup_date"),
-        iso(F.col("peak_date")).alias("peak_date"),
-        F.col("peak_value").cast("double").alias("peak_value"),
-        iso(F.col("senescence_date")).alias("senescence_date"),
-        F.col("season_length_days").cast("int").alias("season_length_days"),
-        F.col("integral_auc").cast("double").alias("integral_auc"),
-        F.col("min_value").cast("double").alias("min_value"),
-        F.col("max_value").cast("double").alias("max_value"),
-    )
     ph = seasons.groupBy("province_id", "index_name").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("year").cast("string"), rec))).alias("phenology_by_year")
+        F.map_from_entries(F.collect_list(F.struct(F.col("year").cast("string"), season_record()))).alias("phenology_by_year")
     )
     per_index = ts.join(ph, ["province_id", "index_name"], "full_outer")
     parts = ["time_series", "phenology_by_year"]
@@ -214,16 +220,7 @@ def season_documents(series_long: DataFrame, records: DataFrame, zones: DataFram
     rec = records.select(
         "province_id",
         "index_name",
-        F.struct(
-            iso(F.col("greenup_date")).alias("greenup_date"),
-            iso(F.col("peak_date")).alias("peak_date"),
-            F.col("peak_value").cast("double").alias("peak_value"),
-            iso(F.col("senescence_date")).alias("senescence_date"),
-            F.col("season_length_days").cast("int").alias("season_length_days"),
-            F.col("integral_auc").cast("double").alias("integral_auc"),
-            F.col("min_value").cast("double").alias("min_value"),
-            F.col("max_value").cast("double").alias("max_value"),
-        ).alias("phenology"),
+        season_record().alias("phenology"),
     )
     per_index = ts.join(rec, ["province_id", "index_name"], "left")
     docs = per_index.groupBy("province_id").agg(
@@ -235,48 +232,52 @@ def season_documents(series_long: DataFrame, records: DataFrame, zones: DataFram
     )
 
 
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """One row per zone and index of every document under ``path``: ``province_id, province_name, index_name, doc``.
+
+    Documents may be indented or on one line, several in one file. The name is
+    the document's, else that of the file or folder up to ``_timeseries.json``.
+    """
+    raw = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    # A new document begins where a line begins with a brace; inner ones are indented.
+    each = raw.select(F.col("_metadata.file_path").alias("_path"), F.explode(F.split(F.trim("value"), r"\n(?=\{)")).alias("value"))
+    whole, slug = (F.regexp_extract("_path", x, 1) for x in (r"([^/=]+)_timeseries\.json", r"slug=([^/]+)/"))
+    stem = F.regexp_extract("_path", r"([^/]+?)(?:\.[^./]*)?$", 1)
+    named = F.url_decode(F.coalesce(F.nullif(whole, F.lit("")), F.nullif(slug, F.lit("")), stem))
+    parsed = each.select(named.alias("_name"), F.from_json("value", DOC).alias("d"))
+    return parsed.select("d.province_id", F.coalesce("d.province_name", "d.province", "_name").alias("province_name"), F.explode("d.indices").alias("index_name", "doc"))
+
+
+def season_rows(documents: DataFrame) -> DataFrame:
+    """Season records of ``read_documents`` in both layouts: yearly with a record for each year, single with one."""
+    keys = ["province_id", "province_name", "index_name"]
+    yearly = documents.select(F.lit("yearly").alias("layout"), *keys, F.explode("doc.phenology_by_year").alias("_year", "r"))
+    single = documents.where(F.col("doc.phenology").isNotNull()).select(
+        F.lit("single").alias("layout"), *keys, F.left("doc.phenology.peak_date", F.lit(4)).alias("_year"), F.col("doc.phenology").alias("r")
+    )
+    dates = [F.to_date(f"r.{c}").alias(c) for c in ("greenup_date", "peak_date")]
+    rest = ["r.season_length_days", "r.integral_auc", "r.min_value", "r.max_value"]
+    return yearly.unionByName(single).select(
+        "layout", *keys, F.col("_year").cast("int").alias("year"), *dates, "r.peak_value", F.to_date("r.senescence_date").alias("senescence_date"), *rest
+    )
+
+
+def read_season_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every season record of the documents under ``path``, equal ones of different documents too."""
+    return season_rows(read_documents(spark, path)).drop("province_id")
+
+
 def read_series_documents(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(series, seasons)`` flattened from every document under ``path``.
 
     series: ``province_id, province_name, index_name, date, value, value_smoothed``;
-    seasons: one row per zone, index and year. The zone name comes from the
-    document, else from the file or folder name.
+    seasons: one row per zone, index and year.
     """
-    raw = spark.read.schema(DOC).option("recursiveFileLookup", True).json(path).withColumn(
-        "_path", F.col("_metadata.file_path")
-    )
-    from_path = F.url_decode(
-        F.nullif(F.regexp_extract("_path", r"/(?:slug=)?([^/=]+?)(?:_timeseries\.json)?/[^/]*$", 1), F.lit(""))
-    )
-    named = raw.withColumn("province_name", F.coalesce("province_name", text.slug_title(from_path)))
-    per_index = named.select("province_id", "province_name", F.explode("indices").alias("index_name", "doc"))
-    series = per_index.select(
-        "province_id", "province_name", "index_name", F.explode("doc.time_series").alias("p")
-    ).select(
-        "province_id",
-        "province_name",
-        "index_name",
-        F.to_date("p.date").alias("date"),
-        F.col("p.value").alias("value"),
-        F.col("p.value_smoothed").alias("value_smoothed"),
-    )
-    seasons = per_index.select(
-        "province_id", "province_name", "index_name", F.explode("doc.phenology_by_year").alias("year", "r")
-    ).select(
-        "province_id",
-        "province_name",
-        "index_name",
-        F.col("year").cast("int").alias("year"),
-        F.to_date("r.greenup_date").alias("greenup_date"),
-        F.to_date("r.peak_date").alias("peak_date"),
-        F.col("r.peak_value").alias("peak_value"),
-        F.to_date("r.senescence_date").alias("senescence_date"),
-        F.col("r.season_length_days").alias("season_length_days"),
-        F.col("r.integral_auc").alias("integral_auc"),
-        F.col("r.min_value").alias("min_value"),
-        F.col("r.max_value").alias("max_value"),
+    documents = read_documents(spark, path)
+    series = documents.select("province_id", "province_name", "index_name", F.explode("doc.time_series").alias("p")).select(
+        "province_id", "province_name", "index_name", F.to_date("p.date").alias("date"), "p.value", "p.value_smoothed"
     )
-    return series, seasons
+    return series, season_rows(documents).drop("layout")
 
 
 def store_series_long(store: DataFrame) -> DataFrame:

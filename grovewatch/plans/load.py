@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from grovewatch.functions.register import crop_columns
 from grovewatch.operators import health
+from grovewatch.operators import series as series_ops
 from grovewatch.plans import raster, series
-from grovewatch.session import output_path
+from grovewatch.session import cut_lineage, output_path
 from grovewatch.sources.tables import Tables
 
 AS_OF = "2024-11-01 00:00:00"
@@ -232,6 +233,36 @@ def phenology_upsert(spark: SparkSession, data_dir: str, write: bool = True) ->
     return _snapshot(spark, out, "phenology_store") if write else out
 
 
+def replace_zone_seasons(store: DataFrame, new: DataFrame, zone_id: int) -> DataFrame:
+    """The season table with all rows of one zone replaced; unchanged if there is no new record."""
+    old = store.select(F.col("province_id").cast("bigint").alias("province_id"), *[F.col(c) for c in PHENOLOGY_COLUMNS[1:]])
+    if new.isEmpty():
+        return old
+    return old.where(F.col("province_id") != zone_id).unionByName(new.select(*PHENOLOGY_COLUMNS))
+
+
+def zone_retry(spark: SparkSession, data_dir: str, zone_name: str | None = None, output: str | None = None) -> DataFrame:
+    """Rerun the production for one zone and put its season records in place of the stored ones.
+
+    Without a name the zone registered last, of the largest id, is retried.
+    Under ``output``, a folder that doesn't exist yet, it writes the zone's
+    series document and no other, the new ``phenology_store`` and a
+    ``retry_status`` of success or failure. A run without records is a failure and
+    leaves the table as it was.
+    """
+    t = Tables(spark, data_dir)
+    zones = t.zones.select("zone_id", "name") if zone_name is None else series.named_zone(t.zones, zone_name)
+    zone = zones.orderBy(F.desc("zone_id")).first()
+    base = output or output_path(spark, "zone_retry")
+    daily = series.season_zone_series(spark, data_dir, zone_name=zone["name"], output=base)
+    records = series_ops.phenology_by_year(daily.where(F.col("zone_id") == zone["zone_id"]), ["zone_id", "index_name"], tuple(range(2019, 2025)))
+    new = cut_lineage(season_record_columns(records.where(F.col("peak_date").isNotNull()).withColumnRenamed("zone_id", "province_id")))
+    outcome = [(zone["name"], "failure" if new.isEmpty() else "success")]
+    spark.createDataFrame(outcome, "zone_name string, status string").write.parquet(f"{base}/retry_status")
+    replace_zone_seasons(t.phenology_store, new, zone["zone_id"]).write.parquet(f"{base}/phenology_store")
+    return spark.read.parquet(f"{base}/phenology_store")
+
+
 # --- scorecard and register metrics ----------------------------------------------
 
 
@@ -327,13 +358,14 @@ def zone_metrics_update(spark: SparkSession, data_dir: str, write: bool = True)
 # --- the whole load -------------------------------------------------------------
 
 
-def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load zones, stored series and seasons, and quality metrics into a new warehouse snapshot.
+def warehouse_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load zones, stored series and seasons, and density and quality metrics into a new warehouse snapshot.
 
     Steps: register new zone names; carry the stored daily series of
     registered zones; carry the stored seasons with their day-of-year,
     minimum and maximum columns filled where they can be derived; write the
-    latest quality score of each zone into the register. Returns the row
+    density and latest quality score of each zone into the register. The tables
+    go to ``output``, a folder that doesn't exist yet. Returns the row
     count and location of each table written. Rerunning on the same inputs
     writes the same tables.
     """
@@ -354,17 +386,11 @@ def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "senescence_doy": F.coalesce(F.col("senescence_doy"), F.dayofyear("senescence_date")).cast("int"),
     }
     seasons = stored.select(*[doy[c].alias(c) if c in doy else F.col(c) for c in PHENOLOGY_COLUMNS])
-    quality = latest_quality(t.phenology_store).join(
-        registry.select(F.col("id").cast("bigint").alias("zone_id"), "name"), "zone_id"
-    )
-    card = quality.select(
-        "name", *[F.lit(None).alias(c) for c in ("grove_ha", "tree_count", "confidence")],
-        "quality_score", "quality_grade", "quality_badge",
-    )
-    reg_out = update_zone_metrics(registry, card, columns=QUALITY_COLUMNS)
+    reg_out = update_zone_metrics(registry, zone_scorecard(spark, data_dir))
+    base = output or output_path(spark, "warehouse")
     written = {}
     for name, df in (("zone_registry", reg_out), ("series_store", store), ("phenology_store", seasons)):
-        path = output_path(spark, f"load_{name}")
+        path = f"{base}/{name}.parquet"
         df.write.parquet(path)
         written[name] = (path, spark.read.parquet(path))
     parts = [

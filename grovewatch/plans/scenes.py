@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from grovewatch.operators import imagery
 from grovewatch.session import output_path
-from grovewatch.sources.tables import Tables
+from grovewatch.sources.tables import BANDS, Tables
 
 SCENE_COLUMNS = ("scene_id", "tile", "ts", "date", "cloud_pct", "sun_azimuth", "sun_zenith")
 
@@ -98,7 +96,32 @@ def collection_stats(
     return out
 
 
-def summary_to_json(row) -> str:
-    """Render one summary row as a JSON document with ISO times."""
-    d = row.asDict(recursive=True)
-    return json.dumps(d, default=str, ensure_ascii=False)
+def delivery_audit(spark: SparkSession, data_dir: str, revisit_days: int = 5) -> DataFrame:
+    """Per tile and month of L2A deliveries: missed passes, absent and empty cells, missing cloud layers, longest delay.
+
+    A tile is due every ``revisit_days`` between two of its acquisitions. Its
+    cells are all that any scene ever delivered. Repeated rows count once.
+    """
+    t = Tables(spark, data_dir)
+    scenes = t.scenes.where(F.col("product") == "L2A").dropDuplicates(["scene_id"]).select("scene_id", "tile", "date", "ts", "cloud_pct")
+    day = Window.partitionBy("tile").orderBy("date")
+    gaps = scenes.select("tile", "date").distinct().withColumn("next", F.lead("date").over(day)).where(F.datediff("next", "date") > revisit_days)
+    due = F.sequence(F.date_add("date", revisit_days), F.date_sub("next", 1), F.expr(f"interval {revisit_days} days"))
+    missed = gaps.select("tile", F.explode(due).alias("date")).groupBy("tile", F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n_missed"))
+    empty = F.least(*[F.col(b).isNull() for b in BANDS])
+    pixels = t.pixels.select("scene_id", "x", "y", "ingested_at", empty.alias("empty")).join(scenes.select("scene_id", "tile"), "scene_id")
+    pixels = pixels.dropDuplicates(["scene_id", "x", "y"])
+    by_scene = pixels.groupBy("scene_id").agg(F.count(F.lit(1)).alias("cells"), F.count_if("empty").alias("empty"), F.max("ingested_at").alias("last"))
+    by_tile = pixels.select("tile", "x", "y").distinct().groupBy("tile").agg(F.count(F.lit(1)).alias("all_cells"))
+    layers = t.cloud_prob.select("scene_id").distinct().withColumn("layer", F.lit(True))
+    rows = scenes.join(by_scene, "scene_id", "left").join(by_tile, "tile", "left").join(layers, "scene_id", "left")
+    delay = (F.unix_micros("last") - F.unix_micros("ts")) / 86_400_000_000
+    months = rows.groupBy("tile", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_scenes"),
+        F.sum(F.coalesce("all_cells", F.lit(0)) - F.coalesce("cells", F.lit(0))).alias("n_absent_cells"),
+        F.sum(F.coalesce("empty", F.lit(0))).alias("n_empty_cells"),
+        F.count_if((F.col("cloud_pct") <= 60) & F.col("layer").isNull()).alias("n_no_cloud_layer"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    counts = ("n_scenes", "n_missed", "n_absent_cells", "n_empty_cells", "n_no_cloud_layer")
+    return months.join(missed, ["tile", "month"], "full_outer").select("tile", "month", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "max_delay_days")

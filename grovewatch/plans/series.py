@@ -6,12 +6,13 @@ parameters defaulting to the production settings, and returns a DataFrame.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import warnings
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovewatch.functions.spectral import INDEX_FUNCTIONS
+from grovewatch.functions.spectral import INDEX_FUNCTIONS, band_formula
 from grovewatch.operators import geometry, imagery, series
 from grovewatch.plans import files
 from grovewatch.session import cut_lineage, output_path
@@ -62,6 +63,32 @@ def zonal_series(spark: SparkSession, data_dir: str, reducer: str = "mean") -> D
     )
 
 
+#: Normalised moisture and green chlorophyll indices as band formulas: name -> (formula, band of each variable).
+REQUESTED_FORMULAS = {
+    "GCVI": ("(NIR / GREEN) - 1", {"NIR": "b8", "GREEN": "b3"}),
+    "NDMI": ("(NIR - SWIR) / (NIR + SWIR)", {"NIR": "b8", "SWIR": "b11"}),
+}
+
+
+def index_request(
+    spark: SparkSession,
+    data_dir: str,
+    names: Sequence[str] = ("NDVI",),
+    formulas: Mapping[str, tuple[str, Mapping[str, str]]] = REQUESTED_FORMULAS,
+) -> DataFrame:
+    """Zonal means of indices given by name or as formulas over bands; unknown names are skipped with a warning."""
+    own = {n: band_formula(f, bands) for n, (f, bands) in formulas.items()}
+    known = [n.upper() for n in names if n.upper() in INDEX_FUNCTIONS]
+    for n in names:
+        if n.upper() not in INDEX_FUNCTIONS:
+            warnings.warn(f"unknown index {n!r} skipped", stacklevel=2)
+    t = Tables(spark, data_dir)
+    needed = sorted({b for _, bands in formulas.values() for b in bands.values()})
+    scenes, cells = imagery.select_scenes(t.scenes, "L2A"), geometry.zone_cells(t.zones)
+    out = imagery.zonal_index_series(t.pixels, scenes, cells, known, formulas=own, formula_bands=needed)
+    return out.select(F.col("zone_id").cast("bigint").alias("zone_id"), "scene_id", "date", "index_name", "value")
+
+
 def daily_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone and date, the plain mean of that date's scene NDVI means."""
     t = Tables(spark, data_dir)
@@ -132,6 +159,15 @@ def seasonal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- production and library runs ------------------------------------------
 
 
+def named_zone(zones: DataFrame, name: str) -> DataFrame:
+    """The zones of exactly that name; an error lists the known names."""
+    found = zones.where(F.col("name") == name)
+    if found.isEmpty():
+        known = sorted(r[0] for r in zones.select("name").distinct().limit(1000).collect())
+        raise ValueError(f"unknown zone {name!r}; known are {known}")
+    return found
+
+
 def raw_zone_points(
     spark: SparkSession,
     data_dir: str,
@@ -141,13 +177,14 @@ def raw_zone_points(
     max_cloud: float,
     min_points: int,
     per_zone_scenes: bool,
+    zone_name: str | None = None,
 ) -> DataFrame:
     """Scene-level zonal means ``zone_id, index_name, scene_id, date, value``.
 
     Series with fewer than ``min_points`` scene observations are dropped.
     """
     t = Tables(spark, data_dir)
-    zones = t.zones
+    zones = t.zones if zone_name is None else named_zone(t.zones, zone_name)
     scenes = imagery.select_scenes(t.scenes, "L2A", start, end, max_cloud)
     scene_zone = imagery.scenes_over_zones(scenes, zones) if per_zone_scenes else None
     cells = geometry.zone_cells(zones)
@@ -168,10 +205,12 @@ def season_zone_series(
     min_points: int = 10,
     years: Sequence[int] = tuple(range(2019, 2025)),
     write: bool = True,
+    zone_name: str | None = None,
+    output: str | None = None,
 ) -> DataFrame:
-    """Production run: daily gap-filled and smoothed series per zone and index.
+    """Production run: daily gap-filled and smoothed series per zone and index, of all zones or of ``zone_name``.
 
-    With ``write`` the run also stores, under the shared output folder, the
+    With ``write`` the run also stores, under ``output``, a folder that doesn't exist yet, the
     yearly season records (1 April to 31 October, 20 rows at least), the
     series stats per zone and index, one JSON document per zone (series,
     seasons and stats) and a status row per zone (processed or skipped,
@@ -180,7 +219,7 @@ def season_zone_series(
     and checkpointed for all of these outputs; the daily series built from
     them is cached only while the outputs are written.
     """
-    raw = raw_zone_points(spark, data_dir, indices, start, end, max_cloud, 0, True)
+    raw = raw_zone_points(spark, data_dir, indices, start, end, max_cloud, 0, True, zone_name)
     keys = ["zone_id", "index_name"]
     if write:
         raw = cut_lineage(raw)
@@ -205,7 +244,10 @@ def season_zone_series(
     status = status.withColumn(
         "status", F.when(F.col("n_indices_processed") > 0, "processed").otherwise("skipped")
     )
-    base = output_path(spark, "season_zone_run")
+    if zone_name is not None:
+        zones = zones.where(F.col("province_name") == zone_name)
+        status = status.where(F.col("province_name") == zone_name)
+    base = output or output_path(spark, "season_zone_run")
     records.write.parquet(f"{base}/seasons")
     stats.write.parquet(f"{base}/stats")
     status.write.parquet(f"{base}/status")
@@ -222,21 +264,13 @@ def season_zone_series(
 
 
 def season_zone_records(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = tuple(range(2019, 2025))
+    spark: SparkSession, data_dir: str, years: Sequence[int] = tuple(range(2019, 2025)), zone_name: str | None = None
 ) -> DataFrame:
-    """Yearly season records of the production run's smoothed series."""
-    sm = season_zone_series(spark, data_dir, write=False)
+    """Yearly season records of the production run's smoothed series, of all zones or of ``zone_name``."""
+    sm = season_zone_series(spark, data_dir, write=False, zone_name=zone_name)
     return series.phenology_by_year(sm, ["zone_id", "index_name"], years)
 
 
-def season_zone_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone and index of the production run: counts, range and smoothed stats."""
-    raw = raw_zone_points(spark, data_dir, PRODUCTION_INDICES, "2019-04-01", "2024-10-31", 30, 10, True)
-    sm = series.fill_and_smooth(raw.select("zone_id", "index_name", "date", "value"),
-                                ["zone_id", "index_name"])
-    return series.series_stats(raw, sm, ["zone_id", "index_name"])
-
-
 def zone_index_series(spark: SparkSession, data_dir: str, max_cloud: float = 20, write: bool = True) -> DataFrame:
     """Library run: one whole-series season record per zone and index.
 
@@ -267,15 +301,6 @@ def zone_index_series(spark: SparkSession, data_dir: str, max_cloud: float = 20,
     return spark.read.parquet(f"{base}/seasons")
 
 
-def zone_index_daily(spark: SparkSession, data_dir: str, max_cloud: float = 20) -> DataFrame:
-    """Library run's daily series with the raw daily value joined by date."""
-    raw = raw_zone_points(spark, data_dir, LIBRARY_INDICES, None, None, max_cloud, 5, False)
-    keys = ["zone_id", "index_name"]
-    sm = series.fill_and_smooth(raw.select(*keys, "date", "value"), keys)
-    raw_daily = raw.groupBy(*keys, "date").agg(F.avg("value").alias("value_raw"))
-    return sm.join(raw_daily, [*keys, "date"], "left")
-
-
 def spectral_indices(spark: SparkSession, data_dir: str, reflectance_scale: float = 1.0) -> DataFrame:
     """Every distinct pixel row with NDVI, NDRE, EVI, GNDVI, MSAVI2 and GCVI."""
     t = Tables(spark, data_dir)

@@ -11,14 +11,17 @@ New pixel files are read as a stream. Each micro-batch:
 4. upserts those partial sums into the composite table.
 
 The composite table is a series of Parquet versions, one per micro-batch:
-batch ``n`` reads version ``n - 1`` and writes version ``n`` (overwriting a
-half-written attempt). A batch replayed after a restart therefore rebuilds
-the same version, so rows are neither lost nor counted twice. Late rows
+batch ``n`` reads what earlier batches committed and writes version ``n`` to a
+folder of its own, which the commit log then names. A batch replayed after a
+restart therefore builds the same version again, and a half-written one is
+never read, so rows are neither lost nor counted twice. Late rows
 simply add to the sums of their window.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,53 +48,54 @@ def window_start(date_col: str, origin: str, days: int):
     return F.date_add(F.lit(origin).cast("date"), (F.floor(d / days) * days).cast("int"))
 
 
-def _committed(spark: SparkSession, table_path: str, before: int | None) -> int | None:
-    """Latest committed version (below ``before`` when given), from the table's commit log."""
+def _commits(spark: SparkSession, table_path: str, before: int | None = None) -> dict[int, str]:
+    """Folder of each committed version (below ``before`` when given); a replayed batch has equal ones, one of which counts."""
     try:
         log = spark.read.parquet(f"{table_path}/_commits")
     except AnalysisException:
-        return None
+        return {}
     if before is not None:
         log = log.where(F.col("version") < before)
-    return log.agg(F.max("version")).first()[0]
+    return {r["version"]: r["attempt"] for r in log.groupBy("version").agg(F.min("attempt").alias("attempt")).collect()}
 
 
 def read_state(spark: SparkSession, table_path: str, before: int | None = None) -> DataFrame:
     """The latest committed version of the composite table (optionally the latest before a batch id)."""
-    v = _committed(spark, table_path, before)
-    if v is None:
+    found = _commits(spark, table_path, before)
+    if not found:
         return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.parquet(f"{table_path}/v={v}")
+    return spark.read.parquet(f"{table_path}/{found[max(found)]}")
 
 
 PIXEL_KEY = ["scene_id", "x", "y"]
 
 
 def new_pixels(batch: DataFrame, batch_id: int, table_path: str) -> DataFrame:
-    """Rows of the batch, once each, whose pixel no earlier batch has counted; stores their keys."""
+    """Rows of the batch, once each, whose pixel no earlier batch has counted."""
     spark = batch.sparkSession
     rows = batch.dropDuplicates(["zone_id", *PIXEL_KEY])
-    if _committed(spark, table_path, batch_id) is not None:
+    earlier = sorted(_commits(spark, table_path, batch_id).values())
+    if earlier:
         # At most one date for each day of the archive.
         dates = [r[0] for r in batch.select("date").distinct().collect()]
-        seen = spark.read.schema("scene_id string, x int, y int, version bigint, date date").parquet(f"{table_path}/_seen")
-        seen = seen.where((F.col("version") < batch_id) & F.col("date").isin(dates))
+        seen = spark.read.schema("scene_id string, x int, y int, attempt string, date date").parquet(f"{table_path}/_seen")
+        seen = seen.where(F.col("attempt").isin(earlier) & F.col("date").isin(dates))
         rows = rows.join(seen.select(*PIXEL_KEY), PIXEL_KEY, "left_anti")
-    keys = rows.select(*PIXEL_KEY, "date").dropDuplicates(PIXEL_KEY)
-    # A replayed batch replaces its own keys.
-    keys.write.mode("overwrite").partitionBy("date").parquet(f"{table_path}/_seen/version={batch_id}")
     return rows
 
 
 def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
     """Add one micro-batch's partial sums to the composite table as version ``batch_id``.
 
-    Keys and version are written first and committed after, so a reader never
-    sees a half-written version; a replayed batch rewrites the same one.
+    Pixel keys and version are written first and committed after, so a reader
+    never sees a half-written version.
     """
-    spark = batch.sparkSession
+    spark, attempt = batch.sparkSession, f"v{batch_id}-{uuid.uuid4().hex[:12]}"
     batch = batch.persist()
-    part = new_pixels(batch, batch_id, table_path).groupBy("zone_id", "window_start").agg(
+    rows = new_pixels(batch, batch_id, table_path).persist()
+    keys = rows.select(*PIXEL_KEY, "date").dropDuplicates(PIXEL_KEY).withColumn("attempt", F.lit(attempt))
+    keys.write.mode("append").partitionBy("attempt", "date").parquet(f"{table_path}/_seen")
+    part = rows.groupBy("zone_id", "window_start").agg(
         F.sum("ndvi").alias("b_sum"), F.count(F.lit(1)).alias("b_n"), F.max("ingested_at").alias("b_last")
     )
     old = read_state(spark, table_path, before=batch_id)
@@ -102,8 +106,9 @@ def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
         (F.coalesce("n_obs", F.lit(0)) + F.coalesce("b_n", F.lit(0))).cast("bigint").alias("n_obs"),
         F.greatest("last_ingested_at", "b_last").alias("last_ingested_at"),
     )
-    merged.write.mode("overwrite").parquet(f"{table_path}/v={batch_id}")
-    spark.createDataFrame([(int(batch_id),)], "version bigint").write.mode("append").parquet(f"{table_path}/_commits")
+    merged.write.parquet(f"{table_path}/{attempt}")
+    spark.createDataFrame([(int(batch_id), attempt)], "version bigint, attempt string").write.mode("append").parquet(f"{table_path}/_commits")
+    rows.unpersist()
     batch.unpersist()
 
 
