@@ -95,7 +95,7 @@ def _tile_labeller(connectivity: int):
     return label_tile
 
 
-def _solve_label_graph(edges: DataFrame) -> DataFrame:
+def solve_label_graph(edges: DataFrame) -> DataFrame:
     """``node -> comp`` (smallest node of its component) for an undirected graph."""
     und = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
@@ -157,7 +157,7 @@ def label_patches(cells: DataFrame, connectivity: int = 8, tile: int = 256) -> D
     edges = probes.join(border.select("x", "y", F.col("local").alias("b")), ["x", "y"]).where(
         F.col("a") != F.col("b")
     ).select("a", "b").distinct()
-    comps = _solve_label_graph(edges)
+    comps = solve_label_graph(edges)
     out = local.join(comps.withColumnRenamed("node", "local"), "local", "left")
     return out.select("x", "y", F.coalesce("comp", "local").alias("patch_id"))
 

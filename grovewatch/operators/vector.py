@@ -1,8 +1,8 @@
 """Vector outlines: patch polygons and ring simplification.
 
-Patch outlines are traced per patch in Arrow batches (``applyInPandas``
-grouped by patch id); rings are simplified per row with a vectorised
-Douglas-Peucker helper. Both work on one patch or one ring at a time.
+Patch outlines are traced within bounded tiles in Arrow batches and joined
+across tile borders; rings are simplified one at a time with a vectorised
+Douglas-Peucker helper.
 """
 
 from __future__ import annotations
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grovewatch.grid import DEFAULT_GRID, GridSpec
-from grovewatch.operators.patches import label_components
+from grovewatch.operators.patches import cell_id, solve_label_graph
+from grovewatch.session import cut_lineage
 
 # Functions of this module run inside Arrow batches on the executors; they
 # are shipped by value so executors need only NumPy and pandas installed.
@@ -93,57 +94,64 @@ def simplify_ring(ring, tolerance: float = 0.001):
 
 # --- patch outlines -----------------------------------------------------------
 
+# Sides of a cell run clockwise with the cell on their right: the neighbour across each side, and where the side starts.
+SIDES = (((0, -1), (0, 0)), ((1, 0), (1, 0)), ((0, 1), (1, 1)), ((-1, 0), (0, 1)))
+STEPS = ((1, 0), (0, 1), (-1, 0), (0, -1))
+
+CHAIN = (
+    "patch_id bigint, chain bigint, ax int, ay int, side int, forked boolean, bx int, by int, last_side int, "
+    "closed boolean, n_edges bigint, xs array<int>, ys array<int>"
+)
+
+
+def boundary_edges(labelled: DataFrame) -> DataFrame:
+    """Sides of patch cells without a cell of the patch behind them: ``patch_id, edge, ax, ay, side``, from corner (ax, ay)."""
+    sides = F.array(*[F.struct(F.lit(k).alias("side"), *[F.lit(v).alias(n) for n, v in zip(("dx", "dy", "cx", "cy"), (*d, *c))]) for k, (d, c) in enumerate(SIDES)])
+    probes = labelled.select("patch_id", "x", "y", F.explode(sides).alias("s")).select(
+        "patch_id",
+        (F.col("x") + F.col("s.dx")).alias("x"),
+        (F.col("y") + F.col("s.dy")).alias("y"),
+        (cell_id(F.col("x"), F.col("y")) * 4 + F.col("s.side")).alias("edge"),
+        (F.col("x") + F.col("s.cx")).cast("int").alias("ax"),
+        (F.col("y") + F.col("s.cy")).cast("int").alias("ay"),
+        "s.side",
+    )
+    return probes.join(labelled.select("patch_id", "x", "y"), ["patch_id", "x", "y"], "left_anti").drop("x", "y")
 
-def _boundary_rings(xs: np.ndarray, ys: np.ndarray):
-    """Rings of corner coordinates around a set of cells (interior on the right)."""
-    cells = set(zip(xs.tolist(), ys.tolist()))
-    out_edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
-    n_edges = 0
-    for x, y in cells:
-        sides = (
-            ((x, y - 1), (x, y), (x + 1, y)),
-            ((x + 1, y), (x + 1, y), (x + 1, y + 1)),
-            ((x, y + 1), (x + 1, y + 1), (x, y + 1)),
-            ((x - 1, y), (x, y + 1), (x, y)),
-        )
-        for nb, a, b in sides:
-            if nb not in cells:
-                out_edges.setdefault(a, []).append(b)
-                n_edges += 1
-    rings = []
-    while out_edges:
-        start = next(iter(out_edges))
-        ring = [start]
-        prev = start
-        cur = out_edges[start].pop()
-        if not out_edges[start]:
-            del out_edges[start]
-        heading = (cur[0] - prev[0], cur[1] - prev[1])
-        while cur != start:
-            ring.append(cur)
-            options = out_edges.get(cur)
-            if not options:
-                break
-            if len(options) == 1:
-                nxt = options.pop()
-            else:
-                # Prefer the right turn so that cells meeting only at a corner stay apart.
-                right = (-heading[1], heading[0])
-                pick = None
-                for cand in options:
-                    d = (cand[0] - cur[0], cand[1] - cur[1])
-                    if d == right:
-                        pick = cand
-                if pick is None:
-                    pick = options[0]
-                options.remove(pick)
-                nxt = pick
-            if not options:
-                out_edges.pop(cur, None)
-            heading = (nxt[0] - cur[0], nxt[1] - cur[1])
-            cur = nxt
-        rings.append(ring)
-    return rings, n_edges
+
+def trace_chains(edges: pd.DataFrame) -> pd.DataFrame:
+    """Join the edges of one patch and tile end to end; a chain ends where the outline leaves the tile.
+
+    Where two cells meet only at a corner the outline turns left, so that
+    cells around them which touch only there stay apart.
+    """
+    side, ids = edges["side"].tolist(), edges["edge"].tolist()
+    start = list(zip(edges["ax"].tolist(), edges["ay"].tolist()))
+    leaving: dict[tuple[int, int], list[int]] = {}
+    for i, corner in enumerate(start):
+        leaving.setdefault(corner, []).append(i)
+
+    def end(i):
+        return start[i][0] + STEPS[side[i]][0], start[i][1] + STEPS[side[i]][1]
+
+    after = []
+    for i in range(len(ids)):
+        options = leaving.get(end(i), [])
+        after.append(next((j for j in options if len(options) == 1 or side[j] == (side[i] + 3) % 4), None))
+    entered = {j for j in after if j is not None}
+    rows, done = [], set()
+    for i in [k for k in range(len(ids)) if k not in entered] + list(range(len(ids))):
+        if i in done:
+            continue
+        corners, last, n, j = [], None, 0, i
+        while j is not None and j not in done:
+            done.add(j)
+            if last is None or side[j] != side[last]:
+                corners.append(start[j])
+            last, n, j = j, n + 1, after[j]
+        xs, ys = map(list, zip(*corners))
+        rows.append((edges["patch_id"].iloc[0], ids[i], *start[i], side[i], len(leaving[start[i]]) > 1, *end(last), side[last], j is not None, n, xs, ys))
+    return pd.DataFrame(rows, columns=[c.split()[0] for c in CHAIN.split(", ")])
 
 
 def _ring_area(r) -> float:
@@ -162,65 +170,56 @@ def _drop_collinear(r):
     return out or r
 
 
-def count_holes(xs: np.ndarray, ys: np.ndarray) -> int:
-    """Enclosed 4-connected groups of non-member cells of one cell set."""
-    x0, y0 = xs.min() - 1, ys.min() - 1
-    w, h = int(xs.max() - x0) + 2, int(ys.max() - y0) + 2
-    inside = np.zeros((h, w), dtype=bool)
-    inside[ys - y0, xs - x0] = True
-    by, bx = np.nonzero(~inside)
-    if len(bx) == 0:
-        return 0
-    root = label_components(bx.astype(np.int64), by.astype(np.int64), 4)
-    on_edge = (bx == 0) | (by == 0) | (bx == w - 1) | (by == h - 1)
-    outside = set(root[on_edge].tolist())
-    return len(set(root.tolist()) - outside)
-
-
-def patch_outlines_fn(grid: GridSpec, tolerance: float):
-    # Plain floats, so the function ships to executors without the package.
+def ring_joiner(grid: GridSpec, tolerance: float):
+    """Function that joins the chains of one ring into a simplified outline in lon/lat."""
     lon0, lat0, step = float(grid.lon0), float(grid.lat0), float(grid.step)
 
-    def outline(pdf: pd.DataFrame) -> pd.DataFrame:
-        xs = pdf["x"].to_numpy(dtype=np.int64)
-        ys = pdf["y"].to_numpy(dtype=np.int64)
-        rings, n_edges = _boundary_rings(xs, ys)
-        rings = sorted(rings, key=lambda r: -abs(_ring_area(r)))
-        geo = []
-        for r in rings:
-            r = _drop_collinear(r)
-            ll = [[lon0 + step * cx, lat0 - step * cy] for cx, cy in r]
-            simp = simplify_ring(ll, tolerance)[:-1]
-            geo.append(simp if len(simp) >= 3 else ll)
+    def join(chains: pd.DataFrame) -> pd.DataFrame:
+        rows = {r.chain: r for r in chains.itertuples()}
+        ring, at = [], min(rows)
+        for _ in range(len(rows)):
+            ring += zip(rows[at].xs, rows[at].ys)
+            at = rows[at].next if len(rows) > 1 else at
+        ring = _drop_collinear([(int(x), int(y)) for x, y in ring])
+        outline = [[lon0 + step * x, lat0 - step * y] for x, y in ring]
+        simple = simplify_ring(outline, tolerance)[:-1]
         return pd.DataFrame(
             {
-                "patch_id": [int(pdf["patch_id"].iloc[0])],
-                "n_cells": [len(xs)],
-                "n_holes": [count_holes(xs, ys)],
-                "boundary_edges": [n_edges],
-                "geometry": [geo],
+                "patch_id": [chains["patch_id"].iloc[0]],
+                "area": [_ring_area(ring)],
+                "n_edges": [int(chains["n_edges"].sum())],
+                "ring": [simple if len(simple) >= 3 else outline],
             }
         )
 
-    return outline
+    return join
 
 
 def patch_outlines(
-    labelled: DataFrame, grid: GridSpec = DEFAULT_GRID, tolerance: float = 0.001
+    labelled: DataFrame, grid: GridSpec = DEFAULT_GRID, tolerance: float = 0.001, tile: int = 256
 ) -> DataFrame:
-    """One row per patch of ``x, y, patch_id`` cells: counts, holes, edges, outline."""
-    schema = (
-        "patch_id bigint, n_cells bigint, n_holes int, boundary_edges bigint, "
-        "geometry array<array<array<double>>>"
-    )
-    return labelled.groupBy("patch_id").applyInPandas(patch_outlines_fn(grid, tolerance), schema)
+    """One row per patch of ``x, y, patch_id`` cells: counts, holes, edges, outline.
 
-
-def boundary_edge_counts(labelled: DataFrame) -> DataFrame:
-    """Cell edges of each patch shared with a non-member cell (pure DataFrame form)."""
-    offs = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1))])
-    probes = labelled.select("patch_id", F.explode(offs).alias("o"), "x", "y").select(
-        "patch_id", (F.col("x") + F.col("o.dx")).alias("x"), (F.col("y") + F.col("o.dy")).alias("y")
+    Boundary edges are joined into chains within tiles, and chains across
+    tiles into rings by the label graph that also joins patches. No group
+    holds more than a tile's edges or one ring's corners. Rings around
+    enclosed 4-connected groups of other cells run the other way: the holes.
+    """
+    edges = boundary_edges(labelled).withColumns({"tx": F.floor(F.col("ax") / tile), "ty": F.floor(F.col("ay") / tile)})
+    chains = cut_lineage(edges.groupBy("patch_id", "tx", "ty").applyInPandas(trace_chains, CHAIN))
+    ends = chains.where("not closed").select("patch_id", F.col("chain").alias("a"), F.col("bx").alias("ax"), F.col("by").alias("ay"), "last_side")
+    begins = chains.where("not closed").select("patch_id", F.col("chain").alias("b"), "ax", "ay", "side", "forked")
+    follows = ends.join(begins, ["patch_id", "ax", "ay"]).where(~F.col("forked") | (F.col("side") == (F.col("last_side") + 3) % 4)).select("a", "b")
+    follows = cut_lineage(follows)
+    rings = solve_label_graph(follows).select(F.col("node").alias("chain"), "comp")
+    whole = chains.join(rings, "chain", "left").join(follows.select(F.col("a").alias("chain"), F.col("b").alias("next")), "chain", "left")
+    whole = whole.select("patch_id", F.coalesce("comp", "chain").alias("ring_id"), "chain", F.coalesce("next", "chain").alias("next"), "n_edges", "xs", "ys")
+    joined = whole.groupBy("patch_id", "ring_id").applyInPandas(ring_joiner(grid, tolerance), "patch_id bigint, area double, n_edges bigint, ring array<array<double>>")
+    largest_first = F.array_sort(F.collect_list(F.struct((-F.abs("area")).alias("order"), "ring")))
+    outlines = joined.groupBy("patch_id").agg(
+        F.count_if(F.col("area") < 0).cast("int").alias("n_holes"),
+        F.sum("n_edges").alias("boundary_edges"),
+        F.transform(largest_first, lambda r: r["ring"]).alias("geometry"),
     )
-    same = probes.join(labelled, ["patch_id", "x", "y"], "left_anti")
-    return same.groupBy("patch_id").agg(F.count(F.lit(1)).alias("boundary_edges"))
+    counts = labelled.groupBy("patch_id").agg(F.count(F.lit(1)).alias("n_cells"))
+    return counts.join(outlines, "patch_id").select("patch_id", "n_cells", "n_holes", "boundary_edges", "geometry")

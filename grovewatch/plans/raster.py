@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovewatch.grid import DEFAULT_GRID
-from grovewatch.operators import geometry, imagery, patches, raster
-from grovewatch.session import output_path
+from grovewatch.operators import geometry, imagery, patches, raster, vector
+from grovewatch.session import cut_lineage, output_path
 from grovewatch.sources.tables import BANDS, Tables
 
 SEASON_2024 = ("2024-04-01", "2024-10-01")
@@ -242,9 +242,8 @@ def stable_mask(spark: SparkSession, data_dir: str, denominator: str = "all", mi
 def grove_mapping(spark: SparkSession, data_dir: str, min_cells: int = 10, write: bool = True) -> DataFrame:
     """Stable orchard patches of the 2023 season with size and bounding cells."""
     t = Tables(spark, data_dir)
-    st = _stability(t)
-    sv = patches.sieve(st.where("stable").select("x", "y"), min_cells)
-    kept = sv.where("kept")
+    st = cut_lineage(_stability(t))
+    kept = cut_lineage(patches.sieve(st.where("stable").select("x", "y"), min_cells).where("kept"))
     out = kept.groupBy("patch_id").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.min("x").alias("x_min"),
@@ -268,7 +267,7 @@ def grove_mapping(spark: SparkSession, data_dir: str, min_cells: int = 10, write
             "x", "y", F.coalesce("m", F.lit(0)).cast("tinyint").alias("value")
         )
         write_raster(mask, output_path(spark, "grove_mask"))
-        write_patch_outlines(kept.select("x", "y", "patch_id"), output_path(spark, "grove_patches"))
+        write_patch_outlines(vector.patch_outlines(kept.select("x", "y", "patch_id")), output_path(spark, "grove_patches"))
     return out
 
 

@@ -9,7 +9,7 @@ from pyspark.sql.functions import PandasUDFType
 from grovewatch.grid import DEFAULT_GRID
 from grovewatch.operators import geometry, patches, raster, vector
 from grovewatch.plans.raster import stable_mask
-from grovewatch.session import output_path
+from grovewatch.session import cut_lineage, output_path
 from grovewatch.sources import geojson, rasters
 from grovewatch.sources.tables import Tables
 
@@ -21,16 +21,16 @@ def polygonize(spark: SparkSession, data_dir: str, min_ha: float = 0.1, write: b
     sized = patches.patch_sizes(lab)
     min_cells = min_ha / DEFAULT_GRID.cell_ha
     kept = sized.where(F.col("patch_size") >= F.lit(min_cells - 1e-9)).select("x", "y", "patch_id")
-    out = vector.patch_outlines(kept).select(
+    outlines = cut_lineage(vector.patch_outlines(cut_lineage(kept)))
+    if write:
+        geojson.write_patch_outlines(outlines, output_path(spark, "patch_polygons"))
+    return outlines.select(
         "n_cells",
         "n_holes",
         "boundary_edges",
         (F.col("n_cells") * F.lit(DEFAULT_GRID.cell_ha)).alias("area_ha"),
         "geometry",
     )
-    if write:
-        geojson.write_patch_outlines(kept, output_path(spark, "patch_polygons"))
-    return out
 
 
 def simplify_zones(spark: SparkSession, data_dir: str, tolerance: float = 0.001) -> DataFrame:

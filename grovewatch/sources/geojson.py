@@ -140,12 +140,9 @@ def read_features(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_patch_outlines(labelled: DataFrame, path: str) -> None:
-    """Patch outlines of ``x, y, patch_id`` cells as one FeatureCollection."""
-    from grovewatch.operators.vector import patch_outlines
-
-    out = patch_outlines(labelled)
-    feats = out.select(
+def write_patch_outlines(outlines: DataFrame, path: str) -> None:
+    """Patch outlines as one FeatureCollection."""
+    feats = outlines.select(
         feature_json(
             F.struct("patch_id", "n_cells", "n_holes"),
             F.array(F.transform("geometry", lambda r: F.concat(r, F.slice(r, 1, 1)))),

@@ -55,23 +55,39 @@ def _ring_area(r):
     return 0.5 * abs(float(np.dot(x, np.roll(y, -1)) - np.dot(y, np.roll(x, -1))))
 
 
-def test_patch_outline_counts_and_area(spark):
-    # A 6 x 6 square with a one-cell hole, plus an L-shape.
-    square = [(x, y) for x in range(6) for y in range(6) if (x, y) != (2, 3)]
-    ell = [(20, y) for y in range(4)] + [(21, 3), (22, 3)]
-    rows = [(1, x, y) for x, y in square] + [(2, x, y) for x, y in ell]
+def _holes(members):
+    """Enclosed 4-connected groups of other cells, by flood fill."""
+    x1, y1 = max(x for x, _ in members) + 1, max(y for _, y in members) + 1
+    x0, y0 = min(x for x, _ in members) - 1, min(y for _, y in members) - 1
+    free = {(x, y) for x in range(x0, x1 + 1) for y in range(y0, y1 + 1)} - members
+    groups = 0
+    while free:
+        stack = [free.pop()]
+        while stack:
+            x, y = stack.pop()
+            near = {(x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)} & free
+            free -= near
+            stack += near
+        groups += 1
+    return groups - 1
+
+
+def test_patch_outlines_across_tiles(spark):
+    # A square with a hole, an L, a large square whose holes lie on tile borders, touch at a corner or open to the outside only there.
+    shapes = {
+        1: {(x, y) for x in range(6) for y in range(6)} - {(2, 3)},
+        2: {(20, y) for y in range(4)} | {(21, 3), (22, 3)},
+        3: {(x, y) for x in range(100, 122) for y in range(-9, 14)} - {(103, 0), (104, 0), (104, -1), (110, 5), (111, 6), (101, 12), (100, 13), (115, 3), (116, 3), (115, 4), (116, 4)},
+        4: {(50, 50)},
+    }
+    rows = [(p, x, y) for p, cells in shapes.items() for x, y in cells]
     cells = spark.createDataFrame(rows, "patch_id long, x int, y int")
     grid = GridSpec(lon0=0.0, lat0=0.0, step=1.0)
-    out = {r["patch_id"]: r for r in vector.patch_outlines(cells, grid, tolerance=0.0).collect()}
-    edges = {r["patch_id"]: r["boundary_edges"] for r in vector.boundary_edge_counts(cells).collect()}
-    for pid, members in ((1, square), (2, ell)):
-        r = out[pid]
-        assert r["n_cells"] == len(members)
-        s = set(members)
-        brute = sum((x + dx, y + dy) not in s for x, y in members for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1)))
-        assert r["boundary_edges"] == brute == edges[pid]
-        rings = r["geometry"]
-        area = _ring_area(rings[0]) - sum(_ring_area(h) for h in rings[1:])
-        assert area == len(members)
-    assert out[1]["n_holes"] == 1 and len(out[1]["geometry"]) == 2
-    assert out[2]["n_holes"] == 0 and len(out[2]["geometry"]) == 1
+    for tile in (4, 256):
+        out = {r["patch_id"]: r for r in vector.patch_outlines(cells, grid, 0.0, tile).collect()}
+        for p, members in shapes.items():
+            r = out[p]
+            sides = sum((x + dx, y + dy) not in members for x, y in members for dx, dy in ((1, 0), (-1, 0), (0, 1), (0, -1)))
+            areas = [_ring_area(ring) for ring in r["geometry"]]
+            assert (r["n_cells"], r["boundary_edges"], r["n_holes"]) == (len(members), sides, _holes(members))
+            assert len(areas) == 1 + r["n_holes"] and areas[0] - sum(areas[1:]) == len(members)
