@@ -24,7 +24,9 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str)
     """Documents without later copies of long runs of lines; those with nothing left go."""
     cut = line_dedup.delete_repeated_lines(docs)
     left = cut.where(F.col("deleted_lines").isNull() | (F.trim(F.translate("text", "\n", "")) != ""))
-    return left.withColumn("n_chars", F.when(F.col("deleted_lines").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.when(F.col("deleted_lines").isNull(), F.col("n_chars")).otherwise(F.length("text")))
+    return left.select(docs.columns)
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

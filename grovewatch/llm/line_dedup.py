@@ -40,7 +40,8 @@ def _lines(docs: DataFrame) -> DataFrame:
 def _candidates(lines: DataFrame, min_words: int) -> DataFrame:
     """Lines within stretches of repeated lines that have enough words; no other line can be in a repeated run."""
     numbered = lines.withColumn("place", F.dense_rank().over(Window.partitionBy(*DOC).orderBy("line_no")))
-    repeated = lines.groupBy("rank0").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank0")
+    # Written, so that the join has an exchange on either side and a frequent line can be split over tasks.
+    repeated = cut_lineage(lines.groupBy("rank0").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("rank0"))
     kept = numbered.join(repeated, "rank0", "left_semi")
     by_place = Window.partitionBy(*DOC).orderBy("place")
     stretch = kept.withColumn("stretch", F.col("place") - F.dense_rank().over(by_place))
@@ -125,7 +126,7 @@ def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     fields = "depth long, head long, tail long, doc_id long, doc_hash long, from_line int, to_line int"
     runs = cut_lineage(state.repartition(*DOC).sortWithinPartitions(*DOC, "place").mapInArrow(_runs(min_words, levels), fields))
     start = F.struct("doc_id", "doc_hash", "from_line")
-    first = runs.groupBy("depth", "head", "tail").agg(F.min(start).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    first = cut_lineage(runs.groupBy("depth", "head", "tail").agg(F.min(start).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     later = runs.join(first, ["depth", "head", "tail"]).where(~start.eqNullSafe(F.col("first")))
     spans = later.groupBy(*DOC).agg(F.collect_set(F.struct("from_line", "to_line")).alias("spans"))
     every = F.flatten(F.transform("spans", lambda s: F.sequence(s["from_line"], s["to_line"])))
