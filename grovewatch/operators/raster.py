@@ -82,28 +82,35 @@ def between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
     return rows if end is None else rows.where(F.col("date") < F.to_date(F.lit(end)))
 
 
-def _shade(tile: int):
-    """Dark cells of one scene and tile that some cloud cell's shadow covers."""
-
-    def shade(dark: pd.DataFrame, clouds: pd.DataFrame) -> pd.DataFrame:
-        if dark.empty or clouds.empty:
-            return dark[["scene_id", "x", "y"]].iloc[:0]
-        steps = np.arange(int(clouds["d"].iloc[0]) + 1)
-        away = lambda v: (np.sign(v) * np.floor(np.abs(v) + 0.5)).astype(int)
-        dx, dy = -away(steps * clouds["sa"].iloc[0]), away(steps * clouds["ca"].iloc[0])
-        x0, y0 = int(dark["tx"].iloc[0]) * tile, int(dark["ty"].iloc[0]) * tile
-        # The tile with a margin as wide as the shadow is long.
-        m = int(max(np.abs(dx).max(), np.abs(dy).max()))
-        cloudy = np.zeros((tile + 2 * m, tile + 2 * m), bool)
-        cx, cy = clouds["x"].to_numpy() - x0 + m, clouds["y"].to_numpy() - y0 + m
-        near = (cx >= 0) & (cy >= 0) & (cx < len(cloudy)) & (cy < len(cloudy))
-        cloudy[cx[near], cy[near]] = True
-        covered = np.zeros((tile, tile), bool)
-        for i, j in set(zip(dx.tolist(), dy.tolist())):
-            covered |= cloudy[m - i : m - i + tile, m - j : m - j + tile]
-        return dark.loc[covered[dark["x"] - x0, dark["y"] - y0], ["scene_id", "x", "y"]]
-
-    return shade
+def _shaded(x: np.ndarray, y: np.ndarray, cloud_x: np.ndarray, cloud_y: np.ndarray, d: int, sa: float, ca: float) -> np.ndarray:
+    """Which of the dark cells (x, y) of one scene and tile the shadow of some cloud cell covers."""
+    steps = np.arange(d + 1)
+    away = lambda v: (np.sign(v) * np.floor(np.abs(v) + 0.5)).astype(int)
+    dx, dy = -away(steps * sa), away(steps * ca)
+    x0, y0 = x.min(), y.min()
+    covered = np.zeros((x.max() - x0 + 1, y.max() - y0 + 1), bool)
+    w, h = covered.shape
+    # The part of the tile with dark cells, and a margin as wide as the shadow is long.
+    m = int(max(np.abs(dx).max(), np.abs(dy).max()))
+    cloudy = np.zeros((w + 2 * m, h + 2 * m), bool)
+    cx, cy = cloud_x - x0 + m, cloud_y - y0 + m
+    near = (cx >= 0) & (cy >= 0) & (cx < w + 2 * m) & (cy < h + 2 * m)
+    cloudy[cx[near], cy[near]] = True
+    for i, j in set(zip(dx.tolist(), dy.tolist())):
+        covered |= cloudy[m - i : m - i + w, m - j : m - j + h]
+    return covered[x - x0, y - y0]
+
+
+def _shade(dark: pd.DataFrame, clouds: pd.DataFrame) -> pd.DataFrame:
+    """Shaded dark cells of a tile in a few scenes."""
+    cells, parts = clouds.groupby("scene_id").indices, []
+    cx, cy, d, sa, ca = (clouds[c].to_numpy() for c in ("x", "y", "d", "sa", "ca"))
+    x, y = dark["x"].to_numpy(), dark["y"].to_numpy()
+    for scene, own in dark.groupby("scene_id").indices.items():
+        at = cells.get(scene)
+        if at is not None:
+            parts.append(own[_shaded(x[own], y[own], cx[at], cy[at], int(d[at[0]]), sa[at[0]], ca[at[0]])])
+    return dark[["scene_id", "x", "y"]].iloc[np.concatenate(parts) if parts else []]
 
 
 def shadow_cells(
@@ -113,7 +120,8 @@ def shadow_cells(
     cloud_threshold: int = 50,
     dark_b8: int = 2000,
     cloud_height: float = 200.0,
-    tile: int = 512,
+    tile: int = 256,
+    scenes_per_group: int = 16,
 ) -> DataFrame:
     """``scene_id, x, y`` of dark cells down-sun of a cloud within the shadow length.
 
@@ -122,7 +130,7 @@ def shadow_cells(
     for ``k = 0..d``. Each cloud cell goes once to every tile that its shadow
     may cross; inside a tile the shadow is the union of the cloud mask shifted
     by each step. So rows grow with clouds and tiles, not with the length of
-    shadows, and no group exceeds one tile of one scene.
+    shadows, and no group exceeds one tile of a few scenes.
     """
     s = scenes.where(
         (F.col("product") == "L2A") & F.col("sun_azimuth").isNotNull() & F.col("sun_zenith").isNotNull()
@@ -133,6 +141,7 @@ def shadow_cells(
         F.sin(F.radians("sun_azimuth")).alias("sa"),
         F.cos(F.radians("sun_azimuth")).alias("ca"),
     ).where("d >= 0")
+    groups = F.pmod(F.xxhash64("scene_id"), F.lit(max(1, geo.count() // scenes_per_group))).alias("part")
     geo = imagery.bounded_broadcast(geo, imagery.BROADCAST_SCENE_LIMIT)
     clouds = cloud_prob.where(F.col("probability") > cloud_threshold).select("scene_id", "x", "y").join(geo, "scene_id")
 
@@ -144,8 +153,8 @@ def shadow_cells(
     spread = spread.withColumn("ty", F.explode(tiles(F.col("y"), F.col("d") * F.col("ca"))))
     dark = pixels.where(F.col("b8") < dark_b8).select("scene_id", "x", "y")
     dark = dark.withColumns({"tx": F.floor(F.col("x") / tile).cast("int"), "ty": F.floor(F.col("y") / tile).cast("int")})
-    key = ["scene_id", "tx", "ty"]
-    found = dark.groupBy(*key).cogroup(spread.groupBy(*key)).applyInPandas(_shade(tile), "scene_id string, x int, y int")
+    key = ["part", "tx", "ty"]
+    found = dark.select("*", groups).groupBy(*key).cogroup(spread.select("*", groups).groupBy(*key)).applyInPandas(_shade, "scene_id string, x int, y int")
     return found.dropDuplicates()
 
 
