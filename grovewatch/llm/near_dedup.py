@@ -8,8 +8,11 @@ into stretches of doubling length, each with its own Poisson process of points
 below the shingle's weight, and two documents agree in a component with a
 probability equal to their similarity.
 
-Signatures are banded, documents of a band's bucket are compared with its first
-and last one on the exact bags, and verified links join documents into classes.
+Signatures are banded. Documents of a band's bucket are first compared with its
+first and last one on the exact bags, and verified links join them into classes.
+Where a bucket then still holds several classes, their members are compared with
+each other, so no pair that meets in a bucket is left out, and a large group of
+copies is never paired with itself.
 """
 
 from __future__ import annotations
@@ -108,6 +111,8 @@ def _signature_rows(words: int, bands: int, rows: int):
                 made = signatures(docs, shingles, times, b - a, bands * rows).reshape(b - a, bands, rows)
                 keys = mix((made * scale).sum(axis=2, dtype=np.uint64)).view(np.int64)
                 first, has = np.flatnonzero(np.diff(docs, prepend=-1)), np.bincount(docs, minlength=b - a) > 0
+                # One byte of each component is enough to estimate a similarity.
+                sketch = pa.array([x.tobytes() for x in made.astype(np.uint8).reshape(b - a, -1)], pa.binary())
                 bag = []
                 for salt in (1, 2):
                     whole = np.zeros(b - a, np.uint64)
@@ -116,7 +121,7 @@ def _signature_rows(words: int, bands: int, rows: int):
                     bag.append(pa.array(whole.view(np.int64)))
                 ends = np.concatenate([[0], np.cumsum(np.where(has, bands, 0))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has].ravel()))
-                yield pa.RecordBatch.from_arrays([part.column(0), *bag, lists], ["doc_id", "bag1", "bag2", "bands"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *bag, lists, sketch], ["doc_id", "bag1", "bag2", "bands", "sketch"])
 
     return sign
 
@@ -137,6 +142,56 @@ def _bag_rows(words: int):
     return bags
 
 
+def _similar(threshold: float, size: int):
+    """Pairs (a, b, sketch_a, sketch_b) that may reach the threshold: at most four standard deviations below it."""
+    least = size * threshold - 4 * (size * threshold * (1 - threshold)) ** 0.5
+
+    def matrix(column: pa.Array) -> np.ndarray:
+        column = column.cast(pa.large_binary())
+        _, offsets, data = column.buffers()
+        first = np.frombuffer(offsets, np.int64)[column.offset]
+        return np.frombuffer(data, np.uint8)[first : first + len(column) * size].reshape(-1, size)
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                same = np.count_nonzero(matrix(batch.column(2)) == matrix(batch.column(3)), axis=1)
+                yield batch.select([0, 1]).filter(pa.array(same >= least))
+
+    return similar
+
+
+def _links(pairs: DataFrame, rows: DataFrame, words: int, threshold: float) -> DataFrame:
+    """The pairs (a, b) whose exact bags reach the threshold."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    bags = cut_lineage(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows(words), "node long, bag array<long>"))
+    shared = F.size(F.array_intersect("bag_a", "bag_b"))
+    compared = (
+        pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
+        .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
+        .select("a", "b", shared.alias("shared"), (F.size("bag_a") + F.size("bag_b")).alias("both"))
+    )
+    return cut_lineage(compared.where(F.col("shared") >= threshold * (F.col("both") - F.col("shared"))).select("a", "b"))
+
+
+def _across_classes(entries: DataFrame, heads: DataFrame, classes: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Pairs that share a bucket but no class and whose sketches are similar.
+
+    The members outside a bucket's first class meet those of all other classes;
+    the first class, which holds the copies in a large bucket, never meets itself.
+    """
+    known = entries.join(classes.withColumnRenamed("node", "head"), "head", "left").withColumn("label", F.coalesce("label", "head"))
+    known = cut_lineage(known)
+    mixed = known.groupBy("band", "bucket").agg(F.min("label").alias("lead"), F.max("label").alias("top")).where("lead < top").drop("top")
+    members = cut_lineage(known.join(mixed, ["band", "bucket"]).join(heads.select("head", "sketch"), "head"))
+    strays = members.where("label <> lead").select("band", "bucket", F.col("head").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"))
+    others = members.select("band", "bucket", "lead", F.col("head").alias("b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
+    once = (F.col("label_b") == F.col("lead")) | (F.col("a") < F.col("b"))
+    met = strays.join(others, ["band", "bucket"]).where((F.col("label_a") != F.col("label_b")) & once)
+    near = met.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_similar(threshold, size), "a long, b long")
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicate_classes(
     docs: DataFrame,
     threshold: float = 0.8,
@@ -156,9 +211,9 @@ def near_duplicate_classes(
     null identifier are classes of their own unless a copy has an identifier.
     """
     rows_in = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
-    signed = cut_lineage(rows_in.mapInArrow(_signature_rows(words, bands, rows), "doc_id long, bag1 long, bag2 long, bands array<long>"))
+    signed = cut_lineage(rows_in.mapInArrow(_signature_rows(words, bands, rows), "doc_id long, bag1 long, bag2 long, bands array<long>, sketch binary"))
     # One document stands for all with its bag.
-    heads = signed.groupBy("bag1", "bag2").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"))
+    heads = signed.groupBy("bag1", "bag2").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
     heads = cut_lineage(heads)
     entries = heads.where(F.col("head").isNotNull()).select("head", F.posexplode("bands").alias("band", "bucket"))
     ends = entries.groupBy("band", "bucket").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high")
@@ -166,17 +221,12 @@ def near_duplicate_classes(
         F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("head").alias("b")), F.struct(F.col("head").alias("a"), F.col("high").alias("b")))).alias("pair")
     )
     pairs = cut_lineage(met.select("pair.a", "pair.b").where("a < b").distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bags = rows_in.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows(words), "node long, bag array<long>")
-    bags = cut_lineage(bags)
-    shared = F.size(F.array_intersect("bag_a", "bag_b"))
-    links = (
-        pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
-        .join(bags.select(F.col("node").alias("b"), F.col("bag").alias("bag_b")), "b")
-        .select("a", "b", shared.alias("shared"), (F.size("bag_a") + F.size("bag_b")).alias("both"))
-        .where(F.col("shared") >= threshold * (F.col("both") - F.col("shared")))
-    )
-    classes = components(cut_lineage(links.select("a", "b")))
+    links = _links(pairs, rows_in, words, threshold)
+    classes = components(links)
+    missing = cut_lineage(_across_classes(entries, heads, classes, threshold, bands * rows).join(pairs, ["a", "b"], "left_anti"))
+    more = _links(missing, rows_in, words, threshold)
+    if not more.isEmpty():
+        classes = components(links.unionByName(more))
     named = heads.select("bag1", "bag2", "head").join(classes, F.col("head") == F.col("node"), "left")
     named = named.select("bag1", "bag2", F.coalesce("label", "head").alias("class_id"))
     return signed.select("doc_id", "bag1", "bag2").join(named, ["bag1", "bag2"]).select(

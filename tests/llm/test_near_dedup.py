@@ -33,8 +33,7 @@ def corpus():
     return docs
 
 
-def test_classes_match_all_pairs(spark):
-    docs = corpus()
+def classes_by_all_pairs(docs):
     ids = list(docs)
     parent = {i: i for i in ids}
 
@@ -48,12 +47,39 @@ def test_classes_match_all_pairs(spark):
             if i < j and similarity(docs[i], docs[j]) >= 0.8:
                 a, b = sorted((top(i), top(j)))
                 parent[b] = a
+    return {i: top(i) for i in ids}
+
+
+def test_classes_match_all_pairs(spark):
+    docs = corpus()
     frame = spark.createDataFrame([(i, t, 0) for i, t in docs.items()], "doc_id long, text string, label int")
     got = near_duplicate_classes(frame).collect()
-    assert {r.doc_id: r.class_id for r in got} == {i: top(i) for i in ids}
+    assert {r.doc_id: r.class_id for r in got} == classes_by_all_pairs(docs)
     assert all(r.kept == (r.doc_id == r.class_id) for r in got)
 
 
+def test_near_copies_amid_texts_that_resemble_each_other_less(spark):
+    """All texts share many buckets, but only neighbours in the middle reach the threshold."""
+    draw = random.Random(5)
+    base = [f"w{i}" for i in range(300)]
+
+    def changed(words, n):
+        words = list(words)
+        for i in draw.sample(range(5, 295), n):
+            words[i] = f"x{draw.random()}"
+        return words
+
+    docs = {i: changed(base, 5) for i in (*range(20), *range(40, 60))}
+    for i in range(20, 40, 2):
+        own = changed(base, 5)
+        docs |= {i: changed(own, 2), i + 1: changed(own, 2)}
+    docs = {i: " ".join(words) for i, words in sorted(docs.items())}
+    expected = classes_by_all_pairs(docs)
+    assert len(set(expected.values())) == 50
+    frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicate_classes(frame).collect()} == expected
+
+
 def test_signature_agreement_estimates_weighted_jaccard():
     texts = ["a b c d e f g h " * 4 + "x y z", "a b c d e f g h " * 2 + "x y z q r s", "a b c d e f g h " * 7]
     docs, shingles, times = shingle_bags(pa.array(texts), 2)
