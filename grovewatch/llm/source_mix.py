@@ -17,8 +17,11 @@ from pyspark.sql.window import Window
 
 from grovewatch.session import cut_lineage
 
-#: Hash buckets that a leaf's documents fall in; only the bucket at the cut is sorted.
-BUCKETS = 256
+#: A leaf's documents fall in hash buckets, and only the bucket at the cut is sorted.
+#: There are at least so many buckets, and one for each so many documents in all.
+LEAST_BUCKETS, BUCKET_DOCUMENTS = 256, 100_000
+#: Leaves whose cuts are broadcast, a few numbers each.
+BROADCAST_LEAVES = 100_000
 
 
 def fill(budget: float, children: Mapping[str, tuple[float, float]]) -> dict[str, float]:
@@ -90,20 +93,24 @@ def mix_sources(
     names = [f"_level{i}" for i in range(len(levels))]
     own = docs.select("*", *[F.coalesce(x.cast("string"), F.lit("none")).alias(n) for x, n in zip(levels, names)], F.coalesce(tokens, F.lit(0)).cast("long").alias("_tokens"))
     order = F.xxhash64(F.lit(seed), F.col(doc_id))
-    slim = own.select(*names, "_tokens", F.pmod(order, F.lit(BUCKETS)).cast("int").alias("_bucket"))
+    bucket = F.pmod(order, F.lit(max(LEAST_BUCKETS, docs.count() // BUCKET_DOCUMENTS)))
+    slim = own.select(*names, "_tokens", bucket.alias("_bucket"))
     filled = cut_lineage(slim.groupBy(*names, "_bucket").agg(F.sum("_tokens").alias("_held")))
     sizes = {tuple(r[:-1]): r[-1] for r in filled.groupBy(*names).agg(F.sum("_held")).collect()}
     budgets = leaf_budgets(sizes, weights, share * sum(sizes.values()), epochs)
     spark = docs.sparkSession
-    schema = ", ".join([*(f"{n} string" for n in names), "_whole int", "_rest double"])
+    schema = ", ".join([*(f"{n} string" for n in names), "_whole int, _rest double"])
     # Whole epochs first, then the part of the next one.
     plan = [(*leaf, int(b // n), float(b - b // n * n)) if (n := sizes[leaf]) else (*leaf, 0, 0.0) for leaf, b in budgets.items()]
     goals = spark.createDataFrame(plan, schema)
     upto = F.sum("_held").over(Window.partitionBy(*names).orderBy("_bucket"))
-    cuts = filled.withColumn("_upto", upto).join(goals, names)
-    cuts = cuts.select(*names, "_bucket", "_whole", F.when(F.col("_upto") <= F.col("_rest"), 1).when(F.col("_upto") - F.col("_held") < F.col("_rest"), 0).otherwise(-1).alias("_side"), (F.col("_rest") - F.col("_upto") + F.col("_held")).alias("_room"))
-    placed = own.withColumn("_order", order).withColumn("_bucket", F.pmod("_order", F.lit(BUCKETS)).cast("int")).join(F.broadcast(cuts) if len(plan) * BUCKETS <= 100_000 else cuts, [*names, "_bucket"])
-    return _select(placed, names, doc_id)
+    # The cut of a leaf lies in the first bucket that doesn't fit whole.
+    over = filled.withColumn("_upto", upto).join(goals, names).withColumn("_room", F.col("_rest") - F.col("_upto") + F.col("_held"))
+    cut = F.min(F.when(F.col("_upto") > F.col("_rest"), F.struct("_bucket", "_room")))
+    cuts = over.groupBy(*names, "_whole").agg(cut.alias("_cut"))
+    placed = own.withColumn("_order", order).withColumn("_bucket", bucket).join(F.broadcast(cuts) if len(plan) <= BROADCAST_LEAVES else cuts, names)
+    side = F.when(F.col("_cut").isNull() | (F.col("_bucket") < F.col("_cut._bucket")), 1).when(F.col("_bucket") == F.col("_cut._bucket"), 0).otherwise(-1)
+    return _select(placed.withColumn("_side", side).withColumn("_room", F.col("_cut._room")).drop("_cut"), names, doc_id)
 
 
 def _select(placed: DataFrame, names: list[str], doc_id: str) -> DataFrame:
