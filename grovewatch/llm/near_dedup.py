@@ -143,8 +143,8 @@ def _bag_rows(words: int):
 
 
 def _similar(threshold: float, size: int):
-    """Pairs (a, b, sketch_a, sketch_b) that may reach the threshold: at most four standard deviations below it."""
-    least = size * threshold - 4 * (size * threshold * (1 - threshold)) ** 0.5
+    """Pairs (a, b, sketch_a, sketch_b) that may reach the threshold: at most three standard deviations below it."""
+    least = size * threshold - 3 * (size * threshold * (1 - threshold)) ** 0.5
 
     def matrix(column: pa.Array) -> np.ndarray:
         column = column.cast(pa.large_binary())
@@ -174,14 +174,14 @@ def _links(pairs: DataFrame, rows: DataFrame, words: int, threshold: float) -> D
     return cut_lineage(compared.where(F.col("shared") >= threshold * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
-def _across_classes(entries: DataFrame, heads: DataFrame, classes: DataFrame, threshold: float, size: int) -> DataFrame:
+def _across_classes(heads: DataFrame, classes: DataFrame, threshold: float, size: int) -> DataFrame:
     """Pairs that share a bucket but no class and whose sketches are similar.
 
     The members outside a bucket's first class meet those of all other classes;
     the first class, which holds the copies in a large bucket, never meets itself.
     """
-    known = entries.join(classes.withColumnRenamed("node", "head"), "head", "left").withColumn("label", F.coalesce("label", "head"))
-    known = cut_lineage(known)
+    named = heads.where("head is not null").join(classes.withColumnRenamed("node", "head"), "head", "left")
+    known = named.select("head", F.coalesce("label", "head").alias("label"), F.posexplode("bands").alias("band", "bucket"))
     mixed = known.groupBy("band", "bucket").agg(F.min("label").alias("lead"), F.max("label").alias("top")).where("lead < top").drop("top")
     members = cut_lineage(known.join(mixed, ["band", "bucket"]).join(heads.select("head", "sketch"), "head"))
     strays = members.where("label <> lead").select("band", "bucket", F.col("head").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"))
@@ -223,7 +223,7 @@ def near_duplicate_classes(
     pairs = cut_lineage(met.select("pair.a", "pair.b").where("a < b").distinct())
     links = _links(pairs, rows_in, words, threshold)
     classes = components(links)
-    missing = cut_lineage(_across_classes(entries, heads, classes, threshold, bands * rows).join(pairs, ["a", "b"], "left_anti"))
+    missing = cut_lineage(_across_classes(heads, classes, threshold, bands * rows).join(pairs, ["a", "b"], "left_anti"))
     more = _links(missing, rows_in, words, threshold)
     if not more.isEmpty():
         classes = components(links.unionByName(more))
