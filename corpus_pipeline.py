@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovewatch.llm import jobs, line_dedup, near_dedup, packing, quality, source_mix
+from grovewatch.llm import jobs, line_dedup, near_dedup, quality, source_mix
 from grovewatch.session import output_path
 
 
@@ -43,7 +43,7 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Training sequences of the remaining documents."""
-    return packing.pack_documents(docs, jobs.words(), F.xxhash64("text"))
+    return jobs.pack_by_tokens(docs, jobs.tokenizer_model())
 
 
 STAGES = [

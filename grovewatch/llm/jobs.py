@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovewatch.llm import exact_dedup, line_dedup, near_dedup, ngram_model, packing, personal_data, quality, source_mix, token_counts, vector_search
+from grovewatch.session import cut_lineage
 
 #: Target weights among siblings by path; others weigh 1.
 MIX_WEIGHTS = {("short",): 1.0, ("medium",): 3.0, ("long",): 2.0, ("short", "en"): 2.0, ("medium", "en"): 2.0, ("long", "en"): 2.0}
@@ -38,11 +39,23 @@ def document_levels() -> list[Column]:
     return [F.when(size < 1_000, "short").when(size < 10_000, "medium").otherwise("long"), F.col("lang"), F.col("source")]
 
 
+def tokenizer_model(model_file: str = "piece_bpe_32k.model", tokenizer_dir: str | None = None) -> bytes:
+    """Content of a tokenizer file; the folder of these files defaults to TOKENIZER_DIR."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], model_file), "rb") as file:
+        return file.read()
+
+
+def pack_by_tokens(docs: DataFrame, model: bytes, capacity: int = 4096) -> DataFrame:
+    """Training sequences of at most ``capacity`` tokens of the model; copies of a text never share one."""
+    slim = docs.select("doc_id", "source", F.xxhash64("text").alias("cluster"), "text")
+    # Packing reads the sizes twice, and counting them costs more than all the rest.
+    sizes = cut_lineage(token_counts.with_token_counts(slim, model))
+    return packing.pack_documents(sizes, F.col("n_tokens"), F.col("cluster"), capacity)
+
+
 def document_tokens(spark: SparkSession, data_dir: str, model_file: str = "piece_bpe_32k.model", tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of all documents; the folder of tokenizer files defaults to TOKENIZER_DIR."""
-    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], model_file), "rb") as file:
-        model = file.read()
-    return token_counts.token_counts(table(spark, data_dir, "documents"), model)
+    return token_counts.token_counts(table(spark, data_dir, "documents"), tokenizer_model(model_file, tokenizer_dir))
 
 
 def document_line_dedup(spark: SparkSession, data_dir: str, min_words: int = 50) -> DataFrame:
@@ -75,7 +88,7 @@ def document_near_classes(spark: SparkSession, data_dir: str, threshold: float =
 
 def document_packing(spark: SparkSession, data_dir: str, capacity: int = 4096) -> DataFrame:
     """Training sequences of all documents; copies of a text never share one."""
-    return packing.pack_documents(table(spark, data_dir, "documents"), words(), F.xxhash64("text"), capacity)
+    return pack_by_tokens(table(spark, data_dir, "documents"), tokenizer_model(), capacity)
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:

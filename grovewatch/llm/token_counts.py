@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import LongType, StructField, StructType
 
 BLANK = "▁"
 #: A run of blanks and the word after it.
@@ -153,3 +154,17 @@ def token_counts(docs: DataFrame, model: bytes, limit: int = 4096, doc_id: str =
 
     rows = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
     return rows.mapInArrow(count, "doc_id long, n_bytes long, n_tokens long, over_limit boolean, chars_within_limit long")
+
+
+def with_token_counts(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` with n_tokens, the tokens of each text, in place of the text. Null texts have 0."""
+    others = [c for c in docs.columns if c != text]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = _counter(model).library
+        for batch in batches:
+            n = pa.array([len(library.encode(x.as_py() or "")) for x in batch.column(len(others))], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], n], [*others, "n_tokens"])
+
+    rows = docs.select(*others, docs[text].cast("string").alias(text))
+    return rows.mapInArrow(count, StructType([*rows.schema.fields[:-1], StructField("n_tokens", LongType())]))

@@ -1,8 +1,10 @@
 import random
 from collections import defaultdict
 
+import sentencepiece
 from pyspark.sql import functions as F
 
+from grovewatch.llm import jobs
 from grovewatch.llm.packing import Bins, pack_documents
 
 
@@ -44,3 +46,18 @@ def test_odd_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, None, None, None), (1, 3, "a", 2), (None, 4, "a", 2)], "doc_id long, n int, source string, c long")
     assert pack_documents(docs, F.col("n"), F.col("c")).count() == 3
     assert pack_documents(docs.limit(0), F.col("n"), F.col("c")).count() == 0
+
+
+def test_job_sizes_documents_by_the_tokens_of_the_model(spark, tmp_path):
+    texts = ["unsegmentedtext" * 400, "internationalisation, tokenisation; " * 90, "a b c " * 50, "two  blanks\n\n", "", None]
+    # An identifier may come twice with different texts.
+    rows = [(i // 2, text, f"s{i}") for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    library = sentencepiece.SentencePieceProcessor(model_proto=jobs.tokenizer_model())
+    got, want = defaultdict(int), defaultdict(int)
+    for r in jobs.document_packing(spark, str(tmp_path), capacity=500).collect():
+        got[r.doc_id] += r.n_tokens
+        assert r.n_tokens <= 500
+    for doc, text, _ in rows:
+        want[doc] += len(library.encode(text or ""))
+    assert got == want
