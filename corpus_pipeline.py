@@ -37,8 +37,8 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents selected to the target weights, each at most once."""
-    return source_mix.mix_sources(docs, jobs.document_levels(), jobs.words(), jobs.MIX_WEIGHTS, share=0.9, epochs=1).select(docs.columns)
+    """All documents, with those of scarce branches repeated up to the target weights, at most six times."""
+    return source_mix.mix_sources(docs, jobs.document_levels(), jobs.words(), jobs.MIX_WEIGHTS, share=None, epochs=6).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

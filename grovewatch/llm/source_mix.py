@@ -43,14 +43,39 @@ def fill(budget: float, children: Mapping[str, tuple[float, float]]) -> dict[str
     return given
 
 
+def fill_above(budget: float, children: Mapping[str, tuple[float, float]], least: Mapping[str, float]) -> dict[str, float]:
+    """Like fill, but no child gets less than its ``least``; the budget must hold their sum."""
+    held: set[str] = set()
+    while True:
+        given = fill(budget - sum(least[k] for k in held), {k: v for k, v in children.items() if k not in held})
+        short = {k for k, x in given.items() if x < least[k]}
+        if not short:
+            return given | {k: least[k] for k in held}
+        held |= short
+
+
+def whole_budget(sizes: Mapping[tuple[str, ...], int], weights: Mapping[tuple[str, ...], float], epochs: int) -> float:
+    """The smallest budget that holds all tokens of each top branch and brings the others up to their weights, as far as ``epochs`` allow."""
+    top: dict[tuple[str, ...], int] = {}
+    for leaf, n in sizes.items():
+        top[leaf[:1]] = top.get(leaf[:1], 0) + n * _open(leaf, weights)
+    parts = [(weights.get(k, 1.0), n) for k, n in top.items() if n]
+    scale = max((n / w for w, n in parts), default=0.0)
+    return sum(min(scale * w, epochs * n) for w, n in parts)
+
+
 def leaf_budgets(
     sizes: Mapping[tuple[str, ...], int],
     weights: Mapping[tuple[str, ...], float],
-    budget: float,
+    budget: float | None,
     epochs: int,
 ) -> dict[tuple[str, ...], float]:
-    """Token budget of each leaf. sizes: leaf path -> tokens; weights: path of a node -> weight among its siblings, 1 if absent."""
+    """Token budget of each leaf. sizes: leaf path -> tokens; weights: path of a node -> weight among its siblings, 1 if absent.
+
+    Without a ``budget`` each leaf gets at least its own tokens, and the sum is that of whole_budget.
+    """
     depth = len(next(iter(sizes), ()))
+    least = 1 if budget is None else 0
 
     def share(path: tuple[str, ...], amount: float) -> dict[tuple[str, ...], float]:
         if len(path) == depth:
@@ -60,9 +85,10 @@ def leaf_budgets(
             if leaf[: len(path)] == path:
                 below[leaf[len(path)]] = below.get(leaf[len(path)], 0) + n * epochs * (_open(leaf, weights))
         children = {k: (weights.get((*path, k), 1.0), c) for k, c in below.items()}
-        return {leaf: x for k, part in fill(amount, children).items() for leaf, x in share((*path, k), part).items()}
+        given = fill_above(amount, children, {k: least * c / epochs for k, c in below.items()})
+        return {leaf: x for k, part in given.items() for leaf, x in share((*path, k), part).items()}
 
-    return share((), budget) if sizes else {}
+    return share((), whole_budget(sizes, weights, epochs) if budget is None else budget) if sizes else {}
 
 
 def _open(leaf: tuple[str, ...], weights: Mapping[tuple[str, ...], float]) -> int:
@@ -75,7 +101,7 @@ def mix_sources(
     levels: Sequence[Column],
     tokens: Column,
     weights: Mapping[tuple[str, ...], float],
-    share: float = 0.8,
+    share: float | None = 0.8,
     epochs: int = 1,
     seed: int = 7,
     doc_id: str = "doc_id",
@@ -84,7 +110,8 @@ def mix_sources(
 
     ``levels`` are the columns of the tree from the top, ``share`` is the
     budget as a part of all tokens, ``epochs`` is how often a document may be
-    used. The document that crosses a leaf's budget is the last one taken, so a
+    used. If ``share`` is None, every document is used at least once, and scarce
+    branches repeat until the top level has its weights. The document that crosses a leaf's budget is the last one taken, so a
     leaf exceeds it by less than one document. Null levels form a branch named
     "none". Documents without tokens belong to every selection. Null
     identifiers and repeated rows are ordered by content. The tree is held by
@@ -97,7 +124,7 @@ def mix_sources(
     slim = own.select(*names, "_tokens", bucket.alias("_bucket"))
     filled = cut_lineage(slim.groupBy(*names, "_bucket").agg(F.sum("_tokens").alias("_held")))
     sizes = {tuple(r[:-1]): r[-1] for r in filled.groupBy(*names).agg(F.sum("_held")).collect()}
-    budgets = leaf_budgets(sizes, weights, share * sum(sizes.values()), epochs)
+    budgets = leaf_budgets(sizes, weights, None if share is None else share * sum(sizes.values()), epochs)
     spark = docs.sparkSession
     schema = ", ".join([*(f"{n} string" for n in names), "_whole int, _rest double"])
     # Whole epochs first, then the part of the next one.

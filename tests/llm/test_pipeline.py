@@ -39,4 +39,16 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert [shared in lines[i].text for i in (11, 12, 13)] == [True, False, False]
     assert lines[12].n_chars == len(lines[12].text)
     assert 21 in classes and 900 not in classes and len(classes) >= 355
-    assert 0.85 * len(classes) < len(mixed) < len(classes) and set(packed) == set(mixed)
+    assert set(classes) == set(mixed) == set(packed)
+
+
+def test_mix_reaches_its_weights_and_keeps_every_document(spark):
+    # Words: short 8,000, medium 90,000, long 20,000; the weights are 1, 3 and 2.
+    sizes = [100] * 80 + [300] * 300 + [2500] * 8
+    rows = [(i, "word " * n, "de" if i % 10 == 0 else "en", "s") for i, n in enumerate(sizes)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    used = [r.doc_id for r in corpus_pipeline.mixed_to_weights(spark, docs, "").select("doc_id").collect()]
+    assert set(used) == set(range(len(sizes)))
+    words = {n: sum(sizes[i] for i in used if sizes[i] == n) for n in (100, 300, 2500)}
+    for n, weight in ((100, 1), (300, 3), (2500, 2)):
+        assert abs(words[n] / sum(words.values()) - weight / 6) < 0.02

@@ -14,6 +14,13 @@ def test_shortage_goes_to_siblings_before_the_parent_level():
     assert fill(100, {"a": (0.0, 50), "b": (1.0, 30)}) == {"a": 0.0, "b": 30}
 
 
+def test_without_a_budget_no_leaf_loses_tokens():
+    sizes = {("a", "x"): 90, ("a", "y"): 10, ("b", "x"): 30, ("c", "x"): 5}
+    # a fills its weight with 100, so b takes 100; c has 5 and stops after four epochs.
+    assert leaf_budgets(sizes, {}, None, 4) == pytest.approx({("a", "x"): 90, ("a", "y"): 10, ("b", "x"): 100, ("c", "x"): 20})
+    assert leaf_budgets(sizes, {("a",): 0.0}, None, 4) == pytest.approx({("a", "x"): 0, ("a", "y"): 0, ("b", "x"): 30, ("c", "x"): 20})
+
+
 def test_each_leaf_meets_its_budget_within_one_document(spark):
     rows = [(i, "en" if i % 3 else None, f"s{i % 4}", 1 + i % 7, "clash") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, n int, epoch string")
