@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovewatch.llm import exact_dedup, line_dedup, near_dedup, ngram_model, packing, personal_data, quality, source_mix, token_counts, vector_search
+from grovewatch.llm import exact_dedup, license_scan, line_dedup, near_dedup, ngram_model, packing, personal_data, quality, source_mix, token_counts, vector_search
 from grovewatch.session import cut_lineage
 
 #: Target weights among siblings by path; others weigh 1.
@@ -104,3 +104,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all documents, with the labels of a fifth of them held out."""
     return quality.quality_scores(table(spark, data_dir, "documents"), table(spark, data_dir, "labels"), fold(5) == 0)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License names and notices found in each document."""
+    return license_scan.license_summary(table(spark, data_dir, "documents"))

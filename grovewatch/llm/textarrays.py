@@ -69,18 +69,18 @@ def slices(starts: np.ndarray, size: int = SLICE_BYTES, most: int = 1 << 15) ->
         first = last
 
 
-def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, lower: bool = False, between: bytes = WORD_SPACE) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of each text in order, and the number of words of each text.
 
-    Words are runs of bytes other than white space (space, tab, line breaks).
-    ``lower`` makes A-Z equal a-z.
+    Words are runs of bytes other than those ``between`` them, by default white
+    space (space, tab, line breaks). ``lower`` makes A-Z equal a-z.
     """
     data, starts = text_buffer(texts)
     codes = BYTE_CODES.copy()
     if lower:
         codes[65:91] = codes[97:123]
     blank = np.zeros(256, bool)
-    blank[list(WORD_SPACE)] = True
+    blank[list(between)] = True
     hashes, counts = [], np.zeros(len(starts) - 1, np.int64)
     for a, b in slices(starts):
         part, own = data[starts[a] : starts[b]], starts[a : b + 1] - starts[a]
