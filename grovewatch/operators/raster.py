@@ -188,16 +188,30 @@ def preprocess(
     )
 
 
-def scene_cover_counts(scenes: DataFrame, grid: GridSpec = DEFAULT_GRID) -> DataFrame:
-    """Per cell, how many scenes' footprints contain the cell centre.
-
-    Scenes of one tile share a footprint, so distinct footprints are
-    counted first and only those are rasterised: the work grows with the
-    grid, not with the number of scenes.
+def scene_cover_counts(cells: DataFrame, scenes: DataFrame, grid: GridSpec = DEFAULT_GRID, tile: int = 256) -> DataFrame:
+    """``cells`` with ``n_scenes``: how many scenes' footprints contain the centre of the cell ``(x, y)``.
+
+    Footprints are cut at tile borders. A tile that a footprint covers whole
+    adds to one count for all its cells; only in the others is a cell tested
+    against the parts of footprints there. Rows grow with tiles and given cells,
+    never with the area of footprints. Scenes with the same footprint are
+    counted first, so their number hardly matters.
     """
-    fp = imagery.footprint_cells(scenes, grid)
-    rects = fp.groupBy("x0", "x1", "y0", "y1").agg(F.count(F.lit(1)).alias("n"))
-    cells = rects.select(
-        "n", F.explode(F.sequence("x0", "x1")).alias("x"), "y0", "y1"
-    ).select("n", "x", F.explode(F.sequence("y0", "y1")).alias("y"))
-    return cells.groupBy("x", "y").agg(F.sum("n").alias("n_scenes"))
+    rects = imagery.footprint_cells(scenes, grid).groupBy("x0", "x1", "y0", "y1").agg(F.count(F.lit(1)).alias("n"))
+    rects = rects.where("x0 <= x1 and y0 <= y1")
+    spread = lambda low, high: F.explode(F.sequence(F.floor(F.col(low) / tile).cast("int"), F.floor(F.col(high) / tile).cast("int")))
+    parts = rects.withColumn("tx", spread("x0", "x1")).withColumn("ty", spread("y0", "y1"))
+    left, top = F.col("tx") * tile, F.col("ty") * tile
+    parts = parts.groupBy(
+        "tx", "ty", F.greatest("x0", left).alias("x0"), F.least("x1", left + tile - 1).alias("x1"),
+        F.greatest("y0", top).alias("y0"), F.least("y1", top + tile - 1).alias("y1"),
+    ).agg(F.sum("n").alias("n"))
+    whole = (F.col("x1") - F.col("x0") == tile - 1) & (F.col("y1") - F.col("y0") == tile - 1)
+    tiles = parts.groupBy("tx", "ty").agg(
+        F.sum(F.when(whole, F.col("n")).otherwise(0)).alias("whole"),
+        F.collect_list(F.when(~whole, F.struct("x0", "x1", "y0", "y1", "n"))).alias("pieces"),
+    )
+    inside = F.filter("pieces", lambda r: F.col("x").between(r["x0"], r["x1"]) & F.col("y").between(r["y0"], r["y1"]))
+    count = F.aggregate(inside, F.coalesce("whole", F.lit(0)).cast("bigint"), lambda a, r: a + r["n"])
+    placed = cells.withColumns({"tx": F.floor(F.col("x") / tile).cast("int"), "ty": F.floor(F.col("y") / tile).cast("int")})
+    return placed.join(tiles, ["tx", "ty"], "left").withColumn("n_scenes", F.coalesce(count, F.lit(0))).drop("tx", "ty", "whole", "pieces")

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grovewatch.functions.spectral import INDEX_FUNCTIONS
 from grovewatch.grid import DEFAULT_GRID
 from grovewatch.operators import geometry, imagery, patches, raster, vector
 from grovewatch.session import cut_lineage, output_path
+from grovewatch.sources.rasters import write_raster
 from grovewatch.sources.tables import BANDS, Tables
 
 SEASON_2024 = ("2024-04-01", "2024-10-01")
 SEASON_2023 = ("2023-04-01", "2023-10-01")
+#: Grid rows between the same cell of two years when several years are labelled at once.
+YEAR_BAND = 1 << 24
 
 
 # --- clouds and shadows ---------------------------------------------------
@@ -222,10 +227,7 @@ def _stability(t: Tables, denominator: str = "all", threshold: float = 0.4) -> D
     if denominator == "valid":
         per = per.withColumn("n_scenes", F.col("n_valid"))
     else:
-        cover = raster.scene_cover_counts(sel)
-        per = per.join(cover, ["x", "y"], "left").withColumn(
-            "n_scenes", F.coalesce("n_scenes", F.lit(0)).cast("bigint")
-        )
+        per = raster.scene_cover_counts(per, sel)
     return per.withColumn("stable", F.col("hits") >= F.lit(0.7) * F.col("n_scenes"))
 
 
@@ -260,7 +262,6 @@ def grove_mapping(spark: SparkSession, data_dir: str, min_cells: int = 10, write
         "y_max",
     )
     if write:
-        from grovewatch.sources.rasters import write_raster
         from grovewatch.sources.geojson import write_patch_outlines
 
         mask = st.join(kept.select("x", "y").withColumn("m", F.lit(1)), ["x", "y"], "left").select(
@@ -304,6 +305,51 @@ def _grove_cells(t: Tables, threshold: float = 0.4, min_cells: int = 10) -> Data
     return per.join(sv.where("kept").select("x", "y", "patch_id"), ["x", "y"], "left")
 
 
+def season_groves(t: Tables, years: Sequence[int], threshold: float = 0.4, min_cells: int = 10) -> DataFrame:
+    """Per year and cell seen from April to September: whether it lies in a grove patch.
+
+    Cells, thresholds and patches are those of one season's grove area. All
+    years are read in one pass, and their patches are found together: each year
+    has a band of rows of its own on a taller grid, so no patch joins two years.
+    """
+    start, end = f"{min(years)}-04-01", f"{max(years)}-10-01"
+    season = F.month("date").between(4, 9) & F.year("date").isin(list(years))
+    sel = imagery.select_scenes(t.scenes, "L2A", start, end, 30).where(season)
+    rows = imagery.pixel_rows(t.pixels, sel, ["date", "b4", "b8"], start, end).dropDuplicates(["scene_id", "x", "y"])
+    ndvi = INDEX_FUNCTIONS["NDVI"](1.0)
+    per = rows.groupBy(F.year("date").alias("year"), "x", "y").agg(F.median(ndvi).alias("ndvi_median")).where(F.col("ndvi_median").isNotNull())
+    per = cut_lineage(per.withColumn("row", F.col("y") + (F.col("year") - min(years)) * YEAR_BAND))
+    patch = patches.sieve(per.where(F.col("ndvi_median") > threshold).select("x", F.col("row").alias("y")), min_cells).where("kept")
+    return per.join(patch.select("x", F.col("y").alias("row"), F.lit(True).alias("grove")), ["x", "row"], "left").select(
+        "year", "x", "y", F.coalesce("grove", F.lit(False)).alias("grove")
+    )
+
+
+def grove_change(spark: SparkSession, data_dir: str, years: Sequence[int] = tuple(range(2020, 2025)), write: bool = True) -> DataFrame:
+    """Hectares of grove kept, gained and lost since the year before, per zone and year.
+
+    Only cells seen in both years are compared. With ``write`` the changed cells
+    are stored with their grid spec: year, and 1 for gained or -1 for lost.
+    """
+    t = Tables(spark, data_dir)
+    groves = season_groves(t, sorted({*years, *(y - 1 for y in years)}))
+    before = groves.select((F.col("year") + 1).alias("year"), "x", "y", F.col("grove").alias("was"))
+    change = cut_lineage(groves.where(F.col("year").isin(list(years))).join(before, ["year", "x", "y"]))
+    if write:
+        moved = change.where("grove <> was").select("x", "y", "year", F.when(F.col("grove"), 1).otherwise(-1).cast("tinyint").alias("value"))
+        write_raster(moved, output_path(spark, "grove_change"))
+    counted = geometry.zone_cells(t.zones).join(change, ["x", "y"]).groupBy("zone_id", "year").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count_if(F.expr("grove and was")).alias("kept"),
+        F.count_if(F.expr("grove and not was")).alias("gained"),
+        F.count_if(F.expr("was and not grove")).alias("lost"),
+    )
+    spine = t.zones.select("zone_id", F.explode(F.lit(list(years))).alias("year"))
+    full = spine.join(counted, ["zone_id", "year"], "left").fillna(0)
+    hectares = [(F.col(c) * F.lit(DEFAULT_GRID.cell_ha)).alias(f"{c}_ha") for c in ("kept", "gained", "lost")]
+    return full.select(F.col("zone_id").cast("bigint").alias("zone_id"), "year", "n_cells", *hectares)
+
+
 def _grove_by_zone(t: Tables) -> DataFrame:
     cells = geometry.zone_cells(t.zones)
     g = cells.join(_grove_cells(t), ["x", "y"])

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grovewatch.functions.spectral import INDEX_FUNCTIONS, band_formula
-from grovewatch.operators import geometry, imagery, series
+from grovewatch.operators import geometry, imagery, raster, series
 from grovewatch.plans import files
+from grovewatch.plans.raster import stable_mask
 from grovewatch.session import cut_lineage, output_path
 from grovewatch.sources.tables import Tables
 
@@ -229,40 +230,84 @@ def season_zone_series(
     )
     if not write:
         return sm
-    # Cheap to rebuild from the checkpointed zonal means, so kept in memory only.
+    zones = Tables(spark, data_dir).zones
+    if zone_name is not None:
+        zones = zones.where(F.col("name") == zone_name)
+    base = output or output_path(spark, "season_zone_run")
+    return store_zone_run(spark, zones, raw, sm, years, min_points, base)
+
+
+def store_zone_run(
+    spark: SparkSession, zones: DataFrame, raw: DataFrame, sm: DataFrame, years: Sequence[int], min_points: int, base: str
+) -> DataFrame:
+    """Write a run's daily series, season records, stats, documents and status under ``base``; return the daily series.
+
+    ``raw`` holds the scene-level zonal means, ``sm`` the smoothed series of those
+    with ``min_points`` or more. A zone without any such series is skipped, with
+    the reason in its status row.
+    """
+    keys = ["zone_id", "index_name"]
+    # Cheap to rebuild from the zonal means, so kept in memory only.
     sm = sm.persist()
     records = series.phenology_by_year(sm, keys, years)
-    stats = series.series_stats(gated, sm, keys)
-    zones = Tables(spark, data_dir).zones.select(
-        F.col("zone_id").cast("bigint").alias("zone_id"), F.col("name").alias("province_name")
-    )
+    stats = series.series_stats(series.min_obs_gate(raw, keys, min_points), sm, keys)
+    zones = zones.select(F.col("zone_id").cast("bigint").alias("zone_id"), F.col("name").alias("province_name"))
     counts = raw.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_raw"))
     status = zones.join(counts, "zone_id", "left").groupBy("zone_id", "province_name").agg(
         F.coalesce(F.sum("n_raw"), F.lit(0)).cast("bigint").alias("n_raw_points"),
         F.count_if(F.col("n_raw") >= min_points).alias("n_indices_processed"),
     )
-    status = status.withColumn(
-        "status", F.when(F.col("n_indices_processed") > 0, "processed").otherwise("skipped")
-    )
-    if zone_name is not None:
-        zones = zones.where(F.col("province_name") == zone_name)
-        status = status.where(F.col("province_name") == zone_name)
-    base = output or output_path(spark, "season_zone_run")
+    processed = F.col("n_indices_processed") > 0
+    reason = F.when(processed, F.lit(None)).when(F.col("n_raw_points") == 0, "no observations").otherwise(f"fewer than {min_points} observations")
+    status = status.withColumns({"status": F.when(processed, "processed").otherwise("skipped"), "reason": reason})
     records.write.parquet(f"{base}/seasons")
     stats.write.parquet(f"{base}/stats")
     status.write.parquet(f"{base}/status")
-    docs = files.series_documents(
-        sm.withColumnRenamed("zone_id", "province_id"),
-        records.withColumnRenamed("zone_id", "province_id"),
-        zones.withColumnRenamed("zone_id", "province_id"),
-        stats.withColumnRenamed("zone_id", "province_id"),
-    )
+    docs = files.series_documents(*[x.withColumnRenamed("zone_id", "province_id") for x in (sm, records, zones, stats)])
     docs.write.partitionBy("slug").text(f"{base}/documents")
     sm.write.parquet(f"{base}/daily")
     sm.unpersist()
     return spark.read.parquet(f"{base}/daily")
 
 
+def grove_season_run(
+    spark: SparkSession,
+    data_dir: str,
+    start: str = "2019-04-01",
+    end: str = "2024-10-31",
+    max_cloud: float = 30,
+    indices: Sequence[str] = PRODUCTION_INDICES,
+    min_points: int = 10,
+    years: Sequence[int] = tuple(range(2019, 2025)),
+    output: str | None = None,
+) -> DataFrame:
+    """Monitoring run over orchards only: yearly season records per zone and index from clear pixels in stable groves.
+
+    ``n_dates`` counts the dates of the season with an observation. Daily
+    series, documents and a status per zone are written under ``output``, a
+    folder that doesn't exist yet. Pixels outside groves go before clouds and
+    shadows are looked up, so these joins grow with the groves.
+    """
+    t = Tables(spark, data_dir)
+    groves = cut_lineage(stable_mask(spark, data_dir).where("mask = 1").select("x", "y"))
+    cells = geometry.zone_cells(t.zones).join(groves, ["x", "y"], "left_semi")
+    scenes = imagery.select_scenes(t.scenes, "L2A", start, end, max_cloud)
+    pixels = t.pixels.join(groves, ["x", "y"], "left_semi")
+    clear = raster.preprocess(pixels, scenes, t.cloud_prob, bands=imagery.index_bands(indices), start=start, end=end).where("clear")
+    pairs = imagery.scenes_over_zones(scenes, t.zones)
+    keys = ["zone_id", "index_name"]
+    raw = imagery.zonal_index_series(clear, scenes, cells, indices, "mean", pairs, start, end)
+    raw = cut_lineage(raw.withColumn("zone_id", F.col("zone_id").cast("bigint")))
+    gated = series.min_obs_gate(raw, keys, min_points)
+    sm = series.fill_and_smooth(gated.select(*keys, "date", "value"), keys).select(*keys, "date", "value", "value_smoothed")
+    base = output or output_path(spark, "grove_season_run")
+    store_zone_run(spark, t.zones, raw, sm, years, min_points, base)
+    in_season = F.date_format("date", "MMdd").between("0401", "1031")
+    seen = gated.where(in_season).groupBy(*keys, F.year("date").alias("year")).agg(F.count_distinct("date").alias("n_dates"))
+    records = spark.read.parquet(f"{base}/seasons").join(seen, [*keys, "year"], "left").fillna(0, ["n_dates"])
+    return records.select(*keys, "year", "n_dates", *series.PHENOLOGY_FIELDS)
+
+
 def season_zone_records(
     spark: SparkSession, data_dir: str, years: Sequence[int] = tuple(range(2019, 2025)), zone_name: str | None = None
 ) -> DataFrame:
