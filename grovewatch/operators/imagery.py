@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from grovewatch.functions.spectral import INDEX_FUNCTIONS
 from grovewatch.grid import DEFAULT_GRID, GridSpec
 from grovewatch.operators.geometry import bbox_overlap_pairs
+from grovewatch.operators.quantiles import exact_median
 
 PRODUCTS = ("L2A", "L1C")
 # Largest scene list sent to every executor with the pixel scan (ids are
@@ -86,6 +87,14 @@ def pixel_rows(
     return px.select(*cols).join(scene_keys(scenes), "scene_id", "left_semi")
 
 
+def within_box(pixels: DataFrame, cells: DataFrame) -> DataFrame:
+    """Pixel rows in the bounding box of ``cells``, as a filter on x and y that reaches the scan."""
+    box = cells.agg(*[f(c) for c in ("x", "y") for f in (F.min, F.max)]).first()
+    if box[0] is None:
+        return pixels.where(F.lit(False))
+    return pixels.where(F.col("x").between(box[0], box[1]) & F.col("y").between(box[2], box[3]))
+
+
 def scene_keys(scenes: DataFrame) -> DataFrame:
     """The selected scene ids, broadcast when their count is within ``BROADCAST_SCENE_LIMIT``.
 
@@ -113,8 +122,6 @@ def index_bands(indices: Sequence[str]) -> list[str]:
 def _reduce(col: str, reducer: str):
     if reducer == "mean":
         return F.avg(col)
-    if reducer == "median":
-        return F.median(col)
     if reducer == "max":
         return F.max(col)
     raise ValueError(f"unknown reducer {reducer!r}; expected one of {REDUCERS}")
@@ -136,8 +143,9 @@ def zonal_index_series(
     """Per zone, scene and index: the reduction of the index over the zone's cells.
 
     Returns ``zone_id, scene_id, date, index_name, value``; only groups with
-    at least one non-null value appear. All indices are reduced in a single
-    aggregation and unpivoted afterwards, so the pixel table is read once.
+    at least one non-null value appear. Means and maxima of all indices are
+    taken in a single aggregation and unpivoted afterwards; medians count their
+    way to the middle value where a zone has many cells.
     ``scene_zone`` optionally restricts which scenes count for which zone;
     ``formulas`` adds named expressions over ``formula_bands``.
     """
@@ -155,6 +163,10 @@ def zonal_index_series(
     with_idx = joined.select(
         "zone_id", "scene_id", "date", *[v.alias(n) for n, v in values.items()]
     )
+    if reducer == "median":
+        # A scene has one date; as a key it comes along.
+        cells = with_idx.unpivot(["zone_id", "scene_id", "date"], names, "index_name", "value")
+        return exact_median(cells, ["zone_id", "scene_id", "date", "index_name"], "value").withColumnRenamed("median", "value")
     agg = with_idx.groupBy("zone_id", "scene_id").agg(
         F.first("date").alias("date"), *[_reduce(n, reducer).alias(n) for n in names]
     )

@@ -62,14 +62,43 @@ def ring_simplifier(tolerance: float):
     return simplify_batch
 
 
+def _near_edges(a: np.ndarray, b: np.ndarray, most: int = 16):
+    """Pairs (i, j), i < j, of edges whose bounding boxes may meet, in batches.
+
+    Edges are listed in the cells of a grid, and those that share a cell form
+    pairs. The few edges over more than ``most`` cells are paired with all others.
+    """
+    n = len(a)
+    low, high = np.minimum(a, b), np.maximum(a, b)
+    origin, side = low.min(axis=0), max(np.median((high - low).max(axis=1)), (high.max(axis=0) - low.min(axis=0)).max() / 2**20, np.finfo(float).tiny)
+    first, last = ((low - origin) // side).astype(np.int64), ((high - origin) // side).astype(np.int64)
+    wide, tall = (last - first + 1).T
+    long = wide * tall > most
+    for i in np.flatnonzero(long):
+        others = np.flatnonzero(~long | (np.arange(n) > i))
+        yield np.minimum(i, others), np.maximum(i, others)
+    own = np.flatnonzero(~long)
+    times = (wide * tall)[own]
+    edge = np.repeat(own, times)
+    nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    cell = (first[edge, 0] + nth % wide[edge]) * 2**32 + first[edge, 1] + nth // wide[edge]
+    order = np.lexsort((edge, cell))
+    edge, cell = edge[order], cell[order]
+    step, at = 1, np.arange(len(cell))
+    # Each entry of a cell meets the next one, then the one after, until no cell has so many.
+    while len(at := at[at + step < len(cell)]) and len(at := at[cell[at] == cell[at + step]]):
+        yield edge[at], edge[at + step]
+        step += 1
+
+
 def _segments_cross(p: np.ndarray) -> bool:
     """True when a closed ring (first == last) has two non-adjacent edges that meet."""
     a, b = p[:-1], p[1:]
-    side = lambda o, u, v: (u[..., 0] - o[..., 0]) * (v[..., 1] - o[..., 1]) - (u[..., 1] - o[..., 1]) * (v[..., 0] - o[..., 0])
-    # Each edge against all later ones but its neighbour; an edge never crosses its neighbours.
-    for i in range(len(a) - 2):
-        c, d = a[i + 2 :], b[i + 2 :]
-        if np.any((side(a[i], b[i], c) * side(a[i], b[i], d) < 0) & (side(c, d, a[i]) * side(c, d, b[i]) < 0)):
+    side = lambda o, u, v: (u[:, 0] - o[:, 0]) * (v[:, 1] - o[:, 1]) - (u[:, 1] - o[:, 1]) * (v[:, 0] - o[:, 0])
+    for i, j in _near_edges(a, b):
+        # An edge never crosses its neighbours.
+        i, j = i[j > i + 1], j[j > i + 1]
+        if np.any((side(a[i], b[i], a[j]) * side(a[i], b[i], b[j]) < 0) & (side(a[j], b[j], a[i]) * side(a[j], b[j], b[i]) < 0)):
             return True
     return False
 

@@ -48,9 +48,8 @@ def clip_to_zone(spark: SparkSession, data_dir: str, zone_id: int = 1) -> DataFr
     """Pixel rows whose cell centre lies inside one zone, rows kept whole."""
     t = Tables(spark, data_dir)
     cells = geometry.zone_cells(t.zones.where(F.col("zone_id") == zone_id)).select("x", "y")
-    return t.pixels.select("scene_id", "date", "x", "y", "b8").join(
-        cells, ["x", "y"], "left_semi"
-    ).select("scene_id", "date", "x", "y", "b8")
+    rows = imagery.within_box(t.pixels, cells).select("scene_id", "date", "x", "y", "b8")
+    return rows.join(cells, ["x", "y"], "left_semi").select("scene_id", "date", "x", "y", "b8")
 
 
 def zonal_series(spark: SparkSession, data_dir: str, reducer: str = "mean") -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import PandasUDFType
 
 from grovewatch.grid import DEFAULT_GRID
-from grovewatch.operators import geometry, patches, raster, vector
+from grovewatch.operators import geometry, imagery, patches, raster, vector
 from grovewatch.plans.raster import stable_mask
 from grovewatch.session import cut_lineage, output_path
 from grovewatch.sources import geojson, rasters
@@ -100,7 +100,7 @@ def raster_write(spark: SparkSession, data_dir: str, zone_id: int = 1) -> DataFr
     """Median 2023 NDVI of one zone's cells stored by tile with its grid spec, read back."""
     t = Tables(spark, data_dir)
     cells = geometry.zone_cells(t.zones.where(F.col("zone_id") == zone_id)).select("x", "y")
-    rows = raster.season_pixels(t.pixels, t.scenes, "2023-01-01", "2024-01-01", 20, ["b4", "b8"])
+    rows = raster.season_pixels(imagery.within_box(t.pixels, cells), t.scenes, "2023-01-01", "2024-01-01", 20, ["b4", "b8"])
     rows = rows.join(cells, ["x", "y"], "left_semi")
     med = raster.index_median(rows).where(F.col("ndvi").isNotNull()).select("x", "y", F.col("ndvi").alias("value"))
     path = output_path(spark, "ndvi_raster")
