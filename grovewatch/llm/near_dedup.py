@@ -10,9 +10,11 @@ probability equal to their similarity.
 
 Signatures are banded. Documents of a band's bucket are first compared with its
 first and last one on the exact bags, and verified links join them into classes.
-Where a bucket then still holds several classes, their members are compared with
-each other, so no pair that meets in a bucket is left out, and a large group of
-copies is never paired with itself.
+Where a bucket then still holds several classes, the links between these are
+found through what sets each document apart from the shingles that most of the
+group have. Texts that resemble each other less than asked for differ from them
+in different places, so hardly any of their pairs become candidates, while no
+pair that meets in a bucket and is similar enough is left out.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from grovewatch.session import cut_lineage
 
 SHINGLE_STEP = np.uint64(0x9E3779B97F4A7C15)
 LOW48 = np.uint64((1 << 48) - 1)
+#: More than sums of a few fractions are off by, and less than they can differ.
+ROUNDING = 1e-6
 #: Texts hashed at once, in bytes.
 CHUNK_BYTES = 4 << 20
 
@@ -111,8 +115,6 @@ def _signature_rows(words: int, bands: int, rows: int):
                 made = signatures(docs, shingles, times, b - a, bands * rows).reshape(b - a, bands, rows)
                 keys = mix((made * scale).sum(axis=2, dtype=np.uint64)).view(np.int64)
                 first, has = np.flatnonzero(np.diff(docs, prepend=-1)), np.bincount(docs, minlength=b - a) > 0
-                # One byte of each component is enough to estimate a similarity.
-                sketch = pa.array([x.tobytes() for x in made.astype(np.uint8).reshape(b - a, -1)], pa.binary())
                 bag = []
                 for salt in (1, 2):
                     whole = np.zeros(b - a, np.uint64)
@@ -121,7 +123,7 @@ def _signature_rows(words: int, bands: int, rows: int):
                     bag.append(pa.array(whole.view(np.int64)))
                 ends = np.concatenate([[0], np.cumsum(np.where(has, bands, 0))]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[has].ravel()))
-                yield pa.RecordBatch.from_arrays([part.column(0), *bag, lists, sketch], ["doc_id", "bag1", "bag2", "bands", "sketch"])
+                yield pa.RecordBatch.from_arrays([part.column(0), *bag, lists], ["doc_id", "bag1", "bag2", "bands"])
 
     return sign
 
@@ -142,29 +144,14 @@ def _bag_rows(words: int):
     return bags
 
 
-def _similar(threshold: float, size: int):
-    """Pairs (a, b, sketch_a, sketch_b) that may reach the threshold: at most three standard deviations below it."""
-    least = size * threshold - 3 * (size * threshold * (1 - threshold)) ** 0.5
-
-    def matrix(column: pa.Array) -> np.ndarray:
-        column = column.cast(pa.large_binary())
-        _, offsets, data = column.buffers()
-        first = np.frombuffer(offsets, np.int64)[column.offset]
-        return np.frombuffer(data, np.uint8)[first : first + len(column) * size].reshape(-1, size)
-
-    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                same = np.count_nonzero(matrix(batch.column(2)) == matrix(batch.column(3)), axis=1)
-                yield batch.select([0, 1]).filter(pa.array(same >= least))
-
-    return similar
+def _bags(wanted: DataFrame, rows: DataFrame, words: int) -> DataFrame:
+    """node, bag: the elements of the bag of each wanted doc_id."""
+    return cut_lineage(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows(words), "node long, bag array<long>"))
 
 
 def _links(pairs: DataFrame, rows: DataFrame, words: int, threshold: float) -> DataFrame:
     """The pairs (a, b) whose exact bags reach the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    bags = cut_lineage(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows(words), "node long, bag array<long>"))
+    bags = _bags(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), rows, words)
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
     compared = (
         pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
@@ -174,22 +161,67 @@ def _links(pairs: DataFrame, rows: DataFrame, words: int, threshold: float) -> D
     return cut_lineage(compared.where(F.col("shared") >= threshold * (F.col("both") - F.col("shared"))).select("a", "b"))
 
 
-def _across_classes(heads: DataFrame, classes: DataFrame, threshold: float, size: int) -> DataFrame:
-    """Pairs that share a bucket but no class and whose sketches are similar.
-
-    The members outside a bucket's first class meet those of all other classes;
-    the first class, which holds the copies in a large bucket, never meets itself.
-    """
+def _mixed_groups(heads: DataFrame, classes: DataFrame) -> DataFrame:
+    """group, head, label: the documents of all buckets with several classes, by the largest class of the bucket."""
     named = heads.where("head is not null").join(classes.withColumnRenamed("node", "head"), "head", "left")
     known = named.select("head", F.coalesce("label", "head").alias("label"), F.posexplode("bands").alias("band", "bucket"))
-    mixed = known.groupBy("band", "bucket").agg(F.min("label").alias("lead"), F.max("label").alias("top")).where("lead < top").drop("top")
-    members = cut_lineage(known.join(mixed, ["band", "bucket"]).join(heads.select("head", "sketch"), "head"))
-    strays = members.where("label <> lead").select("band", "bucket", F.col("head").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"))
-    others = members.select("band", "bucket", "lead", F.col("head").alias("b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
-    once = (F.col("label_b") == F.col("lead")) | (F.col("a") < F.col("b"))
-    met = strays.join(others, ["band", "bucket"]).where((F.col("label_a") != F.col("label_b")) & once)
-    near = met.select("a", "b", "sketch_a", "sketch_b").mapInArrow(_similar(threshold, size), "a long, b long")
-    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    sizes = known.groupBy("band", "bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    mixed = sizes.groupBy("band", "bucket").agg(F.max_by("label", F.struct("n", -F.col("label"))).alias("group"), F.count(F.lit(1)).alias("labels")).where("labels > 1")
+    return known.join(mixed, ["band", "bucket"]).select("group", "head", "label").distinct()
+
+
+def _differences(members: DataFrame, bags: DataFrame) -> DataFrame:
+    """``members`` with the number of elements of the bag, ``size``, and those by which it differs from the centre of its group.
+
+    The centre holds what more than half of the group have, so it is at most
+    twice as large as an average bag.
+    """
+    held = members.join(bags.withColumnRenamed("node", "head"), "head")
+    counts = held.select("group", F.explode("bag").alias("e")).groupBy("group", "e").agg(F.count(F.lit(1)).alias("n"))
+    centres = counts.join(members.groupBy("group").agg(F.count(F.lit(1)).alias("of")), "group").where("2 * n > of").groupBy("group").agg(F.collect_list("e").alias("centre"))
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    lacks = F.transform(F.array_except(centre, "bag"), F.bitwise_not)
+    return cut_lineage(held.join(centres, "group", "left").select("group", "head", "label", F.size("bag").alias("size"), F.concat(F.array_except("bag", centre), lacks).alias("off")))
+
+
+def _across_classes(members: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of a group but different classes that may reach the threshold, without listing the others.
+
+    Let the excess of a document be the size of its difference from the centre,
+    less its allowance: the share (1 - t) / (1 + t) of its bag. Two documents
+    are similar if and only if their differences have half of their summed
+    excess in common. So if the sum is not positive they are, and then both are
+    similar to the document with the smallest excess, which stands for all such
+    pairs. For the others the common part is searched: of a difference with n
+    elements that others have too, one of the n - c + 1 rarest is among the c in
+    common. Partners are looked up by levels of excess, as c depends on both.
+    """
+    share = (1 - threshold) / (1 + threshold)
+    rows = _differences(members, bags).withColumn("excess", F.size("off") - share * F.col("size"))
+    least = rows.groupBy("group").agg(
+        F.min_by(F.struct("head", "label", "excess"), F.struct("excess", "head")).alias("best"), F.greatest(F.lit(1.0), share * F.avg("size") / 2).alias("step")
+    )
+    rows = cut_lineage(rows.join(least, "group").withColumn("near", F.col("excess") <= ROUNDING - F.col("best.excess")))
+    sure = rows.where("near and label <> best.label").select(F.col("best.head").alias("a"), F.col("head").alias("b"))
+
+    # Only groups with documents that are not near can have further links.
+    open_ = rows.join(rows.where("not near").select("group").distinct(), "group", "left_semi")
+    each = open_.select("group", "head", F.explode("off").alias("e"))
+    common = each.groupBy("group", "e").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    rarest = each.join(common, ["group", "e"]).groupBy("group", "head").agg(F.transform(F.array_sort(F.collect_list(F.struct("n", "e"))), lambda x: x["e"]).alias("shared"))
+    found = open_.drop("off").join(rarest, ["group", "head"])
+    # The least and the largest excess that a similar document can have.
+    low = F.greatest("best.excess", F.col("excess") - 2 * share / threshold * F.col("size"), F.when(F.col("near"), -F.col("best.excess")))
+    found = found.withColumns({"low": low, "high": 2 * F.size("shared") - F.col("excess")}).where("low <= high")
+    level = lambda x: F.floor(F.col(x) / F.col("step")).cast("int")
+    asked = found.withColumn("own", level("excess")).withColumn("other", F.explode(F.sequence(level("low"), level("high"))))
+    in_common = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.greatest("low", F.col("other") * F.col("step"))) / 2 - ROUNDING)).cast("int")
+    first = F.slice("shared", 1, F.greatest(F.lit(0), F.size("shared") - in_common + 1))
+    keys = asked.select("group", "own", "other", "near", "label", "head", F.explode(first).alias("e"))
+    others = keys.select("group", F.col("other").alias("own"), F.col("own").alias("other"), "e", F.col("head").alias("b"), F.col("label").alias("label_b"), F.col("near").alias("near_b"))
+    met = keys.join(others, ["group", "own", "other", "e"]).where("head < b and label <> label_b and not (near and near_b)")
+    pairs = sure.unionByName(met.select(F.col("head").alias("a"), "b"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicate_classes(
@@ -211,9 +243,9 @@ def near_duplicate_classes(
     null identifier are classes of their own unless a copy has an identifier.
     """
     rows_in = docs.select(docs[doc_id].cast("long").alias("doc_id"), docs[text].cast("string").alias("text"))
-    signed = cut_lineage(rows_in.mapInArrow(_signature_rows(words, bands, rows), "doc_id long, bag1 long, bag2 long, bands array<long>, sketch binary"))
+    signed = cut_lineage(rows_in.mapInArrow(_signature_rows(words, bands, rows), "doc_id long, bag1 long, bag2 long, bands array<long>"))
     # One document stands for all with its bag.
-    heads = signed.groupBy("bag1", "bag2").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch"))
+    heads = signed.groupBy("bag1", "bag2").agg(F.min("doc_id").alias("head"), F.first("bands").alias("bands"))
     heads = cut_lineage(heads)
     entries = heads.where(F.col("head").isNotNull()).select("head", F.posexplode("bands").alias("band", "bucket"))
     ends = entries.groupBy("band", "bucket").agg(F.min("head").alias("low"), F.max("head").alias("high")).where("low < high")
@@ -223,7 +255,9 @@ def near_duplicate_classes(
     pairs = cut_lineage(met.select("pair.a", "pair.b").where("a < b").distinct())
     links = _links(pairs, rows_in, words, threshold)
     classes = components(links)
-    missing = cut_lineage(_across_classes(heads, classes, threshold, bands * rows).join(pairs, ["a", "b"], "left_anti"))
+    members = cut_lineage(_mixed_groups(heads, classes))
+    apart = _across_classes(members, _bags(members.select(F.col("head").alias("doc_id")).distinct(), rows_in, words), threshold)
+    missing = cut_lineage(apart.join(pairs, ["a", "b"], "left_anti"))
     more = _links(missing, rows_in, words, threshold)
     if not more.isEmpty():
         classes = components(links.unionByName(more))

@@ -4,7 +4,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from grovewatch.llm.near_dedup import near_duplicate_classes, shingle_bags, signatures
+import pytest
+
+from grovewatch.llm.near_dedup import _across_classes, near_duplicate_classes, shingle_bags, signatures
 
 
 def bag(text, n=5):
@@ -33,8 +35,8 @@ def corpus():
     return docs
 
 
-def classes_by_all_pairs(docs):
-    ids = list(docs)
+def joined(ids, links):
+    """The smallest member of the component of each id."""
     parent = {i: i for i in ids}
 
     def top(i):
@@ -42,14 +44,19 @@ def classes_by_all_pairs(docs):
             i = parent[i]
         return i
 
-    for i in ids:
-        for j in ids:
-            if i < j and similarity(docs[i], docs[j]) >= 0.8:
-                a, b = sorted((top(i), top(j)))
-                parent[b] = a
+    for i, j in links:
+        a, b = sorted((top(i), top(j)))
+        parent[b] = a
     return {i: top(i) for i in ids}
 
 
+def classes_by_all_pairs(docs):
+    # The k-th occurrence of a shingle is an element of its own.
+    sets = {i: frozenset((x, k) for x, n in bag(t).items() for k in range(n)) for i, t in docs.items()}
+    near = lambda a, b: a == b or len(a & b) >= 0.8 * len(a | b)
+    return joined(docs, [(i, j) for i in docs for j in docs if i < j and near(sets[i], sets[j])])
+
+
 def test_classes_match_all_pairs(spark):
     docs = corpus()
     frame = spark.createDataFrame([(i, t, 0) for i, t in docs.items()], "doc_id long, text string, label int")
@@ -58,7 +65,8 @@ def test_classes_match_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.class_id) for r in got)
 
 
-def test_near_copies_amid_texts_that_resemble_each_other_less(spark):
+@pytest.mark.parametrize("times", [1, 10])
+def test_near_copies_amid_texts_that_resemble_each_other_less(spark, times):
     """All texts share many buckets, but only neighbours in the middle reach the threshold."""
     draw = random.Random(5)
     base = [f"w{i}" for i in range(300)]
@@ -69,17 +77,41 @@ def test_near_copies_amid_texts_that_resemble_each_other_less(spark):
             words[i] = f"x{draw.random()}"
         return words
 
-    docs = {i: changed(base, 5) for i in (*range(20), *range(40, 60))}
-    for i in range(20, 40, 2):
+    docs = {i: changed(base, 5) for i in (*range(20 * times), *range(40 * times, 60 * times))}
+    for i in range(20 * times, 40 * times, 2):
         own = changed(base, 5)
         docs |= {i: changed(own, 2), i + 1: changed(own, 2)}
     docs = {i: " ".join(words) for i, words in sorted(docs.items())}
     expected = classes_by_all_pairs(docs)
-    assert len(set(expected.values())) == 50
+    assert len(set(expected.values())) > 30
     frame = spark.createDataFrame(list(docs.items()), "doc_id long, text string")
     assert {r.doc_id: r.class_id for r in near_duplicate_classes(frame).collect()} == expected
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_no_link_between_classes_is_lost(spark, threshold):
+    """Random groups around one or two centres, with sizes and distances on either side of the threshold."""
+    draw = random.Random(int(threshold * 10))
+    members, bags, links = [], {}, []
+    for group in range(30):
+        centres = [set(draw.sample(range(500), draw.randrange(5, 60))) for _ in range(2)]
+        own = range(100 * group, 100 * group + draw.randrange(2, 40))
+        for i in own:
+            bag_ = set(draw.choice(centres))
+            for _ in range(draw.randrange(0, len(bag_) // 2 + 1)):
+                bag_ ^= {draw.choice([draw.randrange(500), draw.randrange(10**9)])}
+            bags[i] = bag_ or {1}
+        links += [(i, j) for i in own for j in own if i < j and len(bags[i] & bags[j]) >= threshold * len(bags[i] | bags[j])]
+    # Some links are known before.
+    known = draw.sample(links, len(links) // 3)
+    labels = joined(bags, known)
+    members = spark.createDataFrame([(i // 100, i, labels[i]) for i in bags], "group long, head long, label long")
+    frame = spark.createDataFrame([(i, list(b)) for i, b in bags.items()], "node long, bag array<long>")
+    found = {tuple(r) for r in _across_classes(members, frame, threshold).collect()}
+    assert joined(bags, known + [x for x in links if x in found]) == joined(bags, links)
+    assert all(labels[a] != labels[b] for a, b in found)
+
+
 def test_signature_agreement_estimates_weighted_jaccard():
     texts = ["a b c d e f g h " * 4 + "x y z", "a b c d e f g h " * 2 + "x y z q r s", "a b c d e f g h " * 7]
     docs, shingles, times = shingle_bags(pa.array(texts), 2)
