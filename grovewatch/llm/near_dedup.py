@@ -149,9 +149,8 @@ def _bags(wanted: DataFrame, rows: DataFrame, words: int) -> DataFrame:
     return cut_lineage(rows.join(wanted, "doc_id", "left_semi").mapInArrow(_bag_rows(words), "node long, bag array<long>"))
 
 
-def _links(pairs: DataFrame, rows: DataFrame, words: int, threshold: float) -> DataFrame:
+def _links(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
     """The pairs (a, b) whose exact bags reach the threshold."""
-    bags = _bags(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), rows, words)
     shared = F.size(F.array_intersect("bag_a", "bag_b"))
     compared = (
         pairs.join(bags.select(F.col("node").alias("a"), F.col("bag").alias("bag_a")), "a")
@@ -215,6 +214,9 @@ def _across_classes(members: DataFrame, bags: DataFrame, threshold: float) -> Da
     found = found.withColumns({"low": low, "high": 2 * F.size("shared") - F.col("excess")}).where("low <= high")
     level = lambda x: F.floor(F.col(x) / F.col("step")).cast("int")
     asked = found.withColumn("own", level("excess")).withColumn("other", F.explode(F.sequence(level("low"), level("high"))))
+    # Few levels have partners that look for them too.
+    answered = asked.select("group", F.col("other").alias("own"), F.col("own").alias("other")).distinct()
+    asked = asked.join(answered, ["group", "own", "other"], "left_semi")
     in_common = F.greatest(F.lit(1), F.ceil((F.col("excess") + F.greatest("low", F.col("other") * F.col("step"))) / 2 - ROUNDING)).cast("int")
     first = F.slice("shared", 1, F.greatest(F.lit(0), F.size("shared") - in_common + 1))
     keys = asked.select("group", "own", "other", "near", "label", "head", F.explode(first).alias("e"))
@@ -253,12 +255,13 @@ def near_duplicate_classes(
         F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("head").alias("b")), F.struct(F.col("head").alias("a"), F.col("high").alias("b")))).alias("pair")
     )
     pairs = cut_lineage(met.select("pair.a", "pair.b").where("a < b").distinct())
-    links = _links(pairs, rows_in, words, threshold)
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    links = _links(pairs, _bags(paired, rows_in, words), threshold)
     classes = components(links)
     members = cut_lineage(_mixed_groups(heads, classes))
-    apart = _across_classes(members, _bags(members.select(F.col("head").alias("doc_id")).distinct(), rows_in, words), threshold)
-    missing = cut_lineage(apart.join(pairs, ["a", "b"], "left_anti"))
-    more = _links(missing, rows_in, words, threshold)
+    bags = _bags(members.select(F.col("head").alias("doc_id")).distinct(), rows_in, words)
+    missing = cut_lineage(_across_classes(members, bags, threshold).join(pairs, ["a", "b"], "left_anti"))
+    more = _links(missing, bags, threshold)
     if not more.isEmpty():
         classes = components(links.unionByName(more))
     named = heads.select("bag1", "bag2", "head").join(classes, F.col("head") == F.col("node"), "left")
