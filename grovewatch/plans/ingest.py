@@ -10,17 +10,20 @@ from grovewatch.sources.tables import Tables
 from grovewatch.streaming import ingest
 
 
-def incremental_ingest(spark: SparkSession, data_dir: str, deliveries_path: str) -> DataFrame:
+def incremental_ingest(
+    spark: SparkSession, data_dir: str, deliveries_path: str, table_path: str | None = None, checkpoint_path: str | None = None
+) -> DataFrame:
     """Stream every delivery under ``deliveries_path`` into the composite table and return its state.
 
     ``deliveries_path`` holds pixel files in the ``pixels`` layout, each
     delivery written after the previous one. Scenes and zones come from
-    ``data_dir``. The composite table and the stream checkpoint live under
-    the shared output folder.
+    ``data_dir``. A run on the ``table_path`` and ``checkpoint_path`` of earlier
+    ones adds what has arrived since; both are new folders by default.
     """
+    if (table_path is None) != (checkpoint_path is None):
+        raise ValueError("table_path and checkpoint_path belong together")
     t = Tables(spark, data_dir)
-    cells = geometry.zone_cells(t.zones)
     base = output_path(spark, "ndvi_composites")
     return ingest.run_ingest(
-        spark, deliveries_path, t.scenes, cells, f"{base}/table", f"{base}/checkpoint"
+        spark, deliveries_path, t.scenes, geometry.zone_cells(t.zones), table_path or f"{base}/table", checkpoint_path or f"{base}/checkpoint"
     )
