@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from grovewatch.functions.register import crop_columns
 from grovewatch.operators import health
 from grovewatch.operators import series as series_ops
-from grovewatch.plans import raster, series
+from grovewatch.plans import files, raster, series
 from grovewatch.session import cut_lineage, output_path
+from grovewatch.sources import versions
 from grovewatch.sources.tables import Tables
 
 AS_OF = "2024-11-01 00:00:00"
@@ -233,34 +234,43 @@ def phenology_upsert(spark: SparkSession, data_dir: str, write: bool = True) ->
     return _snapshot(spark, out, "phenology_store") if write else out
 
 
-def replace_zone_seasons(store: DataFrame, new: DataFrame, zone_id: int) -> DataFrame:
-    """The season table with all rows of one zone replaced; unchanged if there is no new record."""
-    old = store.select(F.col("province_id").cast("bigint").alias("province_id"), *[F.col(c) for c in PHENOLOGY_COLUMNS[1:]])
-    if new.isEmpty():
-        return old
-    return old.where(F.col("province_id") != zone_id).unionByName(new.select(*PHENOLOGY_COLUMNS))
+def season_store(spark: SparkSession, data_dir: str, output: str | None = None) -> str:
+    """Write the stored seasons and a series document of every registered zone, each zone in files of its own.
+
+    Returns the folder, ``output`` or a new one; it must not exist yet.
+    """
+    t, path = Tables(spark, data_dir), output or output_path(spark, "season_store")
+    seasons = t.phenology_store.select(F.col("province_id").cast("bigint").alias("province_id"), *[F.col(c) for c in PHENOLOGY_COLUMNS[1:]])
+    versions.replace_parts(seasons, f"{path}/seasons", "province_id")
+    names = t.zone_registry.select(F.col("id").cast("bigint").alias("province_id"), F.col("name").alias("province_name"))
+    docs = files.series_documents(files.store_series_long(t.series_store), seasons, names)
+    versions.replace_parts(docs, f"{path}/documents", "slug")
+    return path
 
 
-def zone_retry(spark: SparkSession, data_dir: str, zone_name: str | None = None, output: str | None = None) -> DataFrame:
-    """Rerun the production for one zone and put its season records in place of the stored ones.
+def zone_retry(spark: SparkSession, data_dir: str, zone_name: str | None = None, store: str | None = None, output: str | None = None) -> DataFrame:
+    """Rerun the production for one zone and put its season records and document in place of the stored ones.
 
     Without a name the zone registered last, of the largest id, is retried.
-    Under ``output``, a folder that doesn't exist yet, it writes the zone's
-    series document and no other, the new ``phenology_store`` and a
-    ``retry_status`` of success or failure. A run without records is a failure and
-    leaves the table as it was.
+    ``store`` is the folder of a ``season_store``, of which only this zone's files
+    are replaced; without one it is written first. Under ``output``, a folder
+    that doesn't exist yet, the run leaves its own files and a ``retry_status``
+    of success or failure. A run without records is a failure and replaces
+    nothing. Returns the whole season table.
     """
     t = Tables(spark, data_dir)
     zones = t.zones.select("zone_id", "name") if zone_name is None else series.named_zone(t.zones, zone_name)
     zone = zones.orderBy(F.desc("zone_id")).first()
-    base = output or output_path(spark, "zone_retry")
+    store, base = store or season_store(spark, data_dir), output or output_path(spark, "zone_retry")
     daily = series.season_zone_series(spark, data_dir, zone_name=zone["name"], output=base)
     records = series_ops.phenology_by_year(daily.where(F.col("zone_id") == zone["zone_id"]), ["zone_id", "index_name"], tuple(range(2019, 2025)))
     new = cut_lineage(season_record_columns(records.where(F.col("peak_date").isNotNull()).withColumnRenamed("zone_id", "province_id")))
     outcome = [(zone["name"], "failure" if new.isEmpty() else "success")]
     spark.createDataFrame(outcome, "zone_name string, status string").write.parquet(f"{base}/retry_status")
-    replace_zone_seasons(t.phenology_store, new, zone["zone_id"]).write.parquet(f"{base}/phenology_store")
-    return spark.read.parquet(f"{base}/phenology_store")
+    if not new.isEmpty():
+        versions.replace_parts(new.select(*PHENOLOGY_COLUMNS), f"{store}/seasons", "province_id")
+        versions.replace_parts(spark.read.text(f"{base}/documents").select("slug", "value"), f"{store}/documents", "slug")
+    return versions.current_rows(spark, f"{store}/seasons").select(*PHENOLOGY_COLUMNS)
 
 
 # --- scorecard and register metrics ----------------------------------------------

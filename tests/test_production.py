@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from grovewatch.functions.spectral import band_formula
-from grovewatch.sources import csvfiles, geojson
+from grovewatch.sources import csvfiles, geojson, versions
 from grovewatch.streaming import ingest
 from grovewatch.plans import files, load, production, scenes, series, warehouse
 
@@ -109,6 +110,23 @@ def test_retry_replaces_one_zone_and_repeats_exactly(spark, small_dir, tmp_path)
     assert sorted(str(tuple(r)) for r in kept.collect()) == sorted(str(tuple(r)) for r in store.where(F.col("province_id") != zone).select(*others).collect())
 
 
+def test_retry_leaves_the_files_of_other_zones_alone(spark, small_dir, tmp_path):
+    store = load.season_store(spark, small_dir, str(tmp_path / "store"))
+    listed = lambda: {str(f): f.stat().st_mtime_ns for f in (tmp_path / "store").rglob("*.parquet") if "_log" not in f.parts}
+    documents = lambda: {r.slug: r.value for r in versions.current_rows(spark, f"{store}/documents").collect()}
+    before, old = listed(), documents()
+    zone = spark.read.parquet(f"{small_dir}/zones.parquet").orderBy(F.desc("zone_id")).first()
+    rows = load.zone_retry(spark, small_dir, store=store)
+    assert rows.where(F.col("province_id") == zone["zone_id"]).count() > 0
+    after, new = listed(), documents()
+    assert before.items() <= after.items()
+    added = {f for f in after if f not in before}
+    assert added and all(f"part=p{zone['zone_id']}/" in f or "documents" in f for f in added)
+    changed = {k for k in new if new[k] != old.get(k)}
+    assert len(changed) == 1 and old.keys() <= new.keys()
+    assert json.loads(new[changed.pop()])["province_name"] == zone["name"]
+
+
 def test_documents_of_every_layout(spark, tmp_path):
     (tmp_path / "izmir_timeseries.json").write_text('{\n  "indices": {\n    "NDVI": {\n      "phenology": {"peak_date": "2023-06-01", "peak_value": 0.5}\n    }\n  }\n}\n', "utf-8")
     (tmp_path / "two_timeseries.json").write_text(
