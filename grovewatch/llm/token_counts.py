@@ -19,7 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 BLANK = "▁"
 #: A run of blanks and the word after it.
@@ -168,3 +169,35 @@ def with_token_counts(docs: DataFrame, model: bytes, text: str = "text") -> Data
 
     rows = docs.select(*others, docs[text].cast("string").alias(text))
     return rows.mapInArrow(count, StructType([*rows.schema.fields[:-1], StructField("n_tokens", LongType())]))
+
+
+def with_token_ids(pieces: DataFrame, docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``pieces`` of texts with their ``token_ids``, so that they can be used without the texts.
+
+    A piece has ``doc_id``, ``start_token`` and ``n_tokens``; its text is that of
+    any row of ``docs`` with this identifier, a null one too. Each text is encoded
+    once, however many pieces it has. Pieces without tokens get an empty list.
+    """
+    own, key = pieces.columns, F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("key")
+    listed = pieces.select(key, F.struct(*own).alias("piece")).groupBy("key").agg(F.collect_list("piece").alias("pieces"))
+    texts = docs.select(docs[doc_id].alias("doc_id"), docs[text].cast("string").alias("text")).select(key, "text").dropDuplicates(["key"])
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        library = _counter(model).library
+        for batch in batches:
+            for first in range(0, batch.num_rows, 64):
+                rows = batch.slice(first, 64)
+                lists = rows.column(1)
+                flat = lists.flatten()
+                starts, sizes = (flat.field(c).to_numpy(zero_copy_only=False) for c in ("start_token", "n_tokens"))
+                parts, at = [], 0
+                for x, n in zip(rows.column(0), pc.list_value_length(lists).to_pylist()):
+                    ids = np.array(library.encode(x.as_py() or ""), np.int32)
+                    parts += [ids[a : a + m] for a, m in zip(starts[at : at + n], sizes[at : at + n])]
+                    at += n
+                ends = np.cumsum([0, *map(len, parts)]).astype(np.int32)
+                tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(parts) if parts else np.empty(0, np.int32)))
+                yield pa.RecordBatch.from_arrays([*flat.flatten(), tokens], [*own, "token_ids"])
+
+    fields = StructType([*pieces.schema.fields, StructField("token_ids", ArrayType(IntegerType()))])
+    return texts.join(listed, "key").select("text", "pieces").mapInArrow(encode, fields)

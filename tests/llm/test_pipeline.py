@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+
+import sentencepiece
 
 import corpus_pipeline
+from grovewatch.llm import jobs
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
@@ -41,6 +45,21 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     assert 21 in classes and 900 not in classes and len(classes) >= 355
     assert set(classes) == set(mixed) == set(packed)
 
+    # Every sequence can be built from the result alone.
+    library = sentencepiece.SentencePieceProcessor(model_proto=jobs.tokenizer_model())
+    ids = {i: library.encode(r.text or "") for i, r in mixed.items()}
+    sequences = {}
+    for r in docs.collect():
+        assert r.token_ids == ids[r.doc_id][r.start_token : r.start_token + r.n_tokens]
+        if r.sequence_id is not None:
+            sequences.setdefault(r.sequence_id, {})[r.offset] = r.token_ids
+    for parts in sequences.values():
+        places = sorted(parts)
+        assert places == [sum(len(parts[p]) for p in places[:k]) for k in range(len(places))]
+        assert sum(map(len, parts.values())) <= 4096
+    times = Counter(r.doc_id for r in spark.read.parquet(f"{tmp_path}/source mix").collect())
+    assert sum(len(x) for parts in sequences.values() for x in parts.values()) == sum(n * len(ids[i]) for i, n in times.items())
+
 
 def test_mix_reaches_its_weights_and_keeps_every_document(spark):
     # Words: short 8,000, medium 90,000, long 20,000; the weights are 1, 3 and 2.
