@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovewatch.llm import jobs, line_dedup, near_dedup, quality, source_mix
+from grovewatch.llm import jobs, line_dedup, near_dedup, quality, source_mix, token_counts
 from grovewatch.session import output_path
 
 
@@ -42,8 +42,9 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Training sequences of the remaining documents."""
-    return jobs.pack_by_tokens(docs, jobs.tokenizer_model())
+    """Training sequences of the remaining documents: their pieces in place, with token identifiers."""
+    model = jobs.tokenizer_model()
+    return token_counts.with_token_ids(jobs.pack_by_tokens(docs, model), docs, model)
 
 
 STAGES = [
@@ -55,11 +56,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each result is written before the next stage reads it."""
-    docs = jobs.table(spark, data_dir, "documents")
+def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the documents; each result is written before the next stage reads it.
+
+    The results go to folders named after the stages under ``output``, which must
+    not exist yet; the last one, ``packing``, is returned. Its rows hold the
+    tokens of a piece of a document and their place in a training sequence.
+    """
+    docs, base = jobs.table(spark, data_dir, "documents"), output or output_path(spark, "corpus")
     for name, stage in STAGES:
-        path = output_path(spark, name.replace(" ", "_"))
+        path = f"{base}/{name.replace(' ', '_')}"
         stage(spark, docs, data_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
