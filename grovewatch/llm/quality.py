@@ -1,9 +1,8 @@
 """Text quality by a small convolutional network over bytes.
 
 A text is read whole, in overlapping chunks of bytes. Learned filters slide over
-each chunk and keep their strongest response; one more value of a chunk is the
-part of it that repeats at a fixed distance, which narrow filters can't see. Mean
-and maximum over all chunks are combined into one probability.
+each chunk and keep their strongest response. Mean and maximum over all chunks
+are combined into one probability.
 """
 
 from __future__ import annotations
@@ -20,8 +19,6 @@ from grovewatch.llm.textarrays import slices, text_buffer
 
 STRIDE, CHUNK = 256, 288
 WIDTH, FILTERS = 4, 16
-#: Distances at which a chunk is compared with itself.
-LAGS = range(3, 25)
 SLICE_BYTES = 1 << 18
 
 
@@ -39,16 +36,6 @@ def chunks(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return out, first[:-1]
 
 
-def repetition(rows: np.ndarray) -> np.ndarray:
-    """The largest part of each chunk that equals the bytes a fixed distance before."""
-    used = np.maximum(np.count_nonzero(rows, axis=1), 1)
-    best = np.zeros(len(rows))
-    for lag in LAGS:
-        same = np.count_nonzero((rows[:, lag:] == rows[:, :-lag]) & (rows[:, lag:] != 0), axis=1)
-        np.maximum(best, same / used, out=best)
-    return best.astype(np.float32)
-
-
 @dataclass
 class ByteNetwork:
     """filters: (WIDTH, 256, FILTERS) responses to each byte at each place; weights of the combined values; bias."""
@@ -63,7 +50,7 @@ class ByteNetwork:
         draw = np.random.default_rng(seed)
         filters = draw.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32)
         filters[:, 0] = 0
-        return cls(filters, np.zeros(FILTERS, np.float32), draw.normal(0, 0.1, 2 * FILTERS + 2).astype(np.float32), 0.0)
+        return cls(filters, np.zeros(FILTERS, np.float32), draw.normal(0, 0.1, 2 * FILTERS).astype(np.float32), 0.0)
 
     def pooled(self, rows: np.ndarray, where: bool = False) -> tuple[np.ndarray, np.ndarray | None]:
         """Strongest response of each filter in each chunk, and its place if asked for."""
@@ -89,7 +76,7 @@ class ByteNetwork:
         if len(starts) < 2:
             return np.empty(0)
         rows, first = chunks(data, starts)
-        active = np.hstack([np.tanh(self.pooled(rows)[0]), repetition(rows)[:, None]])
+        active = np.tanh(self.pooled(rows)[0])
         return 1 / (1 + np.exp(-(self.combined(active, first) @ self.weights + self.bias).astype(float)))
 
 
@@ -107,16 +94,15 @@ def train(texts: list[str], labels: np.ndarray, prior: float, epochs: int = 12,
             own = np.concatenate([[0], np.cumsum(np.diff(starts)[pick])])
             rows, first = chunks(np.concatenate([data[starts[i] : starts[i + 1]] for i in pick]), own)
             best, place = net.pooled(rows, where=True)
-            active = np.hstack([np.tanh(best), repetition(rows)[:, None]])
+            active = np.tanh(best)
             values = net.combined(active, first)
             chance = 1 / (1 + np.exp(-(values @ net.weights + net.bias)))
             slope = (chance - labels[pick]) * balance[pick] / len(pick)
             counts = np.diff(np.append(first, len(rows)))
             text = np.repeat(np.arange(len(pick)), counts)
-            n = FILTERS + 1
             # The mean passes its slope to all chunks, the maximum to the chunk that has it.
-            back = (slope / counts)[text, None] * net.weights[:n] + slope[text, None] * net.weights[n:] * (active == values[text, n:])
-            back = back[:, :FILTERS] * (1 - active[:, :FILTERS] ** 2)
+            back = (slope / counts)[text, None] * net.weights[:FILTERS] + slope[text, None] * net.weights[FILTERS:] * (active == values[text, FILTERS:])
+            back *= 1 - active**2
             filters = np.zeros_like(net.filters)
             index = np.arange(len(rows))[:, None]
             for j in range(WIDTH):
