@@ -59,12 +59,12 @@ def _collection_lines(batches):
 def write_feature_collection(features: DataFrame, path: str, files: int = 1) -> None:
     """Features (column ``feature``) as one FeatureCollection file, or as ``files`` of them.
 
-    Features are sorted by the cluster and then streamed line by line into
-    the file, so the writing task holds one batch whatever the size. Readers
-    take a folder of several files as one collection.
+    Features are streamed line by line in any order, so a writing task holds
+    one batch whatever the size. Readers take a folder of several files as one
+    collection.
     """
-    ordered = features.select("feature").orderBy("feature")
-    parts = ordered.coalesce(1) if files == 1 else ordered.repartition(files)
+    # A shuffle, so that the features are still made by all tasks.
+    parts = features.select("feature").repartition(files)
     parts.mapInPandas(_collection_lines, "value string").write.text(path)
 
 
