@@ -18,22 +18,26 @@ from pyspark.sql import functions as F
 class Bins:
     """Open sequences by their remaining room."""
 
-    def __init__(self, capacity: int, source_part: float):
-        self.capacity, self.most = capacity, source_part * capacity
+    def __init__(self, capacity: int, source_part: float, shares: dict[int, float] | None = None):
+        self.capacity, self.part, self.shares = capacity, source_part, shares or {}
         self.by_room: list[list[int]] = [[] for _ in range(capacity + 1)]
         self.rooms = 0  # bit r is set if a sequence has r tokens left
         self.closed: list[int] = []  # sources at their limit
         self.clusters: list[int] = []
         self.used: list[dict[int, int]] = []
 
+    def most(self, source: int) -> float:
+        """Tokens that a source may give: its part, or its share of all tokens if that is larger."""
+        return self.capacity * max(self.part, self.shares.get(source, 0.0))
+
     def place(self, size: int, source: int, cluster: int) -> tuple[int, int]:
         """The tightest compatible sequence and the offset in it; a new one if there is none."""
-        wanted, ahead = 1 << source, self.rooms >> size << size
+        wanted, ahead, most = 1 << source, self.rooms >> size << size, self.most(source)
         while ahead:
             room = (ahead & -ahead).bit_length() - 1
             for k, own in enumerate(self.by_room[room]):
                 used = self.used[own].get(source, 0)
-                if not (self.closed[own] & wanted or self.clusters[own] & cluster or used and used + size > self.most):
+                if not (self.closed[own] & wanted or self.clusters[own] & cluster or used and used + size > most):
                     self.by_room[room].pop(k)
                     if not self.by_room[room]:
                         self.rooms ^= 1 << room
@@ -46,7 +50,7 @@ class Bins:
 
     def _add(self, own: int, room: int, size: int, source: int, cluster: int) -> tuple[int, int]:
         used = self.used[own][source] = self.used[own].get(source, 0) + size
-        if used >= self.most:
+        if used >= self.most(source):
             self.closed[own] |= 1 << source
         self.clusters[own] |= cluster
         if left := room - size:
@@ -62,7 +66,8 @@ def _pack(capacity: int, source_part: float):
         groups, inverse, copies = np.unique(block["cluster"].to_numpy(), return_inverse=True, return_counts=True)
         # Only clusters with several documents here can clash, so only they need a bit.
         bit = np.where(copies > 1, np.cumsum(copies > 1), 0)[inverse]
-        bins, rows = Bins(capacity, source_part), []
+        tokens_of = np.bincount(sources, weights=block["tokens"])
+        bins, rows = Bins(capacity, source_part, dict(enumerate(tokens_of / max(tokens_of.sum(), 1)))), []
         for doc, tokens, source, cluster in zip(block["doc_id"], block["tokens"], sources, bit):
             start, piece = 0, 0
             while start < tokens or not tokens and not piece:
@@ -91,8 +96,8 @@ def pack_documents(
 
     Returns sequence_id (block and number), doc_id, piece, start_token,
     n_tokens and offset in the sequence. Documents longer than ``capacity``
-    are cut into pieces. A source gives at most ``source_part`` of a sequence,
-    unless one piece alone is larger; two documents with the same ``cluster``
+    are cut into pieces. A source gives at most ``source_part`` of a sequence, or
+    its share of all tokens if that is larger, unless one piece alone exceeds it; two documents with the same ``cluster``
     never share a sequence. Documents without tokens, null texts too, get one
     row with a null sequence. Documents are dealt at random into blocks of about
     ``block_tokens`` tokens, each packed by one task.

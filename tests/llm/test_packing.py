@@ -61,3 +61,12 @@ def test_job_sizes_documents_by_the_tokens_of_the_model(spark, tmp_path):
     for doc, text, _ in rows:
         want[doc] += len(library.encode(text or ""))
     assert got == want
+
+
+def test_a_single_source_fills_its_sequences(spark):
+    draw = random.Random(4)
+    rows = [(i, draw.randrange(1, 900), None, i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, n long, source string, cluster long")
+    got = pack_documents(docs, F.col("n"), F.col("cluster"), 4096).where("sequence_id is not null")
+    full = got.agg((F.sum("n_tokens") / F.count_distinct("sequence_id") / 4096).alias("full")).first()["full"]
+    assert full > 0.95
