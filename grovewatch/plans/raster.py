@@ -197,15 +197,19 @@ def threshold_mask(
     return raster.binary_mask(med, "ndvi", threshold, min_cells).select("x", "y", "ndvi", "mask")
 
 
+def refined_mask(t: Tables, ndvi_threshold: float = 0.4, ndre_threshold: float = 0.3) -> DataFrame:
+    """The NDVI ``mask`` of the 2024 season, and ``refined``: its product with the NDRE flag of the same composite."""
+    med = _season_medians(t, 20, ("NDVI", "NDRE"))
+    base = raster.binary_mask(med, "ndvi", ndvi_threshold, 10)
+    flag = F.when(F.col("ndre").isNotNull(), F.when(F.col("ndre") >= ndre_threshold, 1).otherwise(0))
+    return base.select("x", "y", "mask", (F.col("mask") * flag).cast("tinyint").alias("refined"))
+
+
 def red_edge_refine(
     spark: SparkSession, data_dir: str, ndvi_threshold: float = 0.4, ndre_threshold: float = 0.3
 ) -> DataFrame:
     """Base NDVI mask multiplied by the NDRE >= 0.3 flag of the same composite."""
-    t = Tables(spark, data_dir)
-    med = _season_medians(t, 20, ("NDVI", "NDRE"))
-    base = raster.binary_mask(med, "ndvi", ndvi_threshold, 10)
-    flag = F.when(F.col("ndre").isNotNull(), F.when(F.col("ndre") >= ndre_threshold, 1).otherwise(0))
-    return base.select("x", "y", (F.col("mask") * flag).cast("tinyint").alias("refined"))
+    return refined_mask(Tables(spark, data_dir), ndvi_threshold, ndre_threshold).drop("mask")
 
 
 def patch_sieve(spark: SparkSession, data_dir: str, min_cells: int = 10) -> DataFrame:
@@ -294,7 +298,7 @@ def mask_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _grove_cells(t: Tables, threshold: float = 0.4, min_cells: int = 10) -> DataFrame:
+def grove_cells(t: Tables, threshold: float = 0.4, min_cells: int = 10) -> DataFrame:
     """Per cell of the 2024 season (cloud < 30): median and max NDVI, grove flag, patch."""
     rows = raster.season_pixels(t.pixels, t.scenes, *SEASON_2024, 30, ["b4", "b8"])
     ndvi = F.try_divide(F.col("b8").cast("double") - F.col("b4"), F.col("b8").cast("double") + F.col("b4"))
@@ -352,7 +356,7 @@ def grove_change(spark: SparkSession, data_dir: str, years: Sequence[int] = tupl
 
 def _grove_by_zone(t: Tables) -> DataFrame:
     cells = geometry.zone_cells(t.zones)
-    g = cells.join(_grove_cells(t), ["x", "y"])
+    g = cells.join(grove_cells(t), ["x", "y"])
     return g.groupBy("zone_id").agg(
         F.count("ndvi_median").alias("n_valid_pixels"),
         F.count("patch_id").alias("grove_cells"),
