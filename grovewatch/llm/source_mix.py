@@ -4,7 +4,9 @@ The token budget flows from the root to the leaves by the weights of the
 children. A child that has too few tokens, even when its documents are repeated,
 leaves its shortage to its siblings; only what all siblings together can't fill
 goes up to the siblings of their parent. Each leaf then gives whole documents in
-a seeded order, epoch after epoch, until its budget is used.
+a seeded order, epoch after epoch, until its budget is used. The documents lie on
+a circle, and each epoch starts elsewhere on it, so epochs that are cut short
+repeat different documents.
 """
 
 from __future__ import annotations
@@ -17,9 +19,12 @@ from pyspark.sql.window import Window
 
 from grovewatch.session import cut_lineage
 
-#: A leaf's documents fall in hash buckets, and only the bucket at the cut is sorted.
-#: There are at least so many buckets, and one for each so many documents in all.
+#: A leaf's circle is cut into equal arcs, and only the arc at the cut is sorted.
+#: There are at least so many arcs, doubled until there is one for each so many
+#: documents in all. Their number has no influence on what is selected.
 LEAST_BUCKETS, BUCKET_DOCUMENTS = 256, 100_000
+#: How many of 256 parts of the circle an epoch starts after the one before.
+EPOCH_TURN = 158
 #: Leaves whose cuts are broadcast, a few numbers each.
 BROADCAST_LEAVES = 100_000
 
@@ -120,7 +125,12 @@ def mix_sources(
     names = [f"_level{i}" for i in range(len(levels))]
     own = docs.select("*", *[F.coalesce(x.cast("string"), F.lit("none")).alias(n) for x, n in zip(levels, names)], F.coalesce(tokens, F.lit(0)).cast("long").alias("_tokens"))
     order = F.xxhash64(F.lit(seed), F.col(doc_id))
-    bucket = F.pmod(order, F.lit(max(LEAST_BUCKETS, docs.count() // BUCKET_DOCUMENTS)))
+    buckets, n_docs = LEAST_BUCKETS, docs.count()
+    while buckets * BUCKET_DOCUMENTS < n_docs:
+        buckets *= 2
+    # The high bits of the order; more bits only refine the same order.
+    bucket = F.shiftrightunsigned(order, 65 - buckets.bit_length())
+    place = F.pmod(F.col("_bucket") - F.col("_whole") * EPOCH_TURN % 256 * (buckets // 256), F.lit(buckets))
     slim = own.select(*names, "_tokens", bucket.alias("_bucket"))
     filled = cut_lineage(slim.groupBy(*names, "_bucket").agg(F.sum("_tokens").alias("_held")))
     sizes = {tuple(r[:-1]): r[-1] for r in filled.groupBy(*names).agg(F.sum("_held")).collect()}
@@ -130,13 +140,13 @@ def mix_sources(
     # Whole epochs first, then the part of the next one.
     plan = [(*leaf, int(b // n), float(b - b // n * n)) if (n := sizes[leaf]) else (*leaf, 0, 0.0) for leaf, b in budgets.items()]
     goals = spark.createDataFrame(plan, schema)
-    upto = F.sum("_held").over(Window.partitionBy(*names).orderBy("_bucket"))
+    upto = F.sum("_held").over(Window.partitionBy(*names).orderBy("_place"))
     # The cut of a leaf lies in the first bucket that doesn't fit whole.
-    over = filled.withColumn("_upto", upto).join(goals, names).withColumn("_room", F.col("_rest") - F.col("_upto") + F.col("_held"))
-    cut = F.min(F.when(F.col("_upto") > F.col("_rest"), F.struct("_bucket", "_room")))
+    over = filled.join(goals, names).withColumn("_place", place).withColumn("_upto", upto).withColumn("_room", F.col("_rest") - F.col("_upto") + F.col("_held"))
+    cut = F.min(F.when(F.col("_upto") > F.col("_rest"), F.struct("_place", "_room")))
     cuts = over.groupBy(*names, "_whole").agg(cut.alias("_cut"))
     placed = own.withColumn("_order", order).withColumn("_bucket", bucket).join(F.broadcast(cuts) if len(plan) <= BROADCAST_LEAVES else cuts, names)
-    side = F.when(F.col("_cut").isNull() | (F.col("_bucket") < F.col("_cut._bucket")), 1).when(F.col("_bucket") == F.col("_cut._bucket"), 0).otherwise(-1)
+    side = F.when(F.col("_cut").isNull() | (place < F.col("_cut._place")), 1).when(place == F.col("_cut._place"), 0).otherwise(-1)
     return _select(placed.withColumn("_side", side).withColumn("_room", F.col("_cut._room")).drop("_cut"), names, doc_id)
 
 

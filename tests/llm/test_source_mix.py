@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from grovewatch.llm import source_mix
 from grovewatch.llm.source_mix import fill, leaf_budgets, mix_sources
 
 
@@ -46,3 +47,22 @@ def test_odd_rows_and_empty_table(spark):
     got = mix_sources(docs, [F.col("source")], F.col("n"), {}, share=1.0)
     assert got.count() == 4
     assert mix_sources(docs.limit(0), [F.col("source")], F.col("n"), {}).count() == 0
+
+
+def test_number_of_buckets_does_not_change_the_selection(spark, monkeypatch):
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('s', id % 3) as source", "1 + id % 7 as n")
+    select = lambda: sorted(tuple(r) for r in mix_sources(docs, [F.col("source")], F.col("n"), {("s0",): 3.0}, share=0.9, epochs=3).collect())
+    few = select()
+    monkeypatch.setattr(source_mix, "BUCKET_DOCUMENTS", 3)
+    assert select() == few
+
+
+def test_epochs_cut_short_repeat_different_documents(spark):
+    docs = spark.range(4000).selectExpr("id as doc_id", "1 as n")
+    last = []
+    for epoch, share in ((1, 0.3), (2, 1.3), (3, 2.3)):
+        rows = mix_sources(docs, [F.lit("all")], F.col("n"), {}, share=share, epochs=3)
+        last.append({r.doc_id for r in rows.where(F.col("epoch") == epoch).collect()})
+    assert [len(x) for x in last] == [1200] * 3
+    # With one order for all epochs these would be the same 1,200 documents.
+    assert all(len(a & b) < 400 for a, b in zip(last, last[1:]))
