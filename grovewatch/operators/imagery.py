@@ -25,6 +25,8 @@ PRODUCTS = ("L2A", "L1C")
 # short strings, so this stays in the tens of megabytes); longer lists are
 # joined by shuffle instead.
 BROADCAST_SCENE_LIMIT = 500_000
+# Rows that one task holds while it drops copies: some hundred bytes each.
+ROWS_PER_TASK = 500_000
 REDUCERS = ("mean", "median", "max")
 
 
@@ -87,6 +89,20 @@ def pixel_rows(
     return px.select(*cols).join(scene_keys(scenes), "scene_id", "left_semi")
 
 
+def row_tasks(table: DataFrame) -> int:
+    """Tasks among which a stored table's rows are at most ``ROWS_PER_TASK`` each, and one for each core at least."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
+
+
+def without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """One row for each value of ``keys``.
+
+    Rows are dealt to ``tasks`` tasks first, so what a task holds depends neither
+    on the size of the files nor on the session's number of shuffle partitions.
+    """
+    return rows.repartition(tasks, *keys).dropDuplicates(list(keys))
+
+
 def within_box(pixels: DataFrame, cells: DataFrame) -> DataFrame:
     """Pixel rows in the bounding box of ``cells``, as a filter on x and y that reaches the scan."""
     box = cells.agg(*[f(c) for c in ("x", "y") for f in (F.min, F.max)]).first()
@@ -139,6 +155,7 @@ def zonal_index_series(
     scale: float = 1.0,
     formulas: Mapping[str, Column] | None = None,
     formula_bands: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Per zone, scene and index: the reduction of the index over the zone's cells.
 
@@ -147,7 +164,9 @@ def zonal_index_series(
     taken in a single aggregation and unpivoted afterwards; medians count their
     way to the middle value where a zone has many cells.
     ``scene_zone`` optionally restricts which scenes count for which zone;
-    ``formulas`` adds named expressions over ``formula_bands``.
+    ``formulas`` adds named expressions over ``formula_bands``. ``tasks`` share the
+    removal of copies; by default ``row_tasks`` of ``pixels``, so give it where
+    these are not a stored table.
     """
     if reducer not in REDUCERS:
         raise ValueError(f"unknown reducer {reducer!r}; expected one of {REDUCERS}")
@@ -159,7 +178,7 @@ def zonal_index_series(
         pairs = bounded_broadcast(scene_zone.select("scene_id", "zone_id"), BROADCAST_SCENE_LIMIT)
         joined = joined.join(pairs, ["scene_id", "zone_id"], "left_semi")
     # Repeated pixel rows count once.
-    joined = joined.dropDuplicates(["zone_id", "scene_id", "x", "y"])
+    joined = without_copies(joined, ["zone_id", "scene_id", "x", "y"], tasks or row_tasks(pixels))
     with_idx = joined.select(
         "zone_id", "scene_id", "date", *[v.alias(n) for n, v in values.items()]
     )
