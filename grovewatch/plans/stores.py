@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grovewatch.operators import geometry, raster
+from grovewatch.operators import geometry, imagery, raster
 from grovewatch.session import output_path
 from grovewatch.sources import stores
 from grovewatch.sources.tables import BANDS, Tables
@@ -27,12 +27,15 @@ def clip_from_store(spark: SparkSession, data_dir: str, zone_id: int = 1, store:
     return rows.select("scene_id", "date", "x", "y", "b8")
 
 
-def store_for_masking(spark: SparkSession, data_dir: str, output: str | None = None, bucket_rows: int = 4_000_000) -> str:
-    """Write pixels and cloud probabilities without copies, in buckets by scene and cell; returns the folder, which must not exist yet."""
+def store_for_masking(spark: SparkSession, data_dir: str, output: str | None = None, bucket_rows: int = 250_000) -> str:
+    """Write pixels and cloud probabilities without copies, in buckets by scene and cell; returns the folder, which must not exist yet.
+
+    A task that masks holds the rows of a bucket several times, to sort and to join them: about 2 KB a row.
+    """
     t, path = Tables(spark, data_dir), output or output_path(spark, "masking_tables")
     buckets = max(8, -(-t.pixels.count() // bucket_rows))
     for name, rows in (("pixels", t.pixels.select(*PIXEL_KEY, "date", *BANDS)), ("cloud_prob", t.cloud_prob)):
-        stores.write_buckets(rows.dropDuplicates(list(PIXEL_KEY)), f"{path}/{name}", PIXEL_KEY, buckets)
+        stores.write_buckets(imagery.without_copies(rows, PIXEL_KEY, buckets), f"{path}/{name}", PIXEL_KEY, buckets)
     return path
 
 

@@ -41,3 +41,15 @@ def test_zonal_series(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = series.zonal_series(spark, folder)
     assert copies_are_dropped_in(out, 60) and out.count() == 50
+
+
+def test_masking_buckets(spark, tmp_path):
+    # Made-up rows, more than eight buckets should hold.
+    rows = spark.range(2_100_000).select(
+        F.lit("s").alias("scene_id"), F.lit(dt.date(2024, 5, 1)).alias("date"), F.col("id").cast("int").alias("x"), F.lit(0).alias("y")
+    )
+    rows.select("*", *[F.lit(1).alias(b) for b in BANDS]).write.parquet(f"{tmp_path}/pixels.parquet")
+    rows.limit(10).withColumn("probability", F.lit(5)).write.parquet(f"{tmp_path}/cloud_prob.parquet")
+    store = stores.store_for_masking(spark, str(tmp_path))
+    assert spark.read.json(f"{store}/pixels/layout").first()["buckets"] == 9
+    assert spark.read.parquet(f"{store}/pixels/rows").count() == 2_100_000
