@@ -53,3 +53,9 @@ def test_masking_buckets(spark, tmp_path):
     store = stores.store_for_masking(spark, str(tmp_path))
     assert spark.read.json(f"{store}/pixels/layout").first()["buckets"] == 9
     assert spark.read.parquet(f"{store}/pixels/rows").count() == 2_100_000
+
+
+def test_index_request(spark, folder, monkeypatch):
+    monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
+    out = series.index_request(spark, folder)
+    assert copies_are_dropped_in(out, 60) and out.count() == 30
