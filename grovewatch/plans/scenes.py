@@ -110,7 +110,7 @@ def delivery_audit(spark: SparkSession, data_dir: str, revisit_days: int = 5) ->
     missed = gaps.select("tile", F.explode(due).alias("date")).groupBy("tile", F.trunc("date", "month").alias("month")).agg(F.count(F.lit(1)).alias("n_missed"))
     empty = F.least(*[F.col(b).isNull() for b in BANDS])
     pixels = t.pixels.select("scene_id", "x", "y", "ingested_at", empty.alias("empty")).join(scenes.select("scene_id", "tile"), "scene_id")
-    pixels = pixels.dropDuplicates(["scene_id", "x", "y"])
+    pixels = imagery.without_copies(pixels, ["scene_id", "x", "y"], imagery.row_tasks(t.pixels))
     by_scene = pixels.groupBy("scene_id").agg(F.count(F.lit(1)).alias("cells"), F.count_if("empty").alias("empty"), F.max("ingested_at").alias("last"))
     by_tile = pixels.select("tile", "x", "y").distinct().groupBy("tile").agg(F.count(F.lit(1)).alias("all_cells"))
     layers = t.cloud_prob.select("scene_id").distinct().withColumn("layer", F.lit(True))

@@ -59,3 +59,9 @@ def test_index_request(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = series.index_request(spark, folder)
     assert copies_are_dropped_in(out, 60) and out.count() == 30
+
+
+def test_delivery_audit(spark, folder, monkeypatch):
+    monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
+    out = scenes.delivery_audit(spark, folder)
+    assert copies_are_dropped_in(out, 60) and out.agg(F.sum("n_scenes")).first()[0] == 10
