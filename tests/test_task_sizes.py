@@ -65,3 +65,9 @@ def test_delivery_audit(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = scenes.delivery_audit(spark, folder)
     assert copies_are_dropped_in(out, 60) and out.agg(F.sum("n_scenes")).first()[0] == 10
+
+
+def test_spectral_indices(spark, folder, monkeypatch):
+    monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
+    out = series.spectral_indices(spark, folder)
+    assert copies_are_dropped_in(out, 60) and out.count() == 600
