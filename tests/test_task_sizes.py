@@ -71,3 +71,9 @@ def test_spectral_indices(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = series.spectral_indices(spark, folder)
     assert copies_are_dropped_in(out, 60) and out.count() == 600
+
+
+def test_daily_mean(spark, folder, monkeypatch):
+    monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
+    out = series.daily_mean(spark, folder)
+    assert copies_are_dropped_in(out, 60) and out.count() == 10
