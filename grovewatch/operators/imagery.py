@@ -25,6 +25,8 @@ PRODUCTS = ("L2A", "L1C")
 # short strings, so this stays in the tens of megabytes); longer lists are
 # joined by shuffle instead.
 BROADCAST_SCENE_LIMIT = 500_000
+# The same for zone cells, of three numbers each.
+BROADCAST_CELL_LIMIT = 500_000
 # Rows that one task holds while it drops copies: some hundred bytes each.
 ROWS_PER_TASK = 500_000
 REDUCERS = ("mean", "median", "max")
@@ -103,6 +105,19 @@ def without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFram
     return rows.repartition(tasks, *keys).dropDuplicates(list(keys))
 
 
+def rows_in_zones(rows: DataFrame, zone_cells: DataFrame, tasks: int) -> DataFrame:
+    """Every pixel row once for each zone that holds its cell, with ``zone_id``.
+
+    Few cells go to all executors. Many are joined by shuffle, where each task
+    sorts its share of the pixel rows, so these are dealt to ``tasks`` tasks
+    before the join; copies meet in the same task and need no further shuffle.
+    """
+    keys = ["zone_id", "scene_id", "x", "y"]
+    if zone_cells.count() <= BROADCAST_CELL_LIMIT:
+        return without_copies(rows.join(F.broadcast(zone_cells), ["x", "y"]), keys, tasks)
+    return rows.repartition(tasks, "x", "y").join(zone_cells, ["x", "y"]).dropDuplicates(keys)
+
+
 def within_box(pixels: DataFrame, cells: DataFrame) -> DataFrame:
     """Pixel rows in the bounding box of ``cells``, as a filter on x and y that reaches the scan."""
     box = cells.agg(*[f(c) for c in ("x", "y") for f in (F.min, F.max)]).first()
@@ -173,24 +188,28 @@ def zonal_index_series(
     values = {i.upper(): INDEX_FUNCTIONS[i.upper()](scale) for i in indices} | dict(formulas or {})
     px = pixel_rows(pixels, scenes, ["date", *index_bands(indices), *formula_bands], start, end)
     names = list(values)
-    joined = px.join(zone_cells, ["x", "y"])
-    if scene_zone is not None:
-        pairs = bounded_broadcast(scene_zone.select("scene_id", "zone_id"), BROADCAST_SCENE_LIMIT)
-        joined = joined.join(pairs, ["scene_id", "zone_id"], "left_semi")
     # Repeated pixel rows count once.
-    joined = without_copies(joined, ["zone_id", "scene_id", "x", "y"], tasks or row_tasks(pixels))
+    joined = rows_in_zones(px, zone_cells, tasks or row_tasks(pixels))
     with_idx = joined.select(
         "zone_id", "scene_id", "date", *[v.alias(n) for n, v in values.items()]
     )
     if reducer == "median":
         # A scene has one date; as a key it comes along.
         cells = with_idx.unpivot(["zone_id", "scene_id", "date"], names, "index_name", "value")
-        return exact_median(cells, ["zone_id", "scene_id", "date", "index_name"], "value").withColumnRenamed("median", "value")
+        medians = exact_median(cells, ["zone_id", "scene_id", "date", "index_name"], "value").withColumnRenamed("median", "value")
+        return of_pairs(medians, scene_zone)
     agg = with_idx.groupBy("zone_id", "scene_id").agg(
         F.first("date").alias("date"), *[_reduce(n, reducer).alias(n) for n in names]
     )
     long = agg.unpivot(["zone_id", "scene_id", "date"], names, "index_name", "value")
-    return long.where(F.col("value").isNotNull())
+    return of_pairs(long.where(F.col("value").isNotNull()), scene_zone)
+
+
+def of_pairs(series: DataFrame, scene_zone: DataFrame | None) -> DataFrame:
+    """The values whose scene counts for their zone: chosen after the reduction, so pixel rows aren't joined again."""
+    if scene_zone is None:
+        return series
+    return series.join(scene_zone, ["scene_id", "zone_id"], "left_semi").select(series.columns)
 
 
 def cell_composite(

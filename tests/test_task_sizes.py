@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,6 +38,28 @@ def copies_are_dropped_in(rows, tasks: int) -> bool:
     return f", {tasks}), REPARTITION_BY_NUM" in rows._jdf.queryExecution().executedPlan().toString()
 
 
+def zones_are_joined_in(rows, tasks: int) -> bool:
+    """Whether pixel rows and zone cells meet in that many tasks."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return set(re.findall(r"hashpartitioning\(x#\d+, y#\d+, (\d+)\)", plan)) == {str(tasks)}
+
+
+@pytest.fixture
+def many_cells(spark, monkeypatch):
+    """Zone cells count as too many to go to all executors."""
+    monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(imagery, "BROADCAST_CELL_LIMIT", 1, raising=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_index_request_with_many_zone_cells(spark, folder, many_cells):
+    out = series.index_request(spark, folder)
+    assert zones_are_joined_in(out, 60) and out.count() == 30
+
+
 def test_zonal_series(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = series.zonal_series(spark, folder)
