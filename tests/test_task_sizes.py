@@ -60,6 +60,11 @@ def test_index_request_with_many_zone_cells(spark, folder, many_cells):
     assert zones_are_joined_in(out, 60) and out.count() == 30
 
 
+def test_daily_mean_with_many_zone_cells(spark, folder, many_cells):
+    out = series.daily_mean(spark, folder)
+    assert zones_are_joined_in(out, 60) and out.count() == 10
+
+
 def test_zonal_series(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = series.zonal_series(spark, folder)
