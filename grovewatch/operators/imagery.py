@@ -75,12 +75,15 @@ def pixel_rows(
     columns: Sequence[str],
     start: str | None = None,
     end: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pixel rows of the selected scenes with only ``columns``.
 
-    The scene list is a semi-join (broadcast behind a size check);
     ``start``/``end`` repeat the scene date filter on the pixel scan so that
-    partition and row-group pruning apply.
+    partition and row-group pruning apply. Up to ``BROADCAST_SCENE_LIMIT`` scene
+    ids go to all executors. More are joined by shuffle, where each task sorts its
+    share of the pixel rows, so these are dealt to ``tasks`` tasks before: by default
+    ``row_tasks`` of ``pixels``, so give it where these are not a stored table.
     """
     cols = list(dict.fromkeys(["scene_id", "x", "y", *columns]))
     px = pixels
@@ -88,7 +91,13 @@ def pixel_rows(
         px = px.where(F.col("date") >= F.to_date(F.lit(start)))
     if end is not None:
         px = px.where(F.col("date") < F.to_date(F.lit(end)))
-    return px.select(*cols).join(scene_keys(scenes), "scene_id", "left_semi")
+    px, ids = px.select(*cols), scenes.select("scene_id")
+    if ids.count() <= BROADCAST_SCENE_LIMIT:
+        return px.join(F.broadcast(ids), "scene_id", "left_semi")
+    # An inner join, as Spark would move a semi-join before the repartitioning. Both
+    # sides are dealt, else the pixel rows would follow the partitions of the ids.
+    tasks = tasks or row_tasks(pixels)
+    return px.repartition(tasks, "scene_id").join(ids.repartition(tasks, "scene_id").distinct(), "scene_id")
 
 
 def row_tasks(table: DataFrame) -> int:
@@ -180,16 +189,17 @@ def zonal_index_series(
     way to the middle value where a zone has many cells.
     ``scene_zone`` optionally restricts which scenes count for which zone;
     ``formulas`` adds named expressions over ``formula_bands``. ``tasks`` share the
-    removal of copies; by default ``row_tasks`` of ``pixels``, so give it where
-    these are not a stored table.
+    joins of pixel rows and the removal of copies; by default ``row_tasks`` of
+    ``pixels``, so give it where these are not a stored table.
     """
     if reducer not in REDUCERS:
         raise ValueError(f"unknown reducer {reducer!r}; expected one of {REDUCERS}")
     values = {i.upper(): INDEX_FUNCTIONS[i.upper()](scale) for i in indices} | dict(formulas or {})
-    px = pixel_rows(pixels, scenes, ["date", *index_bands(indices), *formula_bands], start, end)
+    tasks = tasks or row_tasks(pixels)
+    px = pixel_rows(pixels, scenes, ["date", *index_bands(indices), *formula_bands], start, end, tasks)
     names = list(values)
     # Repeated pixel rows count once.
-    joined = rows_in_zones(px, zone_cells, tasks or row_tasks(pixels))
+    joined = rows_in_zones(px, zone_cells, tasks)
     with_idx = joined.select(
         "zone_id", "scene_id", "date", *[v.alias(n) for n, v in values.items()]
     )

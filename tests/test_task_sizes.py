@@ -65,6 +65,15 @@ def test_daily_mean_with_many_zone_cells(spark, folder, many_cells):
     assert zones_are_joined_in(out, 60) and out.count() == 10
 
 
+def test_daily_mean_with_many_scenes(spark, folder, many_cells, monkeypatch):
+    monkeypatch.setattr(imagery, "BROADCAST_SCENE_LIMIT", 1)
+    out = series.daily_mean(spark, folder)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    # Rows are dealt before they are joined, and not again by the join.
+    assert re.search(r"SortMergeJoin \[scene_id#\d+\].*?hashpartitioning\(scene_id#\d+, 60\), REPARTITION_BY_NUM", plan, re.DOTALL)
+    assert out.count() == 10
+
+
 def test_zonal_series(spark, folder, monkeypatch):
     monkeypatch.setattr(imagery, "ROWS_PER_TASK", 10, raising=False)
     out = series.zonal_series(spark, folder)
