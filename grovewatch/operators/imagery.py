@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from grovewatch.functions.spectral import INDEX_FUNCTIONS
 from grovewatch.grid import DEFAULT_GRID, GridSpec
@@ -29,6 +30,8 @@ BROADCAST_SCENE_LIMIT = 500_000
 BROADCAST_CELL_LIMIT = 500_000
 # Rows that one task holds while it drops copies: some hundred bytes each.
 ROWS_PER_TASK = 500_000
+# The same for masking, which holds cloud probabilities and shadows beside all bands.
+MASKED_ROWS_PER_TASK = 250_000
 REDUCERS = ("mean", "median", "max")
 
 
@@ -100,9 +103,9 @@ def pixel_rows(
     return px.repartition(tasks, "scene_id").join(ids.repartition(tasks, "scene_id").distinct(), "scene_id")
 
 
-def row_tasks(table: DataFrame) -> int:
-    """Tasks among which a stored table's rows are at most ``ROWS_PER_TASK`` each, and one for each core at least."""
-    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // ROWS_PER_TASK))
+def row_tasks(table: DataFrame, most: int | None = None) -> int:
+    """Tasks among which a stored table's rows are at most ``most`` each (``ROWS_PER_TASK`` by default), and one for each core at least."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, -(-table.count() // (most or ROWS_PER_TASK)))
 
 
 def without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
@@ -114,6 +117,17 @@ def without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFram
     return rows.repartition(tasks, *keys).dropDuplicates(list(keys))
 
 
+def sorted_without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """One row for each value of ``keys``, sorted by them within each of ``tasks`` tasks.
+
+    For wide rows that are joined on ``keys`` next: a task holds them once, in a sort
+    that serves the join too. ``dropDuplicates`` keeps them in two hash tables, and
+    the join would sort them after that.
+    """
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy(*keys))
+    return rows.repartition(tasks, *keys).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
+
+
 def rows_in_zones(rows: DataFrame, zone_cells: DataFrame, tasks: int) -> DataFrame:
     """Every pixel row once for each zone that holds its cell, with ``zone_id``.
 

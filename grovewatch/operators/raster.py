@@ -67,12 +67,23 @@ def cloud_prob_join(
     columns: Sequence[str],
     start: str | None = None,
     end: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Pixels of L2A scenes (cloud <= 60) with their cloud probability; others drop out."""
+    """Pixels of L2A scenes (cloud <= 60) with their cloud probability; others drop out.
+
+    ``tasks`` share the rows. Without it they are joined where they lie, if both
+    tables are stored in buckets.
+    """
     sel = imagery.select_scenes(scenes, "L2A", start, end, max_cloud=60, cloud_inclusive=True)
-    px = imagery.pixel_rows(pixels, sel, ["date", *columns], start, end).dropDuplicates(["scene_id", "x", "y"])
-    cp = between(cloud_prob, start, end).select("scene_id", "x", "y", "probability").dropDuplicates(["scene_id", "x", "y"])
-    return px.join(cp, ["scene_id", "x", "y"])
+    px = imagery.pixel_rows(pixels, sel, ["date", *columns], start, end, tasks)
+    cp = between(cloud_prob, start, end).select("scene_id", "x", "y", "probability")
+    return _without_copies(px, tasks).join(_without_copies(cp, tasks), ["scene_id", "x", "y"])
+
+
+def _without_copies(rows: DataFrame, tasks: int | None) -> DataFrame:
+    """One row for each scene and cell, dealt to ``tasks`` tasks if given."""
+    keys = ["scene_id", "x", "y"]
+    return rows.dropDuplicates(keys) if tasks is None else imagery.sorted_without_copies(rows, keys, tasks)
 
 
 def between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
@@ -122,6 +133,7 @@ def shadow_cells(
     cloud_height: float = 200.0,
     tile: int = 256,
     scenes_per_group: int = 16,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``scene_id, x, y`` of dark cells down-sun of a cloud within the shadow length.
 
@@ -130,7 +142,8 @@ def shadow_cells(
     for ``k = 0..d``. Each cloud cell goes once to every tile that its shadow
     may cross; inside a tile the shadow is the union of the cloud mask shifted
     by each step. So rows grow with clouds and tiles, not with the length of
-    shadows, and no group exceeds one tile of a few scenes.
+    shadows, and no group exceeds one tile of a few scenes. ``tasks`` share the
+    groups, by default as many as Spark finds fit.
     """
     s = scenes.where(
         (F.col("product") == "L2A") & F.col("sun_azimuth").isNotNull() & F.col("sun_zenith").isNotNull()
@@ -154,8 +167,16 @@ def shadow_cells(
     dark = pixels.where(F.col("b8") < dark_b8).select("scene_id", "x", "y")
     dark = dark.withColumns({"tx": F.floor(F.col("x") / tile).cast("int"), "ty": F.floor(F.col("y") / tile).cast("int")})
     key = ["part", "tx", "ty"]
-    found = dark.select("*", groups).groupBy(*key).cogroup(spread.select("*", groups).groupBy(*key)).applyInPandas(_shade, "scene_id string, x int, y int")
-    return found.dropDuplicates()
+    dark, spread = dark.select("*", groups), spread.select("*", groups)
+    if tasks is not None:
+        dark, spread = dark.repartition(tasks, *key), spread.repartition(tasks, *key)
+    found = dark.groupBy(*key).cogroup(spread.groupBy(*key)).applyInPandas(_shade, "scene_id string, x int, y int")
+    return _without_copies(found, tasks)
+
+
+def mask_tasks(pixels: DataFrame) -> int:
+    """Tasks that mask a stored pixel table with a bounded number of rows each."""
+    return imagery.row_tasks(pixels, imagery.MASKED_ROWS_PER_TASK)
 
 
 def preprocess(
@@ -166,13 +187,18 @@ def preprocess(
     bands: Sequence[str] = BANDS,
     start: str | None = None,
     end: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """Cloud- and shadow-masked L2A pixels dated in ``[start, end)``: bands NULL where not clear."""
-    joined = cloud_prob_join(pixels, scenes, cloud_prob, list(bands), start, end)
+    """Cloud- and shadow-masked L2A pixels dated in ``[start, end)``: bands NULL where not clear.
+
+    Give ``tasks``, for example ``mask_tasks`` of the stored pixels, to bound what a
+    task holds; leave it out for tables stored in buckets, which then stay where they lie.
+    """
+    joined = cloud_prob_join(pixels, scenes, cloud_prob, list(bands), start, end, tasks)
     # Only scenes that stay need their shadows.
     sel = imagery.select_scenes(scenes, "L2A", start, end, max_cloud=60, cloud_inclusive=True)
-    dark = imagery.pixel_rows(pixels, sel, ["b8"], start, end)
-    sh = shadow_cells(sel, between(cloud_prob, start, end), dark).withColumn("_sh", F.lit(True))
+    dark = imagery.pixel_rows(pixels, sel, ["b8"], start, end, tasks)
+    sh = shadow_cells(sel, between(cloud_prob, start, end), dark, tasks=tasks).withColumn("_sh", F.lit(True))
     out = joined.join(sh, ["scene_id", "x", "y"], "left")
     shadow = F.coalesce(F.col("_sh"), F.lit(False))
     clear = (F.col("probability") < clear_below) & ~shadow

@@ -40,7 +40,7 @@ def shadow_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def preprocess_scenes(spark: SparkSession, data_dir: str, write: bool = True) -> DataFrame:
     """Cloud- and shadow-masked L2A pixels, also written partitioned by date."""
     t = Tables(spark, data_dir)
-    out = raster.preprocess(t.pixels, t.scenes, t.cloud_prob)
+    out = raster.preprocess(t.pixels, t.scenes, t.cloud_prob, tasks=raster.mask_tasks(t.pixels))
     if write:
         path = output_path(spark, "masked_pixels")
         # Rebalance on date: each task writes few date folders, and AQE
