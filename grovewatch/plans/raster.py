@@ -55,11 +55,13 @@ def preprocess_stats(spark: SparkSession, data_dir: str, write: bool = True) ->
     t = Tables(spark, data_dir)
     sel = imagery.select_scenes(t.scenes, "L2A", max_cloud=60, cloud_inclusive=True)
     before = sel.agg(F.count(F.lit(1)).alias("scenes_before"))
-    px = imagery.pixel_rows(t.pixels, sel, list(BANDS)).dropDuplicates(["scene_id", "x", "y"])
-    valid = px.where(F.greatest(*[F.col(b).isNull() for b in BANDS]) == F.lit(False)).agg(
-        F.count(F.lit(1)).alias("valid_pixels_before")
-    )
-    masked = raster.preprocess(t.pixels, t.scenes, t.cloud_prob)
+    tasks = raster.mask_tasks(t.pixels)
+    # Whether all bands are there is all that the count needs of them, so they go before rows are dealt and sorted.
+    complete = F.greatest(*[F.col(b).isNull() for b in BANDS]) == F.lit(False)
+    px = imagery.pixel_rows(t.pixels, sel, list(BANDS), tasks=tasks).select("scene_id", "x", "y", complete.alias("complete"))
+    px = imagery.sorted_without_copies(px, ["scene_id", "x", "y"], tasks)
+    valid = px.agg(F.count_if("complete").alias("valid_pixels_before"))
+    masked = raster.preprocess(t.pixels, t.scenes, t.cloud_prob, tasks=tasks)
     after = masked.agg(
         F.count_distinct("scene_id").alias("scenes_after"),
         F.count_if("clear").alias("clear_pixels_after"),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 
 from grovewatch.operators import imagery, raster
 from grovewatch.plans import raster as jobs
-from grovewatch.sources.tables import Tables
+from grovewatch.sources.tables import BANDS, Tables
+
+DAY = dt.date(2024, 5, 1)
 
 
 def plan(df) -> str:
@@ -45,3 +48,27 @@ def test_copies_with_null_keys_count_once(spark):
     df = spark.createDataFrame(rows, "scene_id string, x int, v int")
     assert same_rows(imagery.sorted_without_copies(df, ["scene_id", "x"], 3), df.dropDuplicates(["scene_id", "x"]))
     assert imagery.sorted_without_copies(df.limit(0), ["scene_id", "x"], 3).count() == 0
+
+
+def test_mask_statistics_deal_no_bands(spark, small_dir, tasks):
+    out = jobs.preprocess_stats(spark, small_dir, write=False)
+    text = plan(out)
+    assert len(re.findall(rf", {tasks}\), REPARTITION_BY_NUM", text)) == 6 and "first(b11" not in text
+    t = Tables(spark, small_dir)
+    masked = raster.preprocess(t.pixels, t.scenes, t.cloud_prob)
+    assert out.first()["clear_pixels_after"] == masked.where("clear").count()
+
+
+def test_incomplete_pixels_are_not_valid(spark, tmp_path):
+    # Made-up rows: a repeated pixel, one without b11 and one of a scene that isn't listed.
+    bands = ", ".join(f"{b} int" for b in BANDS)
+    full, gap = [3000] * 10, [3000] * 8 + [None, 3000]
+    pixels = [("a", DAY, 1, 1, *full), ("a", DAY, 1, 1, *full), ("a", DAY, 2, 1, *gap), ("b", DAY, 1, 1, *full)]
+    scenes = [("a", "L2A", DAY, 5.0, None, None), ("c", "L2A", DAY, 5.0, None, None)]
+    for name, rows, columns in (
+        ("pixels", pixels, f"scene_id string, date date, x int, y int, {bands}"),
+        ("scenes", scenes, "scene_id string, product string, date date, cloud_pct double, sun_azimuth double, sun_zenith double"),
+        ("cloud_prob", [("a", DAY, 1, 1, 5), ("a", DAY, 2, 1, 5)], "scene_id string, date date, x int, y int, probability int"),
+    ):
+        spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert tuple(jobs.preprocess_stats(spark, str(tmp_path), write=False).first()) == (2, 1, 1, 50.0, 1, 2)
