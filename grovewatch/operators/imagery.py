grove_season_run: pixels outside groves go before anything is shuffled

Symptom: grove_season_run wrote 290 MB to shuffles while it read 5.3 million pixel rows (0.09 GB of Parquet).
Evidence: all pixel rows were shuffled by cell to keep those in groves (123 MB, and 16 MB for the shadow step), all cloud probabilities were shuffled for the join (50 MB), and masked rows were shuffled once more to drop copies that masking had already dropped (36 MB).
Fix: pixels and cloud probabilities are first cut to the selected scenes and to grove cells. Up to 500,000 grove cells go to all executors for that; more are joined by shuffle. Masked rows go straight into the zones' means.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1323 -> 1237 s, shuffle 4.01 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.21 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 663 -> 185 MB; at 6 GB of input CPU 6110 -> 5362 s, shuffle 26.03 -> 8.82 GB, spill 2.41 -> 0.00 GB, read 7.19 -> 7.26 GB, longest task 231 -> 8 s, peak JVM execution memory of a task 940 -> 347 MB; with hot keys, at 1 GB of input CPU 1424 -> 1207 s, shuffle 4.01 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.21 GB, longest task 23 -> 7 s, peak JVM execution memory of a task 663 -> 185 MB.

@@ -128,17 +128,20 @@ def sorted_without_copies(rows: DataFrame, keys: Sequence[str], tasks: int) -> D
     return rows.repartition(tasks, *keys).withColumn("_copy", copy).where("_copy = 1").drop("_copy")
 
 
-def rows_in_zones(rows: DataFrame, zone_cells: DataFrame, tasks: int) -> DataFrame:
+def rows_in_zones(rows: DataFrame, zone_cells: DataFrame, tasks: int, copies: bool = True) -> DataFrame:
     """Every pixel row once for each zone that holds its cell, with ``zone_id``.
 
     Few cells go to all executors. Many are joined by shuffle, where each task
     sorts its share of the pixel rows, so these are dealt to ``tasks`` tasks
     before the join; copies meet in the same task and need no further shuffle.
+    Rows without ``copies`` stay in their tasks where cells go to all executors.
     """
     keys = ["zone_id", "scene_id", "x", "y"]
     if zone_cells.count() <= BROADCAST_CELL_LIMIT:
-        return without_copies(rows.join(F.broadcast(zone_cells), ["x", "y"]), keys, tasks)
-    return rows.repartition(tasks, "x", "y").join(zone_cells, ["x", "y"]).dropDuplicates(keys)
+        found = rows.join(F.broadcast(zone_cells), ["x", "y"])
+        return without_copies(found, keys, tasks) if copies else found
+    found = rows.repartition(tasks, "x", "y").join(zone_cells, ["x", "y"])
+    return found.dropDuplicates(keys) if copies else found
 
 
 def within_box(pixels: DataFrame, cells: DataFrame) -> DataFrame:
@@ -194,6 +197,7 @@ def zonal_index_series(
     formulas: Mapping[str, Column] | None = None,
     formula_bands: Sequence[str] = (),
     tasks: int | None = None,
+    copies: bool = True,
 ) -> DataFrame:
     """Per zone, scene and index: the reduction of the index over the zone's cells.
 
@@ -204,7 +208,8 @@ def zonal_index_series(
     ``scene_zone`` optionally restricts which scenes count for which zone;
     ``formulas`` adds named expressions over ``formula_bands``. ``tasks`` share the
     joins of pixel rows and the removal of copies; by default ``row_tasks`` of
-    ``pixels``, so give it where these are not a stored table.
+    ``pixels``, so give it where these are not a stored table. ``copies=False`` is for
+    pixels that hold each scene's cells once, as masked ones do.
     """
     if reducer not in REDUCERS:
         raise ValueError(f"unknown reducer {reducer!r}; expected one of {REDUCERS}")
@@ -213,7 +218,7 @@ def zonal_index_series(
     px = pixel_rows(pixels, scenes, ["date", *index_bands(indices), *formula_bands], start, end, tasks)
     names = list(values)
     # Repeated pixel rows count once.
-    joined = rows_in_zones(px, zone_cells, tasks)
+    joined = rows_in_zones(px, zone_cells, tasks, copies)
     with_idx = joined.select(
         "zone_id", "scene_id", "date", *[v.alias(n) for n, v in values.items()]
     )

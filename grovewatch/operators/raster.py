@@ -68,15 +68,17 @@ def cloud_prob_join(
     start: str | None = None,
     end: str | None = None,
     tasks: int | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Pixels of L2A scenes (cloud <= 60) with their cloud probability; others drop out.
 
     ``tasks`` share the rows. Without it they are joined where they lie, if both
-    tables are stored in buckets.
+    tables are stored in buckets. ``cells`` restricts both tables before they are joined.
     """
     sel = imagery.select_scenes(scenes, "L2A", start, end, max_cloud=60, cloud_inclusive=True)
     px = imagery.pixel_rows(pixels, sel, ["date", *columns], start, end, tasks)
     cp = between(cloud_prob, start, end).select("scene_id", "x", "y", "probability")
+    px, cp = within(px, cells), within(cp, cells)
     return _without_copies(px, tasks).join(_without_copies(cp, tasks), ["scene_id", "x", "y"])
 
 
@@ -86,6 +88,11 @@ def _without_copies(rows: DataFrame, tasks: int | None) -> DataFrame:
     return rows.dropDuplicates(keys) if tasks is None else imagery.sorted_without_copies(rows, keys, tasks)
 
 
+def within(rows: DataFrame, cells: DataFrame | None) -> DataFrame:
+    """Rows of the given cells ``(x, y)``, or all without any given."""
+    return rows if cells is None else rows.join(cells, ["x", "y"], "left_semi")
+
+
 def between(rows: DataFrame, start: str | None, end: str | None) -> DataFrame:
     """Rows with ``start <= date < end``; either end may be open."""
     if start is not None:
@@ -188,16 +195,18 @@ def preprocess(
     start: str | None = None,
     end: str | None = None,
     tasks: int | None = None,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Cloud- and shadow-masked L2A pixels dated in ``[start, end)``: bands NULL where not clear.
 
     Give ``tasks``, for example ``mask_tasks`` of the stored pixels, to bound what a
     task holds; leave it out for tables stored in buckets, which then stay where they lie.
+    With ``cells`` only these are masked; clouds elsewhere still cast shadows on them.
     """
-    joined = cloud_prob_join(pixels, scenes, cloud_prob, list(bands), start, end, tasks)
+    joined = cloud_prob_join(pixels, scenes, cloud_prob, list(bands), start, end, tasks, cells)
     # Only scenes that stay need their shadows.
     sel = imagery.select_scenes(scenes, "L2A", start, end, max_cloud=60, cloud_inclusive=True)
-    dark = imagery.pixel_rows(pixels, sel, ["b8"], start, end, tasks)
+    dark = within(imagery.pixel_rows(pixels, sel, ["b8"], start, end, tasks), cells)
     sh = shadow_cells(sel, between(cloud_prob, start, end), dark, tasks=tasks).withColumn("_sh", F.lit(True))
     out = joined.join(sh, ["scene_id", "x", "y"], "left")
     shadow = F.coalesce(F.col("_sh"), F.lit(False))

@@ -284,18 +284,23 @@ def grove_season_run(
 
     ``n_dates`` counts the dates of the season with an observation. Daily
     series, documents and a status per zone are written under ``output``, a
-    folder that doesn't exist yet. Pixels outside groves go before clouds and
-    shadows are looked up, so these joins grow with the groves.
+    folder that doesn't exist yet. Pixels and cloud probabilities of other scenes
+    and of cells outside groves go before these tables are joined, so the joins grow
+    with the groves. Up to ``BROADCAST_CELL_LIMIT`` grove cells go to all executors.
     """
     t = Tables(spark, data_dir)
     groves = cut_lineage(stable_mask(spark, data_dir).where("mask = 1").select("x", "y"))
+    groves = imagery.bounded_broadcast(groves, imagery.BROADCAST_CELL_LIMIT)
     cells = geometry.zone_cells(t.zones).join(groves, ["x", "y"], "left_semi")
     scenes = imagery.select_scenes(t.scenes, "L2A", start, end, max_cloud)
-    pixels = t.pixels.join(groves, ["x", "y"], "left_semi")
-    clear = raster.preprocess(pixels, scenes, t.cloud_prob, bands=imagery.index_bands(indices), start=start, end=end).where("clear")
+    tasks = imagery.row_tasks(t.pixels)
+    clouds = imagery.pixel_rows(t.cloud_prob, scenes, ["date", "probability"], start, end)
+    clear = raster.preprocess(
+        t.pixels, scenes, clouds, bands=imagery.index_bands(indices), start=start, end=end, tasks=tasks, cells=groves
+    ).where("clear")
     pairs = imagery.scenes_over_zones(scenes, t.zones)
     keys = ["zone_id", "index_name"]
-    raw = imagery.zonal_index_series(clear, scenes, cells, indices, "mean", pairs, start, end, tasks=imagery.row_tasks(t.pixels))
+    raw = imagery.zonal_index_series(clear, scenes, cells, indices, "mean", pairs, start, end, tasks=tasks, copies=False)
     raw = cut_lineage(raw.withColumn("zone_id", F.col("zone_id").cast("bigint")))
     gated = series.min_obs_gate(raw, keys, min_points)
     sm = series.fill_and_smooth(gated.select(*keys, "date", "value"), keys).select(*keys, "date", "value", "value_smoothed")

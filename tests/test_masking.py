@@ -7,8 +7,9 @@ import re
 
 import pytest
 
-from grovewatch.operators import imagery, raster
+from grovewatch.operators import geometry, imagery, raster
 from grovewatch.plans import raster as jobs
+from grovewatch.plans import series
 from grovewatch.sources.tables import BANDS, Tables
 
 DAY = dt.date(2024, 5, 1)
@@ -72,3 +73,40 @@ def test_incomplete_pixels_are_not_valid(spark, tmp_path):
     ):
         spark.createDataFrame(rows, columns).write.parquet(f"{tmp_path}/{name}.parquet")
     assert tuple(jobs.preprocess_stats(spark, str(tmp_path), write=False).first()) == (2, 1, 1, 50.0, 1, 2)
+
+
+def test_clouds_elsewhere_shade_the_given_cells(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    tables = t.pixels, t.scenes, t.cloud_prob
+    cells = t.pixels.where("(x + y) % 3 = 0").select("x", "y").distinct()
+    want = raster.preprocess(*tables).where("(x + y) % 3 = 0")
+    assert same_rows(raster.preprocess(*tables, tasks=7, cells=cells), want) and want.where("shadow").count() > 0
+
+
+def test_grove_run_leaves_pixels_where_they_are_read(spark, small_dir, monkeypatch):
+    """Pixel rows aren't shuffled to find out which lie in groves, nor once more for their zones."""
+    plans = []
+
+    def reduced(pixels, scenes, cells, *args, **options):
+        out = reduce(pixels, scenes, cells, *args, **options)
+        plans.extend([plan(pixels), plan(out)])
+        return out
+
+    reduce = imagery.zonal_index_series
+    monkeypatch.setattr(imagery, "zonal_index_series", reduced)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        series.grove_season_run(spark, small_dir)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    masked, zonal = plans
+    assert not re.search(r"hashpartitioning\(x#\d+, y#\d+, \d+\)", masked)
+    assert zonal.count("REPARTITION_BY_NUM") == masked.count("REPARTITION_BY_NUM")
+
+
+def test_pixels_without_copies_give_the_same_series(spark, small_dir):
+    t = Tables(spark, small_dir)
+    pixels, cells = t.pixels.dropDuplicates(["scene_id", "x", "y"]), geometry.zone_cells(t.zones)
+    a, b = (imagery.zonal_index_series(pixels, t.scenes, cells, ["NDVI"], "max", tasks=5, copies=c) for c in (True, False))
+    assert same_rows(a, b) and a.count() > 0
